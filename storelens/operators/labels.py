@@ -133,8 +133,11 @@ def release_dates(catalog: DataFrame) -> DataFrame:
         "year", F.year("release_date").cast("int"))
 
 
-def dashboard_frame(games: DataFrame) -> DataFrame:
-    """The dashboard's frame (D): indie games with filled counts, rating and tier."""
+def dashboard_frame(games: DataFrame, *extra: str) -> DataFrame:
+    """The dashboard's frame (D): indie games with filled counts, rating and tier.
+
+    ``extra`` names raw catalog columns to carry along (one scan, no join).
+    """
     pos = F.coalesce(c("positive_reviews"), F.lit(0)).cast("bigint")
     neg = F.coalesce(c("negative_reviews"), F.lit(0)).cast("bigint")
     total = pos + neg
@@ -150,6 +153,7 @@ def dashboard_frame(games: DataFrame) -> DataFrame:
         R.platform_count(c("platforms_windows"), c("platforms_mac"), c("platforms_linux"))
         .alias("platform_count"),
         R.tier_dashboard_sql(c("price_final"), c("is_free")).alias("price_tier"),
+        *extra,
     )
 
 

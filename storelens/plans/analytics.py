@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import labels, market
+from storelens.operators import dashboard, labels, market, success
 from storelens.sources.catalog import games_only, read_games, read_table
 
 # The default "now" of time-dependent jobs: the end of the collection period
@@ -141,3 +141,112 @@ def compare_segments_job(spark: SparkSession, root: str) -> DataFrame:
 
 def tier_crosstab_job(spark: SparkSession, root: str) -> DataFrame:
     return market.tier_crosstab(_games(spark, root))
+
+
+# ---------------------------------------------------------------- success
+
+def success_tiers_job(spark: SparkSession, root: str) -> DataFrame:
+    return success.success_tiers(_games(spark, root))
+
+
+def success_by_price_job(spark: SparkSession, root: str) -> DataFrame:
+    return success.success_by_price(_games(spark, root))
+
+
+def success_by_genre_job(spark: SparkSession, root: str) -> DataFrame:
+    return success.success_by_genre(_games(spark, root))
+
+
+def success_by_platform_job(spark: SparkSession, root: str) -> DataFrame:
+    return success.success_by_platform(_games(spark, root))
+
+
+def reviewed_performance_job(spark: SparkSession, root: str) -> DataFrame:
+    return success.reviewed_performance(_games(spark, root))
+
+
+def hit_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    return success.hit_rate(_games(spark, root))
+
+
+def best_strategies_job(spark: SparkSession, root: str) -> DataFrame:
+    g = _games(spark, root)
+    return success.best_strategies(success.success_by_price(g), success.success_by_genre(g),
+                                   success.success_by_platform(g))
+
+
+# ---------------------------------------------------------------- dashboard
+
+def dashboard_frame_job(spark: SparkSession, root: str) -> DataFrame:
+    return labels.dashboard_frame(_games(spark, root))
+
+
+def dashboard_kpis_job(spark: SparkSession, root: str, fx: float = 150.0, **filters) -> DataFrame:
+    """KPIs over the dashboard frame, optionally filtered as ``filter_games`` does."""
+    frame = labels.dashboard_frame(_games(spark, root))
+    if filters:
+        keys = labels.filter_games(labels.filter_frame(_games(spark, root)), **filters).select("app_id")
+        frame = frame.join(keys, "app_id", "left_semi")
+    return dashboard.dashboard_kpis(frame, fx)
+
+
+def genre_reviews_job(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.genre_reviews(_games(spark, root))
+
+
+def tier_competition_job(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.tier_competition(_games(spark, root))
+
+
+def rating_by_tier_job(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.rating_by_tier(_games(spark, root))
+
+
+def histogram_job(spark: SparkSession, root: str, column: str = "price_usd", bins: int = 20,
+                  segmented: bool = False, log: bool = False) -> DataFrame:
+    frame = labels.dashboard_frame(_games(spark, root))
+    return dashboard.histogram(frame, column, bins, "is_free" if segmented else None, log)
+
+
+def genre_frequency_job(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.genre_frequency(_games(spark, root))
+
+
+def genre_combinations_job(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.genre_combinations(_games(spark, root))
+
+
+def price_rating_correlation_job(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.price_rating_correlation(_games(spark, root))
+
+
+def monthly_releases_job(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.monthly_releases(labels.release_dates(_games(spark, root)))
+
+
+def active_developers_job(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.active_developers(_catalog(spark, root))
+
+
+def top_games_job(spark: SparkSession, root: str, by: str = "reviews", k: int = 10) -> DataFrame:
+    return dashboard.top_games(_games(spark, root), by, k)
+
+
+def latest_games_job(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return dashboard.latest_games(_catalog(spark, root), k)
+
+
+def top_values_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return dashboard.top_values(labels.enrich_games(_games(spark, root)), k)
+
+
+def genre_leaders_job(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.genre_leaders(dashboard.genre_reviews(_games(spark, root)))
+
+
+def catalog_status_job(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.catalog_status(_catalog(spark, root))
+
+
+def review_quantiles_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.review_quantiles_approx(_games(spark, root))
