@@ -112,8 +112,8 @@ def genre_reviews(games: DataFrame, min_games: int = 5, top: int = 10) -> DataFr
 
 GENRE_REVIEWS_SQL = f"""WITH {DASHBOARD_FRAME_CTE}
 SELECT primary_genre, count(*)::BIGINT AS game_count,
-  (round_even(avg(price_final), 0) / 100.0)::DOUBLE AS avg_price,
-  round_even(avg(platform_count), 2)::DOUBLE AS avg_platforms,
+  (round_even((avg(price_final))::VARCHAR::DECIMAL(38, 12), 0) / 100.0)::DOUBLE AS avg_price,
+  round_even((avg(platform_count))::VARCHAR::DECIMAL(38, 12), 2)::DOUBLE AS avg_platforms,
   sum(positive)::BIGINT AS positive_sum, sum(negative)::BIGINT AS negative_sum,
   sum(total)::BIGINT AS total_reviews,
   coalesce(sum(positive)::DOUBLE / nullif(sum(total), 0), 0.0)::DOUBLE AS rating
@@ -142,10 +142,10 @@ def tier_competition(games: DataFrame) -> DataFrame:
 
 TIER_COMPETITION_SQL = f"""WITH {DASHBOARD_FRAME_CTE},
 s AS (SELECT price_band, count(*)::BIGINT AS game_count,
-  (round_even(avg(price_final), 0) / 100.0)::DOUBLE AS avg_price,
-  (round_even(quantile_cont(price_final, 0.5), 0) / 100.0)::DOUBLE AS median_price,
-  round_even(max(price_usd), 2)::DOUBLE AS max_price, round_even(min(price_usd), 2)::DOUBLE AS min_price,
-  round_even(avg(rating), 2)::DOUBLE AS avg_rating, round_even(avg(total), 2)::DOUBLE AS avg_reviews
+  (round_even((avg(price_final))::VARCHAR::DECIMAL(38, 12), 0) / 100.0)::DOUBLE AS avg_price,
+  (round_even((quantile_cont(price_final, 0.5))::VARCHAR::DECIMAL(38, 12), 0) / 100.0)::DOUBLE AS median_price,
+  round_even((max(price_usd))::VARCHAR::DECIMAL(38, 12), 2)::DOUBLE AS max_price, round_even((min(price_usd))::VARCHAR::DECIMAL(38, 12), 2)::DOUBLE AS min_price,
+  round_even((avg(rating))::VARCHAR::DECIMAL(38, 12), 2)::DOUBLE AS avg_rating, round_even((avg(total))::VARCHAR::DECIMAL(38, 12), 2)::DOUBLE AS avg_reviews
   FROM d GROUP BY price_band)
 SELECT {_TIER_ORDER_SQL.format('price_band')} AS tier_order, price_band AS price_tier, game_count, avg_price,
   median_price, max_price, min_price, avg_rating, avg_reviews
@@ -172,7 +172,7 @@ def rating_by_tier(games: DataFrame) -> DataFrame:
 
 RATING_BY_TIER_SQL = f"""WITH {DASHBOARD_FRAME_CTE}
 SELECT price_band AS price_tier, count(*)::BIGINT AS game_count,
-  round_even(avg(rating), 3)::DOUBLE AS avg_rating, round_even(avg(total), 3)::DOUBLE AS avg_reviews,
+  round_even((avg(rating))::VARCHAR::DECIMAL(38, 12), 3)::DOUBLE AS avg_rating, round_even((avg(total))::VARCHAR::DECIMAL(38, 12), 3)::DOUBLE AS avg_reviews,
   min(rating)::DOUBLE AS min_rating, quantile_cont(rating, 0.25)::DOUBLE AS q1_rating,
   quantile_cont(rating, 0.5)::DOUBLE AS median_rating, quantile_cont(rating, 0.75)::DOUBLE AS q3_rating,
   max(rating)::DOUBLE AS max_rating

@@ -235,8 +235,8 @@ RATING_SQL = """SELECT app_id,
     ELSE 100.0 * coalesce(positive_reviews, 0) / (coalesce(positive_reviews, 0) + coalesce(negative_reviews, 0)) END::DOUBLE AS percent_75,
   CASE WHEN positive_reviews + negative_reviews + 1 = 0 THEN NULL
     ELSE 100.0 * positive_reviews / (positive_reviews + negative_reviews + 1) END::DOUBLE AS smoothed,
-  coalesce(round_even(CASE WHEN coalesce(positive_reviews, 0) + coalesce(negative_reviews, 0) = 0 THEN NULL
-    ELSE 100.0 * coalesce(positive_reviews, 0) / (coalesce(positive_reviews, 0) + coalesce(negative_reviews, 0)) END, 1), 0.0)::DOUBLE AS percent
+  coalesce(round_even((CASE WHEN coalesce(positive_reviews, 0) + coalesce(negative_reviews, 0) = 0 THEN NULL
+    ELSE 100.0 * coalesce(positive_reviews, 0) / (coalesce(positive_reviews, 0) + coalesce(negative_reviews, 0)) END)::VARCHAR::DECIMAL(38, 12), 1), 0.0)::DOUBLE AS percent
 FROM store_games"""
 
 _OF_SUM = ("coalesce(CASE WHEN positive_reviews + negative_reviews = 0 THEN NULL "

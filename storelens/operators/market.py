@@ -102,9 +102,9 @@ def genre_summary(games: DataFrame, top: int = 10) -> DataFrame:
 
 GENRE_SUMMARY_SQL = f"""WITH {ENRICHED_CTE},
 grp AS (SELECT primary_genre, count(*)::BIGINT AS game_count,
-  round_even(avg(price_cents), 0) / 100.0 AS avg_price,
-  round_even(quantile_cont(price_cents, 0.5), 0) / 100.0 AS median_price,
-  round_even(avg(platform_count), 2) AS avg_platforms
+  round_even((avg(price_cents))::VARCHAR::DECIMAL(38, 12), 0) / 100.0 AS avg_price,
+  round_even((quantile_cont(price_cents, 0.5))::VARCHAR::DECIMAL(38, 12), 0) / 100.0 AS median_price,
+  round_even((avg(platform_count))::VARCHAR::DECIMAL(38, 12), 2) AS avg_platforms
   FROM e WHERE is_indie GROUP BY primary_genre)
 SELECT row_number() OVER (ORDER BY game_count DESC, primary_genre)::INT AS rank, primary_genre,
   game_count, avg_price::DOUBLE AS avg_price, median_price::DOUBLE AS median_price,
@@ -190,7 +190,7 @@ cnt AS (SELECT price_category, count(*)::BIGINT AS game_count FROM e WHERE is_in
 SELECT price_category,
   (CASE price_category WHEN 'Free' THEN 0 WHEN 'Budget ($0-5)' THEN 1 WHEN 'Mid-range ($5-15)' THEN 2
    WHEN 'Premium ($15-30)' THEN 3 ELSE 4 END)::INT AS tier_order,
-  game_count, round_even(100.0 * game_count / sum(game_count) OVER (), 1)::DOUBLE AS pct
+  game_count, round_even((100.0 * game_count / sum(game_count) OVER ())::VARCHAR::DECIMAL(38, 12), 1)::DOUBLE AS pct
 FROM cnt"""
 
 
@@ -232,11 +232,11 @@ def genre_pricing(games: DataFrame) -> DataFrame:
 
 GENRE_PRICING_SQL = f"""WITH {ENRICHED_CTE}
 SELECT primary_genre,
-  (round_even(avg(price_cents), 0) / 100.0)::DOUBLE AS avg_price,
-  (round_even(quantile_cont(price_cents, 0.5), 0) / 100.0)::DOUBLE AS median_price,
+  (round_even((avg(price_cents))::VARCHAR::DECIMAL(38, 12), 0) / 100.0)::DOUBLE AS avg_price,
+  (round_even((quantile_cont(price_cents, 0.5))::VARCHAR::DECIMAL(38, 12), 0) / 100.0)::DOUBLE AS median_price,
   count(price_usd)::BIGINT AS total_games,
   count(*) FILTER (WHERE is_free)::BIGINT AS free_games,
-  round_even(100.0 * count(*) FILTER (WHERE is_free) / nullif(count(price_usd), 0), 1)::DOUBLE AS free_ratio
+  round_even((100.0 * count(*) FILTER (WHERE is_free) / nullif(count(price_usd), 0))::VARCHAR::DECIMAL(38, 12), 1)::DOUBLE AS free_ratio
 FROM e WHERE is_indie GROUP BY primary_genre"""
 
 
@@ -286,8 +286,8 @@ def price_by_platform_count(games: DataFrame) -> DataFrame:
 
 PRICE_BY_PLATFORM_COUNT_SQL = f"""WITH {ENRICHED_CTE}
 SELECT platform_count::INT AS platform_count,
-  (round_even(avg(price_cents), 0) / 100.0)::DOUBLE AS avg_price,
-  (round_even(quantile_cont(price_cents, 0.5), 0) / 100.0)::DOUBLE AS median_price,
+  (round_even((avg(price_cents))::VARCHAR::DECIMAL(38, 12), 0) / 100.0)::DOUBLE AS avg_price,
+  (round_even((quantile_cont(price_cents, 0.5))::VARCHAR::DECIMAL(38, 12), 0) / 100.0)::DOUBLE AS median_price,
   count(price_usd)::BIGINT AS priced_games, count(*)::BIGINT AS game_count
 FROM e WHERE is_indie GROUP BY platform_count"""
 
@@ -310,10 +310,10 @@ def genre_platforms(games: DataFrame) -> DataFrame:
 
 GENRE_PLATFORMS_SQL = f"""WITH {ENRICHED_CTE}
 SELECT primary_genre,
-  (round_even(count(*) FILTER (WHERE platforms_windows)::DOUBLE / nullif(count(platforms_windows), 0), 3) * 100.0)::DOUBLE AS windows_pct,
-  (round_even(count(*) FILTER (WHERE platforms_mac)::DOUBLE / nullif(count(platforms_mac), 0), 3) * 100.0)::DOUBLE AS mac_pct,
-  (round_even(count(*) FILTER (WHERE platforms_linux)::DOUBLE / nullif(count(platforms_linux), 0), 3) * 100.0)::DOUBLE AS linux_pct,
-  round_even(avg(platform_count), 3)::DOUBLE AS avg_platforms
+  (round_even((count(*) FILTER (WHERE platforms_windows)::DOUBLE / nullif(count(platforms_windows), 0))::VARCHAR::DECIMAL(38, 12), 3) * 100.0)::DOUBLE AS windows_pct,
+  (round_even((count(*) FILTER (WHERE platforms_mac)::DOUBLE / nullif(count(platforms_mac), 0))::VARCHAR::DECIMAL(38, 12), 3) * 100.0)::DOUBLE AS mac_pct,
+  (round_even((count(*) FILTER (WHERE platforms_linux)::DOUBLE / nullif(count(platforms_linux), 0))::VARCHAR::DECIMAL(38, 12), 3) * 100.0)::DOUBLE AS linux_pct,
+  round_even((avg(platform_count))::VARCHAR::DECIMAL(38, 12), 3)::DOUBLE AS avg_platforms
 FROM e WHERE is_indie GROUP BY primary_genre"""
 
 
@@ -336,7 +336,7 @@ def developer_stats(games: DataFrame, min_games: int = 1, top: int = 15) -> Data
 
 DEVELOPER_STATS_SQL = f"""WITH {ENRICHED_CTE},
 grp AS (SELECT primary_developer, count(*)::BIGINT AS game_count,
-  (round_even(avg(price_cents), 0) / 100.0)::DOUBLE AS avg_price
+  (round_even((avg(price_cents))::VARCHAR::DECIMAL(38, 12), 0) / 100.0)::DOUBLE AS avg_price
   FROM e WHERE is_indie GROUP BY primary_developer)
 SELECT row_number() OVER (ORDER BY game_count DESC, primary_developer)::INT AS rank,
   primary_developer, game_count, avg_price
@@ -364,7 +364,7 @@ def developer_ecosystem(games: DataFrame) -> DataFrame:
 
 DEVELOPER_ECOSYSTEM_SQL = f"""WITH {ENRICHED_CTE},
 grp AS (SELECT primary_developer, count(*) AS game_count,
-  round_even(avg(price_cents), 0) / 100.0 AS avg_price
+  round_even((avg(price_cents))::VARCHAR::DECIMAL(38, 12), 0) / 100.0 AS avg_price
   FROM e WHERE is_indie GROUP BY primary_developer),
 agg AS (SELECT count(*)::BIGINT AS total_developers,
   count(*) FILTER (WHERE game_count = 1)::BIGINT AS solo_developers,
@@ -419,13 +419,13 @@ GENRE_TRENDS_SQL = f"""WITH {GAMES_CTE},
 x AS (SELECT unnest(genres) AS genre, price_final, is_free, positive_reviews, negative_reviews,
   {PLATFORM_COUNT_SQL} AS platform_count FROM g WHERE len(genres) > 0)
 SELECT genre, count(*)::BIGINT AS game_count,
-  (round_even(avg(CASE WHEN price_final > 0 THEN price_final ELSE 0 END), 0) / 100.0)::DOUBLE AS avg_price,
+  (round_even((avg(CASE WHEN price_final > 0 THEN price_final ELSE 0 END))::VARCHAR::DECIMAL(38, 12), 0) / 100.0)::DOUBLE AS avg_price,
   count(*) FILTER (WHERE is_free)::BIGINT AS free_games,
-  round_even(100.0 * count(*) FILTER (WHERE is_free) / count(*), 1)::DOUBLE AS free_ratio,
-  coalesce(round_even(avg(CASE WHEN positive_reviews > 0 THEN
+  round_even((100.0 * count(*) FILTER (WHERE is_free) / count(*))::VARCHAR::DECIMAL(38, 12), 1)::DOUBLE AS free_ratio,
+  coalesce(round_even((avg(CASE WHEN positive_reviews > 0 THEN
     CASE WHEN positive_reviews + negative_reviews = 0 THEN NULL ELSE positive_reviews::DOUBLE / (positive_reviews + negative_reviews) END
-    ELSE 0.0 END), 3), 0.0)::DOUBLE AS avg_rating,
-  round_even(avg(platform_count), 1)::DOUBLE AS avg_platforms
+    ELSE 0.0 END))::VARCHAR::DECIMAL(38, 12), 3), 0.0)::DOUBLE AS avg_rating,
+  round_even((avg(platform_count))::VARCHAR::DECIMAL(38, 12), 1)::DOUBLE AS avg_platforms
 FROM x GROUP BY genre HAVING count(*) >= 5
 ORDER BY game_count DESC, genre LIMIT 25"""
 
@@ -454,12 +454,12 @@ PRICE_TRENDS_SQL = f"""WITH {GAMES_CTE},
 x AS (SELECT {TIER_SIX_BAND_SQL} AS price_tier, positive_reviews, negative_reviews,
   {INDIE_SUBSTRING_SQL} AS indie, {PLATFORM_COUNT_SQL} AS platform_count FROM g)
 SELECT {SIX_BAND_ORDER_SQL.format('price_tier')}::INT AS tier_order, price_tier, count(*)::BIGINT AS game_count,
-  coalesce(round_even(avg(CASE WHEN positive_reviews > 0 THEN
+  coalesce(round_even((avg(CASE WHEN positive_reviews > 0 THEN
     CASE WHEN positive_reviews + negative_reviews = 0 THEN NULL ELSE positive_reviews::DOUBLE / (positive_reviews + negative_reviews) END
-    ELSE 0.0 END), 3), 0.0)::DOUBLE AS avg_rating,
+    ELSE 0.0 END))::VARCHAR::DECIMAL(38, 12), 3), 0.0)::DOUBLE AS avg_rating,
   count(*) FILTER (WHERE indie)::BIGINT AS indie_count,
-  round_even(100.0 * count(*) FILTER (WHERE indie) / count(*), 1)::DOUBLE AS indie_ratio,
-  round_even(avg(platform_count), 1)::DOUBLE AS avg_platforms
+  round_even((100.0 * count(*) FILTER (WHERE indie) / count(*))::VARCHAR::DECIMAL(38, 12), 1)::DOUBLE AS indie_ratio,
+  round_even((avg(platform_count))::VARCHAR::DECIMAL(38, 12), 1)::DOUBLE AS avg_platforms
 FROM x GROUP BY price_tier"""
 
 
@@ -487,12 +487,12 @@ def market_size(games: DataFrame) -> DataFrame:
 MARKET_SIZE_SQL = f"""WITH {GAMES_CTE}
 SELECT count(*)::BIGINT AS total_games,
   count(*) FILTER (WHERE {INDIE_SUBSTRING_SQL})::BIGINT AS indie_games,
-  round_even(100.0 * count(*) FILTER (WHERE {INDIE_SUBSTRING_SQL}) / nullif(count(*), 0), 1)::DOUBLE AS indie_pct,
+  round_even((100.0 * count(*) FILTER (WHERE {INDIE_SUBSTRING_SQL}) / nullif(count(*), 0))::VARCHAR::DECIMAL(38, 12), 1)::DOUBLE AS indie_pct,
   count(*) FILTER (WHERE is_free)::BIGINT AS free_games,
-  round_even(100.0 * count(*) FILTER (WHERE is_free) / nullif(count(*), 0), 1)::DOUBLE AS free_pct,
+  round_even((100.0 * count(*) FILTER (WHERE is_free) / nullif(count(*), 0))::VARCHAR::DECIMAL(38, 12), 1)::DOUBLE AS free_pct,
   count(*) FILTER (WHERE positive_reviews > 0)::BIGINT AS reviewed_games,
-  round_even(100.0 * count(*) FILTER (WHERE positive_reviews > 0) / nullif(count(*), 0), 1)::DOUBLE AS reviewed_pct,
-  (round_even(avg(CASE WHEN price_final > 0 THEN price_final ELSE 0 END), 0) / 100.0)::DOUBLE AS avg_price,
+  round_even((100.0 * count(*) FILTER (WHERE positive_reviews > 0) / nullif(count(*), 0))::VARCHAR::DECIMAL(38, 12), 1)::DOUBLE AS reviewed_pct,
+  (round_even((avg(CASE WHEN price_final > 0 THEN price_final ELSE 0 END))::VARCHAR::DECIMAL(38, 12), 0) / 100.0)::DOUBLE AS avg_price,
   sum(positive_reviews + negative_reviews)::BIGINT AS total_reviews,
   count(*) FILTER (WHERE platforms_windows)::BIGINT AS windows_games,
   count(*) FILTER (WHERE platforms_mac)::BIGINT AS mac_games,
@@ -518,9 +518,9 @@ def genre_indie_share(games: DataFrame) -> DataFrame:
 GENRE_INDIE_SHARE_SQL = f"""WITH {ENRICHED_CTE}
 SELECT primary_genre, count(*)::BIGINT AS game_count,
   count(*) FILTER (WHERE is_indie)::BIGINT AS indie_count,
-  round_even(100.0 * count(*) FILTER (WHERE is_indie) / count(*), 1)::DOUBLE AS indie_pct,
-  (round_even(avg(price_cents), 0) / 100.0)::DOUBLE AS avg_price,
-  round_even(avg(platform_count), 2)::DOUBLE AS avg_platforms
+  round_even((100.0 * count(*) FILTER (WHERE is_indie) / count(*))::VARCHAR::DECIMAL(38, 12), 1)::DOUBLE AS indie_pct,
+  (round_even((avg(price_cents))::VARCHAR::DECIMAL(38, 12), 0) / 100.0)::DOUBLE AS avg_price,
+  round_even((avg(platform_count))::VARCHAR::DECIMAL(38, 12), 2)::DOUBLE AS avg_platforms
 FROM e GROUP BY primary_genre"""
 
 

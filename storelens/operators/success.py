@@ -82,10 +82,10 @@ t AS (SELECT *, CASE WHEN NOT coalesce(positive_reviews + negative_reviews >= 10
 SELECT (CASE tier WHEN 'Highly Successful' THEN 0 WHEN 'Successful' THEN 1
     WHEN 'Moderately Successful' THEN 2 ELSE 3 END)::INT AS tier_order,
   tier, count(*)::BIGINT AS game_count,
-  (round_even(avg(price_final), 0) / 100.0)::DOUBLE AS avg_price,
-  round_even(avg({PLATFORM_COUNT_SQL}), 1)::DOUBLE AS avg_platforms,
-  round_even(100.0 * count(*) FILTER (WHERE {INDIE_SUBSTRING_SQL}) / count(*), 1)::DOUBLE AS indie_pct,
-  round_even(avg({OF_SUM_SQL}), 3)::DOUBLE AS avg_rating
+  (round_even((avg(price_final))::VARCHAR::DECIMAL(38, 12), 0) / 100.0)::DOUBLE AS avg_price,
+  round_even((avg({PLATFORM_COUNT_SQL}))::VARCHAR::DECIMAL(38, 12), 1)::DOUBLE AS avg_platforms,
+  round_even((100.0 * count(*) FILTER (WHERE {INDIE_SUBSTRING_SQL}) / count(*))::VARCHAR::DECIMAL(38, 12), 1)::DOUBLE AS indie_pct,
+  round_even((avg({OF_SUM_SQL}))::VARCHAR::DECIMAL(38, 12), 3)::DOUBLE AS avg_rating
 FROM t WHERE tier IS NOT NULL GROUP BY tier"""
 
 _R_CTE = (GAMES_CTE + f""",
@@ -94,9 +94,9 @@ r AS (SELECT *, {OF_SUM_SQL} AS rr,
   WHERE {INDIE_SUBSTRING_SQL} AND coalesce(positive_reviews + negative_reviews >= 10, false))""")
 
 _SUCCESS_SQL_AGGS = """count(*)::BIGINT AS total_games, count(*) FILTER (WHERE ok)::BIGINT AS successful_games,
-  round_even(100.0 * count(*) FILTER (WHERE ok) / count(*), 1)::DOUBLE AS success_rate,
-  round_even(avg(rr), 3)::DOUBLE AS avg_rating,
-  (round_even(avg(price_final), 0) / 100.0)::DOUBLE AS avg_price"""
+  round_even((100.0 * count(*) FILTER (WHERE ok) / count(*))::VARCHAR::DECIMAL(38, 12), 1)::DOUBLE AS success_rate,
+  round_even((avg(rr))::VARCHAR::DECIMAL(38, 12), 3)::DOUBLE AS avg_rating,
+  (round_even((avg(price_final))::VARCHAR::DECIMAL(38, 12), 0) / 100.0)::DOUBLE AS avg_price"""
 
 
 # ------------------------------------------------------------------ U2
@@ -113,7 +113,7 @@ def success_by_price(games: DataFrame) -> DataFrame:
 SUCCESS_BY_PRICE_SQL = f"""WITH {_R_CTE},
 x AS (SELECT *, {TIER_SIX_BAND_SQL} AS price_tier FROM r)
 SELECT {SIX_BAND_ORDER_SQL.format('price_tier')}::INT AS tier_order, price_tier, {_SUCCESS_SQL_AGGS},
-  round_even(avg(positive_reviews + negative_reviews), 0)::DOUBLE AS avg_total_reviews
+  round_even((avg(positive_reviews + negative_reviews))::VARCHAR::DECIMAL(38, 12), 0)::DOUBLE AS avg_total_reviews
 FROM x GROUP BY price_tier"""
 
 
@@ -136,7 +136,7 @@ def success_by_genre(games: DataFrame, min_games: int = 5, top: int = 15) -> Dat
 SUCCESS_BY_GENRE_SQL = f"""WITH {_R_CTE},
 x AS (SELECT unnest(genres) AS genre, price_final, positive_reviews, negative_reviews, rr, ok FROM r),
 grp AS (SELECT genre, {_SUCCESS_SQL_AGGS},
-  round_even(avg(positive_reviews), 0)::DOUBLE AS avg_positive,
+  round_even((avg(positive_reviews))::VARCHAR::DECIMAL(38, 12), 0)::DOUBLE AS avg_positive,
   count(*) FILTER (WHERE ok)::DOUBLE / count(*) AS rate
   FROM x GROUP BY genre HAVING count(*) >= 5)
 SELECT row_number() OVER (ORDER BY rate DESC, total_games DESC, genre)::INT AS rank, genre, total_games,
@@ -161,7 +161,7 @@ f AS (SELECT *, coalesce(platforms_windows, false) AS w, coalesce(platforms_mac,
 x AS (SELECT *, CASE WHEN w AND NOT m AND NOT l THEN 'Windows Only' WHEN w AND m AND NOT l THEN 'Windows + Mac'
   WHEN w::INT + m::INT + l::INT >= 2 THEN 'Multi-Platform' ELSE 'Other' END AS strategy,
   w::INT + m::INT + l::INT AS pc FROM f)
-SELECT strategy, {_SUCCESS_SQL_AGGS}, round_even(avg(pc), 1)::DOUBLE AS avg_platforms
+SELECT strategy, {_SUCCESS_SQL_AGGS}, round_even((avg(pc))::VARCHAR::DECIMAL(38, 12), 1)::DOUBLE AS avg_platforms
 FROM x WHERE strategy <> 'Other' GROUP BY strategy"""
 
 
@@ -205,7 +205,7 @@ ge AS (SELECT 'genre' AS level, primary_genre AS grp, count(*)::BIGINT AS game_c
   ORDER BY ar DESC, grp LIMIT 5),
 ti AS (SELECT 'tier' AS level, price_category AS grp, count(*)::BIGINT AS game_count,
   avg(total_reviews) AS ar, avg(of_total) AS rt FROM x GROUP BY price_category)
-SELECT level, grp, game_count, round_even(ar, 2)::DOUBLE AS avg_reviews, round_even(rt, 2)::DOUBLE AS avg_rating
+SELECT level, grp, game_count, round_even((ar)::VARCHAR::DECIMAL(38, 12), 2)::DOUBLE AS avg_reviews, round_even((rt)::VARCHAR::DECIMAL(38, 12), 2)::DOUBLE AS avg_rating
 FROM (SELECT * FROM ov UNION ALL SELECT * FROM ge UNION ALL SELECT * FROM ti)"""
 
 
