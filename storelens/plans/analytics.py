@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import dashboard, labels, market, success
+from storelens.operators import dashboard, labels, market, quality, success, validation
 from storelens.sources.catalog import games_only, read_games, read_table
 
 # The default "now" of time-dependent jobs: the end of the collection period
@@ -250,3 +250,71 @@ def catalog_status_job(spark: SparkSession, root: str) -> DataFrame:
 
 def review_quantiles_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.review_quantiles_approx(_games(spark, root))
+
+
+# ---------------------------------------------------------------- quality
+
+def quality_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_profile(_games(spark, root))
+
+
+def quick_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quick_quality(_games(spark, root))
+
+
+def distribution_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.distribution_profile(_games(spark, root))
+
+
+def freshness_job(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    return quality.freshness(_games(spark, root), now)
+
+
+def quality_actions_job(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    g = _games(spark, root)
+    return quality.quality_actions(quality.quality_profile(g), quality.distribution_profile(g),
+                                   quality.freshness(g, now))
+
+
+def invariants_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.invariants(_catalog(spark, root))
+
+
+def outliers_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.outliers(_games(spark, root))
+
+
+# ---------------------------------------------------------------- record validation
+
+def clean_records_job(spark: SparkSession, root: str) -> DataFrame:
+    return validation.clean_records(_catalog(spark, root))
+
+
+def schema_findings_job(spark: SparkSession, root: str) -> DataFrame:
+    return validation.findings(_catalog(spark, root), "schema", DEFAULT_NOW,
+                               columns=("field_name", "rule", "severity"))
+
+
+def schema_notices_job(spark: SparkSession, root: str) -> DataFrame:
+    return validation.schema_notices(_catalog(spark, root))
+
+
+def completeness_findings_job(spark: SparkSession, root: str) -> DataFrame:
+    return validation.findings(_catalog(spark, root), "completeness", DEFAULT_NOW,
+                               columns=("field_name", "severity", "rule", "missing", "original_value"))
+
+
+def consistency_findings_job(spark: SparkSession, root: str) -> DataFrame:
+    return validation.findings(_catalog(spark, root), "consistency", DEFAULT_NOW)
+
+
+def business_findings_job(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    return validation.findings(_catalog(spark, root), "business", now)
+
+
+def anomaly_findings_job(spark: SparkSession, root: str) -> DataFrame:
+    return validation.findings(_catalog(spark, root), "anomaly", DEFAULT_NOW)
+
+
+def record_quality_job(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    return validation.record_quality(_catalog(spark, root), now)
