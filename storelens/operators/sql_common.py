@@ -65,3 +65,27 @@ e AS (SELECT g.*,
   {PLATFORM_COUNT_SQL} AS platform_count,
   {TIER_ANALYST_SQL} AS price_category
 FROM g)"""
+
+
+def _lower_any(arr: str, words: list[str]) -> str:
+    test = " OR ".join(f"contains(lower(x), '{w}')" for w in words)
+    return f"coalesce(len(list_filter({arr}, lambda x: coalesce({test}, false))) > 0, false)"
+
+
+def indie_collector_sql(majors: list[str], excluded: list[str]) -> str:
+    """The ingest gate over a record with name, type, genres, categories, developers, publishers."""
+    name_test = " OR ".join(f"contains(lower(name), '{w}')" for w in excluded)
+    return f"""(CASE WHEN name IS NULL OR name = '' THEN false
+  WHEN coalesce(len(genres), 0) = 0 THEN false
+  WHEN coalesce(len(developers), 0) = 0 AND coalesce(len(genres), 0) < 3 THEN false
+  WHEN {name_test} THEN false
+  WHEN NOT coalesce(type = 'game', false) THEN false
+  WHEN {_lower_any('publishers', majors)} THEN false
+  WHEN {_lower_any('genres', ['indie', 'independent'])} OR {_lower_any('categories', ['indie'])} THEN true
+  WHEN coalesce(len(developers), 0) > 0 AND coalesce({same_set_sql('developers', 'publishers')}, false) THEN true
+  WHEN coalesce(len(developers), 0) <= 2 THEN true ELSE false END)"""
+
+
+def indie_api_sql(genre_words: list[str], majors: list[str]) -> str:
+    return f"""(CASE WHEN {_lower_any('genres', genre_words)} OR {_lower_any('categories', ['indie'])} THEN true
+  WHEN {_lower_any('publishers', majors)} THEN false ELSE true END)"""

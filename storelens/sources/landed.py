@@ -196,3 +196,61 @@ def latest_per_app(records: DataFrame, order: list[str], earliest: bool = False)
     packed = F.struct(*[F.col(c) for c in order], F.struct(*value_cols).alias("v"))
     agg = F.min(packed) if earliest else F.max(packed)
     return records.groupBy("app_id").agg(agg.alias("_best")).select("app_id", "_best.v.*")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+APP_LIST_SQL = """WITH p AS (SELECT page_id, json_extract(body, '$.applist.apps') AS apps FROM app_list_pages
+  WHERE json_valid(body) AND json_type(json_extract(body, '$.applist.apps')) = 'ARRAY'),
+e AS (SELECT page_id, apps, unnest(range(json_array_length(apps)::BIGINT)) AS position FROM p)
+SELECT page_id, position::INT AS position,
+  TRY_CAST(json_extract(apps, '$[' || position || '].appid') AS BIGINT) AS appid,
+  json_extract_string(apps, '$[' || position || '].name') AS name FROM e"""
+
+# Parsed detail records (one per response_id) as a common table expression named ``details``.
+DETAILS_CTE = """dr AS (SELECT DISTINCT ON (response_id) response_id, app_id, fetched_at, body FROM detail_responses),
+de AS (SELECT response_id, app_id, fetched_at,
+  CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT'
+    THEN json_extract(body, '$."' || app_id::VARCHAR || '"') END AS entry FROM dr),
+dp AS (SELECT response_id, app_id, fetched_at, json_extract(entry, '$.data') AS d FROM de
+  WHERE json_type(json_extract(entry, '$.success')) = 'BOOLEAN' AND json_extract_string(entry, '$.success') = 'true'
+    AND json_type(json_extract(entry, '$.data')) = 'OBJECT'),
+details AS (SELECT response_id, app_id, fetched_at,
+  coalesce(json_extract_string(d, '$.name'), '') AS name,
+  coalesce(json_extract_string(d, '$.type'), '') AS type,
+  coalesce(TRY_CAST(json_extract(d, '$.is_free') AS BOOLEAN), false) AS is_free,
+  json_extract_string(d, '$.detailed_description') AS detailed_description,
+  json_extract_string(d, '$.short_description') AS short_description,
+  coalesce(from_json(json_extract(d, '$.developers'), '["VARCHAR"]'), []::VARCHAR[]) AS developers,
+  coalesce(from_json(json_extract(d, '$.publishers'), '["VARCHAR"]'), []::VARCHAR[]) AS publishers,
+  json_extract_string(d, '$.price_overview.currency') AS price_currency,
+  TRY_CAST(json_extract(d, '$.price_overview.initial') AS BIGINT) AS price_initial,
+  TRY_CAST(json_extract(d, '$.price_overview.final') AS BIGINT) AS price_final,
+  TRY_CAST(json_extract(d, '$.price_overview.discount_percent') AS BIGINT) AS price_discount_percent,
+  json_extract_string(d, '$.release_date.date') AS release_date_text,
+  TRY_CAST(json_extract(d, '$.release_date.coming_soon') AS BOOLEAN) AS release_date_coming_soon,
+  TRY_CAST(json_extract(d, '$.platforms.windows') AS BOOLEAN) AS platforms_windows,
+  TRY_CAST(json_extract(d, '$.platforms.mac') AS BOOLEAN) AS platforms_mac,
+  TRY_CAST(json_extract(d, '$.platforms.linux') AS BOOLEAN) AS platforms_linux,
+  coalesce(list_transform(from_json(json_extract(d, '$.genres'), '[{"description": "VARCHAR"}]'),
+    lambda g: g.description), []::VARCHAR[]) AS genres,
+  coalesce(list_transform(from_json(json_extract(d, '$.categories'), '[{"description": "VARCHAR"}]'),
+    lambda g: g.description), []::VARCHAR[]) AS categories
+  FROM dp)"""
+
+# Parsed review summaries (one per response_id) as a common table expression named ``reviews``.
+REVIEWS_CTE = """rr AS (SELECT DISTINCT ON (response_id) response_id, app_id, fetched_at, body FROM review_responses),
+rp AS (SELECT response_id, app_id, fetched_at, body::JSON AS j FROM rr
+  WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT'),
+reviews AS (SELECT response_id, app_id, fetched_at,
+  coalesce(TRY_CAST(json_extract(j, '$.query_summary.total_positive') AS BIGINT), 0) AS total_positive,
+  coalesce(TRY_CAST(json_extract(j, '$.query_summary.total_negative') AS BIGINT), 0) AS total_negative,
+  coalesce(TRY_CAST(json_extract(j, '$.query_summary.total_reviews') AS BIGINT), 0) AS total_reviews,
+  coalesce(TRY_CAST(json_extract(j, '$.query_summary.review_score') AS INT), 0) AS review_score,
+  coalesce(json_extract_string(j, '$.query_summary.review_score_desc'), '') AS review_score_desc,
+  coalesce(from_json(json_extract(j, '$.reviews'), '["VARCHAR"]')[1:10], []::VARCHAR[]) AS reviews
+  FROM rp WHERE json_type(json_extract(j, '$.success')) IN ('UBIGINT', 'BIGINT')
+    AND TRY_CAST(json_extract(j, '$.success') AS BIGINT) = 1)"""
+
+PARSE_APP_DETAILS_SQL = f"WITH {DETAILS_CTE} SELECT * FROM details"
+PARSE_REVIEWS_SQL = f"WITH {REVIEWS_CTE} SELECT * FROM reviews"
