@@ -105,7 +105,8 @@ def flatten_records(details: DataFrame, reviews: DataFrame, earliest: bool = Fal
 
 # ------------------------------------------------------------------ S10, S11, S13
 
-def _with_times(batch: DataFrame, now: datetime) -> DataFrame:
+def as_catalog_rows(batch: DataFrame, now: datetime) -> DataFrame:
+    """Batch records as new catalog rows: no score, created and updated now."""
     t = _ts(now)
     return batch.select(*RECORD_COLUMNS, F.lit(None).cast("double").alias("recommendation_score"),
                         t.alias("created_at"), t.alias("updated_at")).select(*GAMES_COLUMNS)
@@ -124,7 +125,7 @@ def upsert_games(catalog: DataFrame, batch: DataFrame, now: datetime,
     Running it twice with the same ``now`` gives the same table.
     """
     old = catalog.select(*GAMES_COLUMNS).withColumn("_old", F.lit(True))
-    new = _with_times(batch, now).select(*[c(x).alias(f"_n_{x}") for x in GAMES_COLUMNS]).withColumn(
+    new = as_catalog_rows(batch, now).select(*[c(x).alias(f"_n_{x}") for x in GAMES_COLUMNS]).withColumn(
         "_new", F.lit(True))
     j = old.join(new, old["app_id"] == new["_n_app_id"], "full_outer")
     only_new = c("_old").isNull()
@@ -141,18 +142,21 @@ def upsert_games(catalog: DataFrame, batch: DataFrame, now: datetime,
 
 def insert_if_absent(catalog: DataFrame, batch: DataFrame, now: datetime) -> DataFrame:
     """Add batch rows whose key is absent; existing rows never change (first write wins)."""
-    new = _with_times(batch, now).join(catalog.select("app_id"), "app_id", "left_anti")
+    new = as_catalog_rows(batch, now).join(catalog.select("app_id"), "app_id", "left_anti")
     return catalog.select(*GAMES_COLUMNS).unionByName(new)
 
 
-def append_review_snapshots(history: DataFrame, summaries: DataFrame, now: datetime) -> DataFrame:
+def append_review_snapshots(history: DataFrame, summaries: DataFrame, now: datetime,
+                            id_origin: DataFrame | None = None) -> DataFrame:
     """The new history rows, one per parsed summary, with fresh unique snapshot ids.
 
-    New ids are the largest existing id plus the summary's rank by response_id
-    offset (response ids are unique after parsing), so a retry writes the same ids.
+    A new id is the largest existing id plus the summary's response_id offset
+    from the smallest response id of ``id_origin`` (default: the summaries),
+    so ids are unique (response ids are unique after parsing) and a retry
+    writes the same ids.
     """
     base = history.agg(F.coalesce(F.max("snapshot_id"), F.lit(0)).alias("_base"))
-    first = summaries.agg(F.min("response_id").alias("_min"))
+    first = (id_origin if id_origin is not None else summaries).agg(F.min("response_id").alias("_min"))
     consts = base.withColumn("_k", F.lit(0)).join(first.withColumn("_k", F.lit(0)), "_k")
     rows = summaries.withColumn("_k", F.lit(0)).join(F.broadcast(consts), "_k")
     return rows.select(

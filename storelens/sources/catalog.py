@@ -55,3 +55,18 @@ def games_only(catalog: DataFrame) -> DataFrame:
 def read_games(catalog: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Scan the games of the catalog with the analysis columns (G)."""
     return games_only(catalog).select(*(columns or ANALYSIS_COLUMNS))
+
+
+def stream_reader(spark: SparkSession, path: str, schema, files_per_batch: int | None = None):
+    """A file-stream reader for a table at ``path`` (a folder, or one Parquet file).
+
+    A file stream watches a folder; a single-file table is read through its
+    folder with a file-name filter.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    return reader, path
