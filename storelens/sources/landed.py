@@ -86,7 +86,8 @@ REVIEW_COLUMNS = [
     "review_score", "review_score_desc", "reviews",
 ]
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
+def _empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def parse_app_list(pages: DataFrame) -> DataFrame:
@@ -120,7 +121,7 @@ def detail_outcome(map_col: Column, entry_col: Column) -> Column:
 
 
 def _descriptions(arr: Column) -> Column:
-    return F.coalesce(F.transform(arr, lambda g: g["description"]), _EMPTY_STRINGS)
+    return F.coalesce(F.transform(arr, lambda g: g["description"]), _empty_strings())
 
 
 def _record_columns(d: Column) -> list[Column]:
@@ -130,8 +131,8 @@ def _record_columns(d: Column) -> list[Column]:
         F.coalesce(d["is_free"], F.lit(False)).alias("is_free"),
         d["detailed_description"].alias("detailed_description"),
         d["short_description"].alias("short_description"),
-        F.coalesce(d["developers"], _EMPTY_STRINGS).alias("developers"),
-        F.coalesce(d["publishers"], _EMPTY_STRINGS).alias("publishers"),
+        F.coalesce(d["developers"], _empty_strings()).alias("developers"),
+        F.coalesce(d["publishers"], _empty_strings()).alias("publishers"),
         d["price_overview"]["currency"].alias("price_currency"),
         d["price_overview"]["initial"].alias("price_initial"),
         d["price_overview"]["final"].alias("price_final"),
@@ -181,7 +182,7 @@ def parse_reviews(responses: DataFrame, dedupe: bool = True, keep_reviews: int =
         F.coalesce(s["total_reviews"], F.lit(0)).cast("bigint").alias("total_reviews"),
         F.coalesce(s["review_score"], F.lit(0)).cast("int").alias("review_score"),
         F.coalesce(s["review_score_desc"], F.lit("")).alias("review_score_desc"),
-        F.coalesce(F.slice(F.col("j.reviews"), 1, keep_reviews), _EMPTY_STRINGS).alias("reviews"),
+        F.coalesce(F.slice(F.col("j.reviews"), 1, keep_reviews), _empty_strings()).alias("reviews"),
     )
     return out.dropDuplicates(["response_id"]) if dedupe else out
 
