@@ -65,7 +65,9 @@ def sample_candidates(screened: DataFrame, seeds: list[int], limit: int, seed: i
               .orderBy(F.xxhash64(c("appid"), F.lit(seed)), c("appid")).limit(random_quota).select("appid"))
     seed_df = spark.createDataFrame([(int(s),) for s in seeds], "appid bigint")
     pool = seed_df.unionByName(hits).unionByName(others).distinct()
-    return pool.orderBy(F.xxhash64(c("appid"), F.lit(seed + 1)), c("appid")).limit(limit)
+    # The pool never holds more than seeds + both quotas, so a larger limit keeps it whole.
+    cap = min(int(limit), len(seeds) + keyword_quota + random_quota)
+    return pool.orderBy(F.xxhash64(c("appid"), F.lit(seed + 1)), c("appid")).limit(cap)
 
 
 def pending_ids(screened: DataFrame, catalog: DataFrame, tried: DataFrame) -> DataFrame:
