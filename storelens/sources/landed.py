@@ -255,3 +255,16 @@ reviews AS (SELECT response_id, app_id, fetched_at,
 
 PARSE_APP_DETAILS_SQL = f"WITH {DETAILS_CTE} SELECT * FROM details"
 PARSE_REVIEWS_SQL = f"WITH {REVIEWS_CTE} SELECT * FROM reviews"
+
+DETAIL_PARSE_COUNTS_SQL = """WITH dr AS (SELECT DISTINCT ON (response_id) response_id, app_id, body FROM detail_responses),
+v AS (SELECT response_id, app_id, CASE WHEN coalesce(json_valid(body), false) THEN body END AS body FROM dr),
+e AS (SELECT response_id, body,
+  CASE WHEN body IS NOT NULL AND json_type(body::JSON) = 'OBJECT'
+    THEN json_extract(body, '$."' || app_id::VARCHAR || '"') END AS entry FROM v),
+o AS (SELECT response_id, CASE
+  WHEN body IS NULL OR json_type(body::JSON) <> 'OBJECT' THEN 'unparseable'
+  WHEN entry IS NULL OR json_type(entry) = 'NULL' THEN 'mismatched'
+  WHEN json_type(json_extract(entry, '$.success')) = 'BOOLEAN' AND json_extract_string(entry, '$.success') = 'true'
+    AND json_type(json_extract(entry, '$.data')) = 'OBJECT' THEN 'parsed'
+  ELSE 'failed' END AS outcome FROM e)
+SELECT outcome, count(DISTINCT response_id)::BIGINT AS responses FROM o GROUP BY outcome"""
