@@ -48,10 +48,15 @@ def _deduped_events(log: DataFrame, lateness: str) -> DataFrame:
 
 # ------------------------------------------------------------------ R3
 
-def window_stats_updates(log: DataFrame, size_s: int = 300, slide_s: int = 60, lateness: str = "3 days") -> DataFrame:
-    """Running per-client sliding-window counts (streaming or batch)."""
+def pane_updates(log: DataFrame, slide_s: int = 60, lateness: str = "3 days") -> DataFrame:
+    """Running per-client counts per pane: tumbling windows of the slide length.
+
+    A sliding window of size W and slide S is the union of W / S consecutive
+    panes, so the stream keeps one state row per (client, pane) instead of one
+    per (client, window), and windows are summed from panes at the end.
+    """
     ev = _deduped_events(log, lateness)
-    return ev.groupBy("client_id", F.window("event_ts", f"{size_s} seconds", f"{slide_s} seconds").alias("w")).agg(
+    return ev.groupBy("client_id", F.window("event_ts", f"{slide_s} seconds").alias("w")).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(c("success")).alias("successes"),
         F.sum(c("response_time")).alias("_lat_sum"),
@@ -59,17 +64,34 @@ def window_stats_updates(log: DataFrame, size_s: int = 300, slide_s: int = 60, l
     )
 
 
-def finish_window_stats(updates: DataFrame, limit: int = 200) -> DataFrame:
-    """Final window rows from the last update of each (client, window)."""
-    last = updates.groupBy("client_id", "w").agg(F.max_by(F.struct("total", "successes", "_lat_sum", "_lat_n"),
-                                                          c("_batch")).alias("v"))
-    return last.select(
-        "client_id", to_wall("w.start").alias("window_start"), to_wall("w.end").alias("window_end"),
-        c("v.total").alias("total"), c("v.successes").alias("successes"),
-        (c("v.total") - c("v.successes")).alias("failures"),
-        (c("v.successes") / c("v.total")).alias("success_rate"),
-        F.coalesce(F.try_divide(c("v._lat_sum"), c("v._lat_n")), F.lit(0.0)).alias("avg_latency"),
-        (F.lit(int(limit)) - c("v.successes")).cast("bigint").alias("capacity"),
+def finish_window_stats(updates: DataFrame, size_s: int = 300, slide_s: int = 60, limit: int = 200) -> DataFrame:
+    """Final window rows: the last update of each pane, summed over the panes of each window.
+
+    Windows start at multiples of the slide; a pane starting at p belongs to
+    the windows starting at p - k * slide for k = 0 .. size / slide - 1.
+    """
+    if size_s % slide_s:
+        raise ValueError("the window size must be a multiple of the slide")
+    last = updates.groupBy("client_id", "w").agg(
+        F.max_by(F.struct("total", "successes", "_lat_sum", "_lat_n"), c("_batch")).alias("v"))
+    span = size_s // slide_s
+    pane_us = F.expr("unix_micros(w.start)")
+    windows = last.select(
+        "client_id", "v.*",
+        F.explode(F.sequence(F.lit(0), F.lit(span - 1))).alias("k"), pane_us.alias("_p"))
+    windows = windows.withColumn("_ws", c("_p") - c("k") * F.lit(slide_s * 1_000_000))
+    agg = windows.groupBy("client_id", "_ws").agg(
+        F.sum("total").alias("total"), F.sum("successes").alias("successes"),
+        F.sum("_lat_sum").alias("_lat_sum"), F.sum("_lat_n").alias("_lat_n"))
+    start = F.expr(f"timestampadd(MICROSECOND, _ws, {_EPOCH})")
+    end = F.expr(f"timestampadd(MICROSECOND, _ws + {size_s * 1_000_000}, {_EPOCH})")
+    return agg.select(
+        "client_id", start.alias("window_start"), end.alias("window_end"),
+        c("total").cast("bigint").alias("total"), c("successes").cast("bigint").alias("successes"),
+        (c("total") - c("successes")).cast("bigint").alias("failures"),
+        (c("successes") / c("total")).alias("success_rate"),
+        F.coalesce(F.try_divide(c("_lat_sum"), c("_lat_n")), F.lit(0.0)).alias("avg_latency"),
+        (F.lit(int(limit)) - c("successes")).cast("bigint").alias("capacity"),
     )
 
 
@@ -106,10 +128,10 @@ def request_stats(spark: SparkSession, log_path: str, out_root: str, checkpoint:
                   files_per_batch: int | None = None, max_batches: int | None = None) -> DataFrame:
     """Streaming per-client sliding-window request statistics; returns the final window table."""
     schema = spark.read.parquet(log_path).schema
-    stream = window_stats_updates(read_log_stream(spark, log_path, schema, files_per_batch),
-                                  size_s, slide_s, lateness)
+    stream = pane_updates(read_log_stream(spark, log_path, schema, files_per_batch), slide_s, lateness)
     run_stream(spark, stream, out_root, "request_stats_updates", checkpoint, max_batches=max_batches)
-    return finish_window_stats(tables.read_appended(spark, out_root, "request_stats_updates"), limit)
+    return finish_window_stats(tables.read_appended(spark, out_root, "request_stats_updates"), size_s, slide_s,
+                               limit)
 
 
 # ------------------------------------------------------------------ R5
