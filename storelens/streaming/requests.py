@@ -183,10 +183,13 @@ def quota_audit(log: DataFrame, limit: int = 200, window_s: int = 300) -> DataFr
     w_us = int(window_s) * 1_000_000
     rows = log.dropDuplicates(["request_id"]).select(
         "request_id", "client_id", "ts", "success", wall_micros("ts").alias("us"))
-    rows = rows.withColumn("b", F.floor(c("us") / F.lit(w_us)))
-    current = rows.withColumn("ctx", F.lit(False))
-    context = rows.where(c("success")).withColumn("b", c("b") + 1).withColumn("ctx", F.lit(True))
-    both = current.unionByName(context).withColumn("s", c("success").cast("int"))
+    bucket = F.floor(c("us") / F.lit(w_us))
+    # Every request goes to its own bucket; a success also goes to the next bucket as context.
+    copies = F.when(c("success"), F.array(F.struct(bucket.alias("b"), F.lit(False).alias("ctx")),
+                                          F.struct((bucket + 1).alias("b"), F.lit(True).alias("ctx")))) \
+        .otherwise(F.array(F.struct(bucket.alias("b"), F.lit(False).alias("ctx"))))
+    both = (rows.select("*", F.inline(copies))
+            .withColumn("s", c("success").cast("int")))
     part = Window.partitionBy("client_id", "b")
     before = part.orderBy("us", "request_id").rowsBetween(Window.unboundedPreceding, -1)
     expired = part.orderBy("us").rangeBetween(Window.unboundedPreceding, -w_us)
