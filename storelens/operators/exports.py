@@ -63,7 +63,7 @@ def snapshot_document(rows: DataFrame, now: datetime, source: str, bare: bool =
 
 
 def write_text(doc: DataFrame, path: str) -> None:
-    doc.coalesce(1).write.mode("overwrite").text(path)
+    doc.coalesce(1).write.mode("errorifexists").text(path)
 
 
 # ------------------------------------------------------------------ S2
@@ -141,7 +141,7 @@ def write_sql_dump(statements: DataFrame, path: str, now: datetime) -> None:
                  F.lit(" statements")).alias("value"))
     body = statements.select(F.lit(1).alias("_part"), "created_at", "app_id", c("statement").alias("value"))
     ordered = header.unionByName(body).orderBy(c("_part"), c("created_at").desc_nulls_last(), c("app_id"))
-    ordered.select("value").write.mode("overwrite").text(path)
+    ordered.select("value").write.mode("errorifexists").text(path)
 
 
 # ------------------------------------------------------------------ S9

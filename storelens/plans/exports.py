@@ -60,8 +60,8 @@ def export_document_store(catalog: DataFrame, out_root: str, now: datetime = DEF
                           source: str = DEFAULT_SOURCE) -> DataFrame:
     """Write document records (JSON lines) and the import manifest; return the documents."""
     docs = exports.documents(exports.snapshot_rows(games_only(catalog), 1000))
-    docs.write.mode("overwrite").json(os.path.join(out_root, "documents"))
-    exports.import_manifest(docs, now, source).coalesce(1).write.mode("overwrite").json(
+    docs.write.mode("errorifexists").json(os.path.join(out_root, "documents"))
+    exports.import_manifest(docs, now, source).coalesce(1).write.mode("errorifexists").json(
         os.path.join(out_root, "manifest"))
     return docs
 

@@ -11,8 +11,13 @@ A writer fills a new version folder completely, then replaces the pointer
 see the old or the new version and never a mix; the old version stays readable.
 A group of tables can share one pointer, so several tables switch together.
 
-Append-only tables keep one folder per batch id; re-running a batch overwrites
-only that batch's folder, so a retried micro-batch is harmless.
+Append-only tables write each attempt of a batch to its own folder and then
+record a commit for it; readers take, per batch, the latest committed attempt.
+A retried batch (for example a micro-batch replayed after a restart) thus
+replaces its earlier attempt for readers, and nothing is ever deleted:
+
+    <root>/<table>/batch=<id>/attempt=<uuid>/part-*.parquet
+    <root>/<table>/_commits/commit=<id>-<uuid>/part-*.parquet   (batch, attempt, committed_at)
 """
 
 from __future__ import annotations
@@ -20,6 +25,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _POINTER = "_CURRENT"
 
@@ -70,7 +77,7 @@ def write_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     version = version or new_version_id()
     base = f"{root}/{group}" if group else root
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{base}/_versions/{version}/{name}")
+        df.write.mode("errorifexists").parquet(f"{base}/_versions/{version}/{name}")
     _write_text(spark, f"{base}/{_POINTER}", version)
     return version
 
@@ -91,20 +98,30 @@ def read_current(spark: SparkSession, root: str, name: str, group: str | None =
 
 
 def append_batch(root: str, name: str, df: DataFrame, batch_id: str | int) -> str:
-    """Append a batch to an append-only table; re-running a batch replaces only it."""
-    path = f"{root}/{name}/batch={batch_id}"
-    df.write.mode("overwrite").parquet(path)
+    """Append one attempt of a batch, then commit it; readers see the latest commit per batch."""
+    spark = df.sparkSession
+    attempt = "a" + uuid.uuid4().hex
+    path = f"{root}/{name}/batch={batch_id}/attempt={attempt}"
+    df.write.mode("errorifexists").parquet(path)
+    commit = spark.createDataFrame([(str(batch_id), attempt)], "batch string, attempt string").select(
+        "batch", "attempt", F.current_timestamp().alias("committed_at"))
+    commit.coalesce(1).write.mode("errorifexists").parquet(f"{root}/{name}/_commits/commit={batch_id}-{attempt}")
     return path
 
 
 def read_appended(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
-    """Read every batch of an append-only table (empty when none was written)."""
-    jvm, fs, jpath = _jvm_fs(spark, f"{root}/{name}")
+    """Read the latest committed attempt of every batch (empty when none was written)."""
+    jvm, fs, jpath = _jvm_fs(spark, f"{root}/{name}/_commits")
     if not fs.exists(jpath):
         if schema is None:
             raise FileNotFoundError(f"{root}/{name}")
         return spark.createDataFrame([], schema)
-    reader = spark.read
+    commits = (spark.read.parquet(f"{root}/{name}/_commits").withColumn("batch", F.col("batch").cast("string"))
+               .groupBy("batch").agg(F.max_by("attempt", "committed_at").alias("attempt")))
+    reader = spark.read.option("basePath", f"{root}/{name}")
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{root}/{name}").drop("batch")
+        reader = reader.schema(T.StructType(list(schema.fields) + [
+            T.StructField("batch", T.StringType()), T.StructField("attempt", T.StringType())]))
+    data = reader.parquet(f"{root}/{name}/batch=*/attempt=*")
+    data = data.withColumn("batch", F.col("batch").cast("string"))
+    return data.join(commits, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
