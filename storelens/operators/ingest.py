@@ -197,7 +197,7 @@ def ingest_progress(tried: DataFrame, target: int) -> DataFrame:
         F.min("tried_at").alias("_first"), F.max("tried_at").alias("_last"),
     )
     cum = running_totals(per_batch, "batch_id", ["processed", "collected"])
-    hours = (F.unix_micros(c("_last").cast("timestamp")) - F.unix_micros(c("_first").cast("timestamp"))) / F.lit(3.6e9)
+    hours = F.expr("timestampdiff(MICROSECOND, _first, _last)") / F.lit(3.6e9)
     return cum.select(
         "batch_id", "processed", "skipped", "collected",
         pct(c("collected"), c("processed") - c("skipped")).alias("acceptance_pct"),
