@@ -52,7 +52,7 @@ def dashboard_with_band(games: DataFrame) -> DataFrame:
     return d.withColumn("price_band", R.tier_dashboard(c("price_final")))
 
 
-# ------------------------------------------------------------------ A20
+# ------------------------------------------------------------------ dashboard kpis
 
 def dashboard_kpis(frame: DataFrame, fx: float = 150.0) -> DataFrame:
     """Headline indicators over (a filtered) D, with yen conversions."""
@@ -91,7 +91,7 @@ SELECT count(*)::BIGINT AS total_games, count(*) FILTER (WHERE is_free)::BIGINT
 FROM d"""
 
 
-# ------------------------------------------------------------------ A21
+# ------------------------------------------------------------------ genre reviews
 
 def genre_reviews(games: DataFrame, min_games: int = 5, top: int = 10) -> DataFrame:
     d = dashboard_with_band(games).where(c("primary_genre") != "Indie")
@@ -121,7 +121,7 @@ FROM d WHERE primary_genre <> 'Indie' GROUP BY primary_genre HAVING count(*) >=
 ORDER BY game_count DESC, primary_genre LIMIT 10"""
 
 
-# ------------------------------------------------------------------ A22
+# ------------------------------------------------------------------ tier competition
 
 def tier_competition(games: DataFrame) -> DataFrame:
     d = dashboard_with_band(games)
@@ -153,7 +153,7 @@ FROM s WHERE avg_price IS NOT NULL AND median_price IS NOT NULL AND max_price IS
   AND min_price IS NOT NULL AND avg_rating IS NOT NULL AND avg_reviews IS NOT NULL"""
 
 
-# ------------------------------------------------------------------ A23
+# ------------------------------------------------------------------ rating by tier
 
 def rating_by_tier(games: DataFrame) -> DataFrame:
     d = dashboard_with_band(games).where(c("total") > 0)
@@ -179,7 +179,7 @@ SELECT price_band AS price_tier, count(*)::BIGINT AS game_count,
 FROM d WHERE total > 0 GROUP BY price_band"""
 
 
-# ------------------------------------------------------------------ A24
+# ------------------------------------------------------------------ histogram
 
 def histogram(frame: DataFrame, column: str = "price_usd", bins: int = 20,
               segment: str | None = None, log: bool = False) -> DataFrame:
@@ -223,7 +223,7 @@ SELECT 'all' AS segment, grid.bin, (e.lo + (grid.bin - 1) * (e.hi - e.lo) / 20.0
 FROM grid CROSS JOIN e LEFT JOIN cnt ON cnt.bin = grid.bin WHERE EXISTS (SELECT 1 FROM v)"""
 
 
-# ------------------------------------------------------------------ A25, A26
+# ------------------------------------------------------------------ genre frequency
 
 def genre_frequency(games: DataFrame, top: int = 10) -> DataFrame:
     d = games.where(R.indie_exact(c("genres")))
@@ -254,7 +254,7 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, combination)::INT AS rank, com
 FROM x GROUP BY combination ORDER BY game_count DESC, combination LIMIT 10"""
 
 
-# ------------------------------------------------------------------ A27, A28
+# ------------------------------------------------------------------ price rating correlation
 
 def price_rating_correlation(games: DataFrame, min_rows: int = 10) -> DataFrame:
     """Pearson r of price and rating over reviewed D rows (ANSI-safe, clamped to [-1, 1])."""
@@ -294,7 +294,7 @@ def monthly_releases(dated: DataFrame) -> DataFrame:
                          F.max("_last").over(everything).alias("last_release"))
 
 
-# ------------------------------------------------------------------ A29, A30
+# ------------------------------------------------------------------ catalog status
 
 def catalog_status(catalog: DataFrame) -> DataFrame:
     total = F.count(F.lit(1))
@@ -359,7 +359,7 @@ SELECT row_number() OVER (ORDER BY game_count DESC, avg_reviews DESC NULLS FIRST
 FROM grp ORDER BY game_count DESC, avg_reviews DESC NULLS FIRST, developer LIMIT 10"""
 
 
-# ------------------------------------------------------------------ T1-T4
+# ------------------------------------------------------------------ top games
 
 def top_games(games: DataFrame, by: str = "reviews", k: int = 10) -> DataFrame:
     measure = {"reviews": c("total"), "rating": c("rating"), "price": c("price_usd")}[by]

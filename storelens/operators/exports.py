@@ -40,7 +40,7 @@ def _ts_lit(now: datetime) -> Column:
     return F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-# ------------------------------------------------------------------ S7
+# ------------------------------------------------------------------ snapshot rows
 
 def snapshot_rows(games: DataFrame, limit: int = 1000) -> DataFrame:
     """The ``limit`` most-reviewed indie games (exact rule), NULL totals last, with rank."""
@@ -66,7 +66,7 @@ def write_text(doc: DataFrame, path: str) -> None:
     doc.coalesce(1).write.mode("errorifexists").text(path)
 
 
-# ------------------------------------------------------------------ S2
+# ------------------------------------------------------------------ lenient game
 
 _LENIENT_GAME = T.StructType([T.StructField(x, T.StringType()) for x in SNAPSHOT_COLUMNS])
 
@@ -95,7 +95,7 @@ def read_snapshot(spark, path: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------ S8
+# ------------------------------------------------------------------ sql text
 
 def _sql_text(x: Column) -> Column:
     return F.concat(F.lit("'"), F.replace(x, F.lit("'"), F.lit("''")), F.lit("'"))
@@ -144,7 +144,7 @@ def write_sql_dump(statements: DataFrame, path: str, now: datetime) -> None:
     ordered.select("value").write.mode("errorifexists").text(path)
 
 
-# ------------------------------------------------------------------ S9
+# ------------------------------------------------------------------ documents
 
 def documents(snapshot: DataFrame) -> DataFrame:
     """Document-store records from snapshot rows: id key, defaults and a platform list."""
@@ -172,7 +172,7 @@ def import_manifest(docs: DataFrame, now: datetime, source: str) -> DataFrame:
         F.lit(now.strftime("%Y-%m-%dT%H:%M:%S")).alias("timestamp"), "count", F.lit(source).alias("source"))
 
 
-# ------------------------------------------------------------------ S6
+# ------------------------------------------------------------------ document read schema
 
 DOCUMENT_READ_SCHEMA = T.StructType([
     T.StructField("app_id", T.LongType()), T.StructField("name", T.StringType()),
@@ -203,7 +203,7 @@ def from_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------ S12
+# ------------------------------------------------------------------ replace indie rows
 
 def replace_indie_rows(catalog: DataFrame, snapshot_games: DataFrame, now: datetime) -> DataFrame:
     """Remove the exact-rule indie rows, then add snapshot games whose key is absent.

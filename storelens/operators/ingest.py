@@ -38,7 +38,7 @@ def _ts(now: datetime) -> Column:
     return F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-# ------------------------------------------------------------------ P12, O1, J7
+# ------------------------------------------------------------------ screen candidates
 
 def screen_candidates(entries: DataFrame) -> DataFrame:
     """Drop invalid ids and non-game names; flag names with indie keywords."""
@@ -77,7 +77,7 @@ def pending_ids(screened: DataFrame, catalog: DataFrame, tried: DataFrame) -> Da
             .join(tried.select(c("app_id").alias("appid")), "appid", "left_anti"))
 
 
-# ------------------------------------------------------------------ P1
+# ------------------------------------------------------------------ latest reviews
 
 def latest_reviews(reviews: DataFrame) -> DataFrame:
     """Each app's latest review summary (by fetched_at, then response_id)."""
@@ -105,7 +105,7 @@ def flatten_records(details: DataFrame, reviews: DataFrame, earliest: bool = Fal
     return shape_records(chosen, latest_reviews(reviews))
 
 
-# ------------------------------------------------------------------ S10, S11, S13
+# ------------------------------------------------------------------ as catalog rows
 
 def as_catalog_rows(batch: DataFrame, now: datetime) -> DataFrame:
     """Batch records as new catalog rows: no score, created and updated now."""
@@ -167,7 +167,7 @@ def append_review_snapshots(history: DataFrame, summaries: DataFrame, now: datet
         _ts(now).alias("created_at"))
 
 
-# ------------------------------------------------------------------ R2
+# ------------------------------------------------------------------ running totals
 
 def running_totals(per_key: DataFrame, key: str, values: list[str], bucket: int = 4096) -> DataFrame:
     """Running sums of ``values`` in ascending ``key`` without a single-task window.
@@ -207,7 +207,7 @@ def ingest_progress(tried: DataFrame, target: int) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------ P4, P5
+# ------------------------------------------------------------------ collector gate
 
 def collector_gate(records: DataFrame) -> Column:
     return R.indie_collector(c("name"), c("type"), c("genres"), c("categories"), c("developers"),

@@ -196,7 +196,7 @@ def filter_frame(games: DataFrame) -> DataFrame:
     return enrich_with(games, "is_free", F.year(d).cast("int").alias("year"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results in DuckDB SQL
 
 
 READ_GAMES_SQL = f"""WITH {GAMES_CTE}

@@ -50,7 +50,7 @@ def _round_median_dollars(cents: Column) -> Column:
     return dollars_mean(F.median(cents))
 
 
-# ------------------------------------------------------------------ A1
+# ------------------------------------------------------------------ market overview
 
 def market_overview(games: DataFrame) -> DataFrame:
     a = analysis_frame(games)
@@ -85,7 +85,7 @@ SELECT count(*)::BIGINT AS total_games,
 FROM e"""
 
 
-# ------------------------------------------------------------------ A2
+# ------------------------------------------------------------------ genre summary
 
 def genre_summary(games: DataFrame, top: int = 10) -> DataFrame:
     a = analysis_frame(games).where(c("is_indie"))
@@ -112,7 +112,7 @@ SELECT row_number() OVER (ORDER BY game_count DESC, primary_genre)::INT AS rank,
 FROM grp ORDER BY game_count DESC, primary_genre LIMIT 10"""
 
 
-# ------------------------------------------------------------------ A3
+# ------------------------------------------------------------------ price describe by genre
 
 def price_describe_by_genre(games: DataFrame) -> DataFrame:
     a = analysis_frame(games).where(c("is_indie") & c("price_usd").isNotNull())
@@ -136,7 +136,7 @@ SELECT primary_genre, count(*)::BIGINT AS count, avg(price_usd)::DOUBLE AS mean,
 FROM e WHERE is_indie AND price_usd IS NOT NULL GROUP BY primary_genre"""
 
 
-# ------------------------------------------------------------------ A4
+# ------------------------------------------------------------------ genre concentration
 
 def genre_concentration(games: DataFrame) -> DataFrame:
     """Genre count, top-five share and HHI of indie games by primary genre.
@@ -171,7 +171,7 @@ SELECT count(*)::BIGINT AS total_genres,
 FROM ranked"""
 
 
-# ------------------------------------------------------------------ A5
+# ------------------------------------------------------------------ tier shares
 
 def tier_shares(games: DataFrame) -> DataFrame:
     a = analysis_frame(games).where(c("is_indie"))
@@ -194,7 +194,7 @@ SELECT price_category,
 FROM cnt"""
 
 
-# ------------------------------------------------------------------ A6
+# ------------------------------------------------------------------ paid price stats
 
 def paid_price_stats(games: DataFrame) -> DataFrame:
     a = analysis_frame(games).where(c("is_indie") & (c("price_usd") > 0))
@@ -215,7 +215,7 @@ SELECT count(*)::BIGINT AS n, avg(price_usd)::DOUBLE AS mean,
 FROM e WHERE is_indie AND price_usd > 0"""
 
 
-# ------------------------------------------------------------------ A7
+# ------------------------------------------------------------------ genre pricing
 
 def genre_pricing(games: DataFrame) -> DataFrame:
     a = analysis_frame(games).where(c("is_indie"))
@@ -240,7 +240,7 @@ SELECT primary_genre,
 FROM e WHERE is_indie GROUP BY primary_genre"""
 
 
-# ------------------------------------------------------------------ A8
+# ------------------------------------------------------------------ platform mix
 
 def platform_mix(games: DataFrame) -> DataFrame:
     a = analysis_frame(games).where(c("is_indie"))
@@ -272,7 +272,7 @@ SELECT count(*) FILTER (WHERE platforms_windows AND NOT platforms_mac AND NOT pl
 FROM e WHERE is_indie"""
 
 
-# ------------------------------------------------------------------ A9
+# ------------------------------------------------------------------ price by platform count
 
 def price_by_platform_count(games: DataFrame) -> DataFrame:
     a = analysis_frame(games).where(c("is_indie"))
@@ -292,7 +292,7 @@ SELECT platform_count::INT AS platform_count,
 FROM e WHERE is_indie GROUP BY platform_count"""
 
 
-# ------------------------------------------------------------------ A10
+# ------------------------------------------------------------------ genre platforms
 
 def genre_platforms(games: DataFrame) -> DataFrame:
     a = analysis_frame(games).where(c("is_indie"))
@@ -317,7 +317,7 @@ SELECT primary_genre,
 FROM e WHERE is_indie GROUP BY primary_genre"""
 
 
-# ------------------------------------------------------------------ A11, A12
+# ------------------------------------------------------------------ developer groups
 
 def developer_groups(games: DataFrame) -> DataFrame:
     """Indie games per primary developer with the rounded mean price."""
@@ -379,7 +379,7 @@ agg AS (SELECT count(*)::BIGINT AS total_developers,
 SELECT *, CASE WHEN prolific_avg_price < 10 THEN 'budget' ELSE 'premium' END AS price_strategy FROM agg"""
 
 
-# ------------------------------------------------------------------ A13
+# ------------------------------------------------------------------ avg positive price cents
 
 def _avg_positive_price_cents() -> Column:
     """Mean of price_final when above 0, else 0 (NULL too), in cents."""
@@ -430,7 +430,7 @@ FROM x GROUP BY genre HAVING count(*) >= 5
 ORDER BY game_count DESC, genre LIMIT 25"""
 
 
-# ------------------------------------------------------------------ A14
+# ------------------------------------------------------------------ price trends
 
 def price_trends(games: DataFrame) -> DataFrame:
     plat = R.platform_count(c("platforms_windows"), c("platforms_mac"), c("platforms_linux"))
@@ -463,7 +463,7 @@ SELECT {SIX_BAND_ORDER_SQL.format('price_tier')}::INT AS tier_order, price_tier,
 FROM x GROUP BY price_tier"""
 
 
-# ------------------------------------------------------------------ A15
+# ------------------------------------------------------------------ market size
 
 def market_size(games: DataFrame) -> DataFrame:
     p, n = c("positive_reviews"), c("negative_reviews")
@@ -500,7 +500,7 @@ SELECT count(*)::BIGINT AS total_games,
 FROM g"""
 
 
-# ------------------------------------------------------------------ A17
+# ------------------------------------------------------------------ genre indie share
 
 def genre_indie_share(games: DataFrame) -> DataFrame:
     a = analysis_frame(games)
@@ -524,7 +524,7 @@ SELECT primary_genre, count(*)::BIGINT AS game_count,
 FROM e GROUP BY primary_genre"""
 
 
-# ------------------------------------------------------------------ A18
+# ------------------------------------------------------------------ compare segments
 
 def compare_segments(games: DataFrame) -> DataFrame:
     a = analysis_frame(games)
@@ -546,7 +546,7 @@ SELECT is_indie, count(*)::BIGINT AS game_count,
 FROM e GROUP BY is_indie"""
 
 
-# ------------------------------------------------------------------ A19
+# ------------------------------------------------------------------ tier crosstab
 
 def tier_crosstab(games: DataFrame) -> DataFrame:
     """Share of each segment in each analyst tier; empty cells are 0.

@@ -27,7 +27,7 @@ def _ts(now: datetime) -> Column:
     return F.lit(now.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
-# ------------------------------------------------------------------ Q1
+# ------------------------------------------------------------------ quality issues
 
 QUALITY_ISSUES = ["missing_names", "missing_genres", "missing_developers", "negative_prices",
                   "extreme_prices", "negative_reviews"]
@@ -98,7 +98,7 @@ SELECT *, CASE WHEN total_games = 0 THEN 0.0 ELSE round_even((100.0 * ((1 - miss
 FROM p"""
 
 
-# ------------------------------------------------------------------ Q2
+# ------------------------------------------------------------------ quick quality
 
 def quick_quality(games: DataFrame) -> DataFrame:
     prof = games.agg(
@@ -122,7 +122,7 @@ SELECT *, CASE WHEN total_games = 0 THEN 0.0 ELSE round_even((100.0 * (1 - (miss
   + missing_prices) / (3.0 * total_games)))::VARCHAR::DECIMAL(38, 12), 1) END::DOUBLE AS score FROM p"""
 
 
-# ------------------------------------------------------------------ Q3
+# ------------------------------------------------------------------ distribution profile
 
 def distribution_profile(games: DataFrame) -> DataFrame:
     paid = F.when(c("price_final") > 0, c("price_final") / F.lit(100.0))
@@ -179,7 +179,7 @@ SELECT *, coalesce(max_price - min_price > 1000, false) AS wide_price_range,
 FROM p"""
 
 
-# ------------------------------------------------------------------ Q4
+# ------------------------------------------------------------------ freshness
 
 def freshness(games: DataFrame, now: datetime) -> DataFrame:
     ts, t = c("created_at"), _ts(now)
@@ -211,7 +211,7 @@ SELECT *, coalesce(total_games > 0 AND last_week / total_games::DOUBLE < 0.1, fa
   (last_day = 0 AND total_games > 100) AS no_recent FROM p"""
 
 
-# ------------------------------------------------------------------ Q5
+# ------------------------------------------------------------------ quality actions
 
 def quality_actions(profile: DataFrame, distribution: DataFrame, fresh: DataFrame) -> DataFrame:
     """Action codes from the three one-row results, as rows (one small union of one-row frames)."""
@@ -243,7 +243,7 @@ UNION ALL SELECT 'refresh_collection' FROM fr WHERE stale_week
 UNION ALL SELECT 'check_collector' FROM fr WHERE no_recent"""
 
 
-# ------------------------------------------------------------------ Q14
+# ------------------------------------------------------------------ invariants
 
 def invariants(catalog: DataFrame) -> DataFrame:
     """Violation counts per check, from one aggregate unpivoted into rows."""
@@ -280,7 +280,7 @@ def invariants_sql(columns: list[str]) -> str:
     return f'SELECT "check", violations::BIGINT AS violations, violations = 0 AS passed FROM ({body})'
 
 
-# ------------------------------------------------------------------ Q15
+# ------------------------------------------------------------------ outliers
 
 def outliers(games: DataFrame) -> DataFrame:
     """Paid games beyond the IQR fence of paid prices, and niche well-rated titles.

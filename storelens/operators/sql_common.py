@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL fragments for the reference queries that test the operators.
+"""Shared DuckDB SQL fragments for the statements that state the operators' expected results.
 
 Each operator module states its expected result as SQL over the raw tables
 (registered as views under their names).  These common table expressions

@@ -225,7 +225,7 @@ def reconcile(counts: DataFrame) -> DataFrame:
                          .alias("matches_source"))
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ expected results in DuckDB SQL
 
 def _names_sql(source: str) -> str:
     return " UNION ".join(

@@ -53,7 +53,7 @@ def _success_aggs() -> list[Column]:
     ]
 
 
-# ------------------------------------------------------------------ U1
+# ------------------------------------------------------------------ success tiers
 
 def success_tiers(games: DataFrame) -> DataFrame:
     tier = R.success_tier(c("positive_reviews"), c("negative_reviews"))
@@ -99,7 +99,7 @@ _SUCCESS_SQL_AGGS = """count(*)::BIGINT AS total_games, count(*) FILTER (WHERE o
   (round_even((avg(price_final))::VARCHAR::DECIMAL(38, 12), 0) / 100.0)::DOUBLE AS avg_price"""
 
 
-# ------------------------------------------------------------------ U2
+# ------------------------------------------------------------------ success by price
 
 def success_by_price(games: DataFrame) -> DataFrame:
     r = reviewed_indie(games).withColumn("price_tier", R.tier_six_band(c("price_final")))
@@ -117,7 +117,7 @@ SELECT {SIX_BAND_ORDER_SQL.format('price_tier')}::INT AS tier_order, price_tier,
 FROM x GROUP BY price_tier"""
 
 
-# ------------------------------------------------------------------ U3
+# ------------------------------------------------------------------ success by genre
 
 def success_by_genre(games: DataFrame, min_games: int = 5, top: int = 15) -> DataFrame:
     r = reviewed_indie(games).select(F.explode("genres").alias("genre"), "price_final",
@@ -144,7 +144,7 @@ SELECT row_number() OVER (ORDER BY rate DESC, total_games DESC, genre)::INT AS r
 FROM grp ORDER BY rate DESC, total_games DESC, genre LIMIT 15"""
 
 
-# ------------------------------------------------------------------ U4
+# ------------------------------------------------------------------ success by platform
 
 def success_by_platform(games: DataFrame) -> DataFrame:
     strategy = R.platform_strategy(c("platforms_windows"), c("platforms_mac"), c("platforms_linux"))
@@ -165,7 +165,7 @@ SELECT strategy, {_SUCCESS_SQL_AGGS}, round_even((avg(pc))::VARCHAR::DECIMAL(38,
 FROM x WHERE strategy <> 'Other' GROUP BY strategy"""
 
 
-# ------------------------------------------------------------------ U5
+# ------------------------------------------------------------------ reviewed performance
 
 def reviewed_performance(games: DataFrame, min_games: int = 2, top_genres: int = 5) -> DataFrame:
     """Overall, per primary genre and per price category, in one scan (grouping sets)."""
@@ -209,7 +209,7 @@ SELECT level, grp, game_count, round_even((ar)::VARCHAR::DECIMAL(38, 12), 2)::DO
 FROM (SELECT * FROM ov UNION ALL SELECT * FROM ge UNION ALL SELECT * FROM ti)"""
 
 
-# ------------------------------------------------------------------ U6
+# ------------------------------------------------------------------ hit rate
 
 def hit_rate(games: DataFrame) -> DataFrame:
     hit = R.success_hit(c("positive_reviews"), c("negative_reviews"))
@@ -226,7 +226,7 @@ SELECT count(*)::BIGINT AS total_games, count(*) FILTER (WHERE hit)::BIGINT AS h
   (100.0 * count(*) FILTER (WHERE hit) / nullif(count(*), 0))::DOUBLE AS hit_pct FROM h"""
 
 
-# ------------------------------------------------------------------ I3
+# ------------------------------------------------------------------ best strategies
 
 def best_strategies(by_price: DataFrame, by_genre: DataFrame, by_platform: DataFrame) -> DataFrame:
     """The label with the best success rate per dimension; ties go to the first in order."""

@@ -62,7 +62,7 @@ def _compact(*items: Column) -> Column:
     return F.filter(F.array(*items), lambda x: x.isNotNull())
 
 
-# ------------------------------------------------------------------ Q6
+# ------------------------------------------------------------------ clean list
 
 def _clean_list(arr: Column) -> Column:
     kept = F.filter(F.transform(arr, strip), lambda x: x.isNotNull() & (F.length(x) > 0))
@@ -77,7 +77,7 @@ def clean_records(records: DataFrame, key: str = "app_id") -> DataFrame:
         _clean_list(c("publishers")).alias("publishers"))
 
 
-# ------------------------------------------------------------------ Q7
+# ------------------------------------------------------------------ schema checks
 
 def schema_checks(r=c) -> Column:
     """One 'overall' finding: ERROR if a model constraint fails, else INFO."""
@@ -121,7 +121,7 @@ def schema_notices(records: DataFrame, key: str = "app_id") -> DataFrame:
     return records.select(key, F.explode(notices).alias("notice"))
 
 
-# ------------------------------------------------------------------ Q8
+# ------------------------------------------------------------------ completeness checks
 
 def completeness_checks(r=c) -> Column:
     rule = "completeness_check"
@@ -145,7 +145,7 @@ def completeness_checks(r=c) -> Column:
     return _compact(*crit, meta, *short)
 
 
-# ------------------------------------------------------------------ Q9
+# ------------------------------------------------------------------ consistency checks
 
 def consistency_checks(r=c) -> Column:
     rule = "consistency_check"
@@ -163,7 +163,7 @@ def consistency_checks(r=c) -> Column:
     )
 
 
-# ------------------------------------------------------------------ Q10
+# ------------------------------------------------------------------ year pattern
 
 YEAR_PATTERN = r"(^|[^\p{L}\p{N}_])((19|20)[0-9]{2})([^\p{L}\p{N}_]|$)"
 
@@ -185,7 +185,7 @@ def business_checks(now: datetime, r=c) -> Column:
     )
 
 
-# ------------------------------------------------------------------ Q11
+# ------------------------------------------------------------------ anomaly checks
 
 def anomaly_checks(r=c) -> Column:
     rule = "anomaly_detection"
@@ -278,7 +278,7 @@ def record_scores_and_findings(records: DataFrame, now: datetime, key: str) -> t
     return scores, long
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ expected results in DuckDB SQL
 
 def _strip_sql(col: str) -> str:
     return STRIP_SQL.format(col)

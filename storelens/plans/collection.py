@@ -192,7 +192,7 @@ def validate_raw_records_job(spark: SparkSession, root: str, now: datetime = DEF
                                 now, work_dir(spark, "validation"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results in DuckDB SQL
 
 _NOW_SQL = f"TIMESTAMP '{DEFAULT_NOW:%Y-%m-%d %H:%M:%S}'"
 _LATEST_REVIEWS = """lrev AS (SELECT * FROM reviews

@@ -97,7 +97,7 @@ def import_json_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
     return import_json_snapshot(catalog, os.path.join(out, "snapshot"), os.path.join(out, "catalog"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results in DuckDB SQL
 
 def _ts_text_sql(x: str) -> str:
     return (f"(strftime({x}, '%Y-%m-%d %H:%M:%S') || CASE WHEN epoch_us({x}) % 1000000 <> 0 "

@@ -125,7 +125,7 @@ def quality_report_job(spark: SparkSession, root: str, report_id: str = DEFAULT_
     return _write_report(spark, "quality_report", quality_report, root, report_id, now)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results in DuckDB SQL
 
 MARKET_INSIGHTS_SQL = f"""WITH mo AS ({market.MARKET_OVERVIEW_SQL}), ts AS ({market.TIER_SHARES_SQL}),
 gc AS ({market.GENRE_CONCENTRATION_SQL}), pm AS ({market.PLATFORM_MIX_SQL}), de AS ({market.DEVELOPER_ECOSYSTEM_SQL}),

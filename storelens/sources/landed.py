@@ -199,7 +199,7 @@ def latest_per_app(records: DataFrame, order: list[str], earliest: bool = False)
     return records.groupBy("app_id").agg(agg.alias("_best")).select("app_id", "_best.v.*")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results in DuckDB SQL
 
 APP_LIST_SQL = """WITH p AS (SELECT page_id, json_extract(body, '$.applist.apps') AS apps FROM app_list_pages
   WHERE json_valid(body) AND json_type(json_extract(body, '$.applist.apps')) = 'ARRAY'),

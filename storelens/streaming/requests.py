@@ -46,7 +46,7 @@ def _deduped_events(log: DataFrame, lateness: str) -> DataFrame:
             .dropDuplicatesWithinWatermark(["request_id"]))
 
 
-# ------------------------------------------------------------------ R3
+# ------------------------------------------------------------------ pane updates
 
 def pane_updates(log: DataFrame, slide_s: int = 60, lateness: str = "3 days") -> DataFrame:
     """Running per-client counts per pane: tumbling windows of the slide length.
@@ -134,7 +134,7 @@ def request_stats(spark: SparkSession, log_path: str, out_root: str, checkpoint:
                                limit)
 
 
-# ------------------------------------------------------------------ R5
+# ------------------------------------------------------------------ health updates
 
 def health_updates(log: DataFrame, interval_s: int = 60, lateness: str = "3 days") -> DataFrame:
     ev = _deduped_events(log, lateness)
@@ -170,7 +170,7 @@ def request_health(spark: SparkSession, log_path: str, out_root: str, checkpoint
     return finish_health(tables.read_appended(spark, out_root, "request_health_updates"))
 
 
-# ------------------------------------------------------------------ R4
+# ------------------------------------------------------------------ quota audit
 
 def quota_audit(log: DataFrame, limit: int = 200, window_s: int = 300) -> DataFrame:
     """Per request: earlier successes of its client in the trailing window, and the verdict.
@@ -208,7 +208,7 @@ def quota_audit(log: DataFrame, limit: int = 200, window_s: int = 300) -> DataFr
     )
 
 
-# ------------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------------ expected results in DuckDB SQL
 
 REQUEST_STATS_SQL = """WITH r AS (SELECT DISTINCT ON (request_id) * FROM api_requests),
 w AS (SELECT client_id, (epoch_us(ts) // 60000000 - k) * 60000000 AS ws, success, response_time
