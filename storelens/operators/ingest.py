@@ -56,12 +56,13 @@ def sample_candidates(screened: DataFrame, seeds: list[int], limit: int, seed: i
     seeded hash, also a top-k.
     """
     spark = screened.sparkSession
-    first_seen = screened.groupBy("appid").agg(
-        F.min(F.struct("page_id", "position")).alias("first"),
-        F.max("has_keyword").alias("has_keyword"))
-    hits = (first_seen.where("has_keyword").orderBy(c("first").asc(), c("appid").asc())
+    # Each appid at its first keyword listing (page_id, position); appids listed only without a keyword
+    # have no such position.
+    first_hit = screened.groupBy("appid").agg(
+        F.min(F.when(c("has_keyword"), F.struct("page_id", "position"))).alias("first"))
+    hits = (first_hit.where(c("first").isNotNull()).orderBy(c("first").asc(), c("appid").asc())
             .limit(keyword_quota).select("appid"))
-    others = (first_seen.join(hits, "appid", "left_anti")
+    others = (first_hit.join(hits, "appid", "left_anti")
               .orderBy(F.xxhash64(c("appid"), F.lit(seed)), c("appid")).limit(random_quota).select("appid"))
     seed_df = spark.createDataFrame([(int(s),) for s in seeds], "appid bigint")
     pool = seed_df.unionByName(hits).unionByName(others).distinct()

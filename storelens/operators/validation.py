@@ -347,7 +347,8 @@ UNION ALL SELECT app_id, 18, 'detailed_description', 'WARNING', 'anomaly_detecti
 
 
 def family_sql(family: str, now: datetime) -> str:
-    extra = "missing, original_value" if family == "completeness" else "original_value, suggested_value"
+    extra = {"completeness": "missing, original_value", "business": "original_value"}.get(
+        family, "original_value, suggested_value")
     if family == "schema":
         return (f"WITH src AS (SELECT * FROM store_games), {findings_cte(now)}\n"
                 "SELECT app_id, field_name, rule, severity FROM findings WHERE family = 'schema'")

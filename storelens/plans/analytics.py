@@ -309,7 +309,8 @@ def consistency_findings_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def business_findings_job(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
-    return validation.findings(_catalog(spark, root), "business", now)
+    return validation.findings(_catalog(spark, root), "business", now,
+                               columns=("field_name", "severity", "rule", "original_value"))
 
 
 def anomaly_findings_job(spark: SparkSession, root: str) -> DataFrame:

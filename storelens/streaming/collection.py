@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,7 +58,9 @@ def collect_catalog_stream(spark: SparkSession, details_path: str, catalog: Data
     reader, folder = stream_reader(spark, details_path, schema, files_per_batch)
     stream = reader.parquet(folder).select("response_id", "app_id", "fetched_at", "landed_at", "body")
     summaries = ingest.latest_reviews(landed.parse_reviews(reviews, dedupe=False))
-    initially_known = catalog.select("app_id").unionByName(tried.select("app_id"))
+    # Ids stored or tried before the run: read once (one column) and kept for every micro-batch.
+    initially_known = (catalog.select("app_id").unionByName(tried.select("app_id")).distinct()
+                       .persist(StorageLevel.MEMORY_AND_DISK))
     t = ingest._ts(now)
     seen = {"n": 0}
 
@@ -77,10 +80,13 @@ def collect_catalog_stream(spark: SparkSession, details_path: str, catalog: Data
 
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    if max_batches is None:
-        query.awaitTermination()
-    else:
-        while query.isActive and seen["n"] < max_batches:
-            query.awaitTermination(0.2)
-        query.stop()
+    try:
+        if max_batches is None:
+            query.awaitTermination()
+        else:
+            while query.isActive and seen["n"] < max_batches:
+                query.awaitTermination(0.2)
+            query.stop()
+    finally:
+        initially_known.unpersist()
     return tables.read_appended(spark, out_root, "stream_tried", TRIED_SCHEMA).select("app_id", "outcome")
