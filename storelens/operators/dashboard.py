@@ -185,27 +185,28 @@ def histogram(frame: DataFrame, column: str = "price_usd", bins: int = 20,
               segment: str | None = None, log: bool = False) -> DataFrame:
     """Equal-width bin counts from the minimum to the maximum, on shared edges.
 
-    The one-row (min, max) aggregate is attached with a broadcast join of one
-    row; the bin list is ``spark.range(bins)``, so empty bins appear with 0.
+    The two edges are one global aggregate, fetched as two numbers; every row
+    then finds its bin arithmetically, and the counts are one grouped
+    aggregate.  The bin grid comes from ``sequence(1, bins)`` per segment, so
+    empty bins appear with 0 and no join forms pairs.
     """
     value = c(column).cast("double")
     seg = (F.coalesce(c(segment).cast("string"), F.lit("null")) if segment else F.lit("all"))
     rows = frame.select(seg.alias("segment"), value.alias("v")).where(c("v").isNotNull())
     if log:
         rows = rows.where(c("v") >= 0).withColumn("v", F.log10(F.lit(1.0) + c("v")))
-    edges = rows.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).withColumn("_k", F.lit(0))
-    width = (c("hi") - c("lo")) / F.lit(float(bins))
-    raw_bin = F.when(width > 0, F.floor((c("v") - c("lo")) / width).cast("int") + 1).otherwise(F.lit(1))
-    binned = (rows.withColumn("_k", F.lit(0)).join(F.broadcast(edges), "_k")
-              .select("segment", F.least(raw_bin, F.lit(bins)).alias("bin")))
-    counts = binned.groupBy("segment", "bin").agg(F.count(F.lit(1)).alias("count"))
-    segments = rows.select("segment").distinct()
-    grid = (segments.withColumn("_k", F.lit(0))
-            .join(F.broadcast(frame.sparkSession.range(1, bins + 1).select(
-                F.col("id").cast("int").alias("bin")).withColumn("_k", F.lit(0))), "_k")
-            .join(F.broadcast(edges), "_k"))
-    lower = c("lo") + (c("bin") - 1) * (c("hi") - c("lo")) / F.lit(float(bins))
-    upper = c("lo") + c("bin") * (c("hi") - c("lo")) / F.lit(float(bins))
+    lo, hi = rows.agg(F.min("v"), F.max("v")).first()
+    spark = frame.sparkSession
+    if lo is None:
+        return spark.createDataFrame([], "segment string, bin int, lower double, upper double, count bigint")
+    lo_c, span = F.lit(float(lo)), F.lit(float(hi) - float(lo))
+    raw_bin = (F.floor((c("v") - lo_c) / span * F.lit(float(bins))).cast("int") + 1) if hi > lo else F.lit(1)
+    counts = (rows.select("segment", F.least(raw_bin, F.lit(bins)).alias("bin"))
+              .groupBy("segment", "bin").agg(F.count(F.lit(1)).alias("count")))
+    grid = rows.select("segment").distinct().select(
+        "segment", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    lower = lo_c + (c("bin") - 1) * span / F.lit(float(bins))
+    upper = lo_c + c("bin") * span / F.lit(float(bins))
     return (grid.join(counts, ["segment", "bin"], "left")
             .select("segment", "bin", lower.alias("lower"), upper.alias("upper"),
                     F.coalesce(c("count"), F.lit(0)).cast("bigint").alias("count")))

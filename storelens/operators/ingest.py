@@ -156,15 +156,13 @@ def append_review_snapshots(history: DataFrame, summaries: DataFrame, now: datet
     A new id is the largest existing id plus the summary's response_id offset
     from the smallest response id of ``id_origin`` (default: the summaries),
     so ids are unique (response ids are unique after parsing) and a retry
-    writes the same ids.
+    writes the same ids.  The two offsets are fetched as numbers.
     """
-    base = history.agg(F.coalesce(F.max("snapshot_id"), F.lit(0)).alias("_base"))
-    first = (id_origin if id_origin is not None else summaries).agg(F.min("response_id").alias("_min"))
-    consts = base.withColumn("_k", F.lit(0)).join(first.withColumn("_k", F.lit(0)), "_k")
-    rows = summaries.withColumn("_k", F.lit(0)).join(F.broadcast(consts), "_k")
-    return rows.select(
-        (c("_base") + c("response_id") - c("_min") + 1).cast("bigint").alias("snapshot_id"), "app_id",
-        "total_positive", "total_negative", "total_reviews", "review_score", "review_score_desc",
+    base = history.agg(F.coalesce(F.max("snapshot_id"), F.lit(0))).first()[0]
+    origin = (id_origin if id_origin is not None else summaries).agg(F.min("response_id")).first()[0]
+    return summaries.select(
+        (F.lit(int(base)) + c("response_id") - F.lit(int(origin or 0)) + 1).cast("bigint").alias("snapshot_id"),
+        "app_id", "total_positive", "total_negative", "total_reviews", "review_score", "review_score_desc",
         _ts(now).alias("created_at"))
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storelens.operators.frames import combine_rows
+
 c = F.col
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -96,7 +98,7 @@ def insight_payloads(kpis: DataFrame, genres: DataFrame, tiers: DataFrame, succe
     """
     top3 = genres.orderBy(c("game_count").desc(), c("primary_genre").asc()).limit(3).agg(
         F.collect_list(F.struct("primary_genre", "game_count")).alias("top_genres"))
-    kpi_doc = kpis.withColumn("_k", F.lit(0)).join(top3.withColumn("_k", F.lit(0)), "_k").drop("_k")
+    kpi_doc = combine_rows(kpis, top3)
     top5 = genres.orderBy(c("game_count").desc(), c("primary_genre").asc()).limit(5).agg(
         F.collect_list(F.struct(*genres.columns)).alias("genres"))
     tier_doc = tiers.agg(F.collect_list(F.struct("price_category", "pct")).alias("tiers"))

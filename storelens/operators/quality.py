@@ -285,27 +285,26 @@ def invariants_sql(columns: list[str]) -> str:
 def outliers(games: DataFrame) -> DataFrame:
     """Paid games beyond the IQR fence of paid prices, and niche well-rated titles.
 
-    The fence is a one-row aggregate broadcast to every task.
+    The quartiles are one global aggregate, fetched as two numbers, so every
+    row is tested against literals.
     """
     price = c("price_final") / F.lit(100.0)
-    fence = (games.where(c("price_final") > 0)
-             .agg(F.percentile(price, [0.25, 0.75]).alias("q"))
-             .select((c("q")[1] + 1.5 * (c("q")[1] - c("q")[0])).alias("upper"),
-                     (c("q")[0] - 1.5 * (c("q")[1] - c("q")[0])).alias("lower"))
-             .withColumn("_k", F.lit(0)))
+    q = games.where(c("price_final") > 0).agg(F.percentile(price, [0.25, 0.75]).alias("q")).first()["q"]
+    q1, q3 = (q[0], q[1]) if q else (None, None)
+    upper = F.lit(q3 + 1.5 * (q3 - q1) if q else None).cast("double")
+    lower = F.lit(q1 - 1.5 * (q3 - q1) if q else None).cast("double")
     p, n = c("positive_reviews"), c("negative_reviews")
     of_sum = R.rating_of_sum(p, n)
     rows = games.select("app_id", price.alias("price"), c("price_final"), of_sum.alias("of_sum"),
-                        (p + n).alias("reviews")).withColumn("_k", F.lit(0))
-    joined = rows.join(F.broadcast(fence), "_k", "left")
+                        (p + n).alias("reviews"))
     paid = c("price_final") > 0
     kinds = F.array(
-        F.when(paid & (c("price") > c("upper")), F.struct(F.lit("price_high").alias("kind"), c("price").alias("value"))),
-        F.when(paid & (c("price") < c("lower")), F.struct(F.lit("price_low").alias("kind"), c("price").alias("value"))),
+        F.when(paid & (c("price") > upper), F.struct(F.lit("price_high").alias("kind"), c("price").alias("value"))),
+        F.when(paid & (c("price") < lower), F.struct(F.lit("price_low").alias("kind"), c("price").alias("value"))),
         F.when((c("of_sum") >= 0.8) & c("reviews").between(1, 200),
                F.struct(F.lit("niche").alias("kind"), c("of_sum").alias("value"))),
     )
-    return joined.select("app_id", F.inline(F.filter(kinds, lambda x: x.isNotNull())))
+    return rows.select("app_id", F.inline(F.filter(kinds, lambda x: x.isNotNull())))
 
 
 OUTLIERS_SQL = f"""WITH {GAMES_CTE},
