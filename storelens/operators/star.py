@@ -89,24 +89,25 @@ def build_dimension(catalog: DataFrame, prior: DataFrame | None = None) -> DataF
     fresh = (ranked.join(base, "dimension", "left")
              .select("dimension", (F.coalesce(c("_base"), F.lit(0)) + c("rank")).alias("id"), "name",
                      _flag(c("dimension"), c("name")).alias("flag")))
-    return prior.unionByName(fresh)
+    # The dimensions feed every bridge and view; materialize them once.
+    return prior.unionByName(fresh).checkpoint(eager=True)
 
 
 def build_bridge(catalog: DataFrame, dims: DataFrame) -> DataFrame:
     """(bridge, game_id, dim_id, is_primary) per game and distinct non-blank name."""
-    out = None
+    parts = []
     for col, (dim, bridge) in DIMENSIONS.items():
-        links = catalog.select(
-            c("app_id").alias("game_id"), F.posexplode(F.array_distinct(col)).alias("_pos", "name"),
-        ).where(c("name").isNotNull() & (c("name") != ""))
-        # Each array joins its own dimension, so a small one (genres, categories) can be
-        # broadcast even though a popular name such as a common genre is heavily skewed.
-        ids = dims.where(c("dimension") == dim).select("name", c("id").alias("dim_id"))
-        primary = (c("_pos") == 0) if bridge != "game_categories" else F.lit(None).cast("boolean")
-        part = links.join(ids, "name").select(F.lit(bridge).alias("bridge"), "game_id", "dim_id",
-                                              primary.alias("is_primary"))
-        out = part if out is None else out.unionByName(part)
-    return out
+        rows = catalog.select(
+            F.lit(dim).alias("dimension"), F.lit(bridge).alias("bridge"), c("app_id").alias("game_id"),
+            F.posexplode(F.array_distinct(col)).alias("_pos", "name"))
+        parts.append(rows)
+    links = parts[0]
+    for p in parts[1:]:
+        links = links.unionByName(p)
+    links = links.where(c("name").isNotNull() & (c("name") != ""))
+    joined = links.join(dims.select("dimension", "name", c("id").alias("dim_id")), ["dimension", "name"])
+    primary = F.when(c("bridge") != "game_categories", c("_pos") == 0)
+    return joined.select("bridge", "game_id", "dim_id", primary.alias("is_primary"))
 
 
 def normalize_facts(catalog: DataFrame) -> DataFrame:
@@ -125,13 +126,12 @@ def game_analysis(facts: DataFrame, bridges: DataFrame, dims: DataFrame) -> Data
     Primary links of the three dimensions are pivoted into one row per game
     with one aggregate, so the facts join a single table on app_id.
     """
-    primary = None
-    for dim, bridge in (("genres", "game_genres"), ("developers", "game_developers"),
-                        ("publishers", "game_publishers")):
-        ids = dims.where(c("dimension") == dim).select(c("id").alias("dim_id"), "name", "flag")
-        part = (bridges.where((c("bridge") == bridge) & (c("is_primary") == F.lit(True)))
-                .join(ids, "dim_id").select("game_id", "bridge", "name", "flag"))
-        primary = part if primary is None else primary.unionByName(part)
+    primary = (bridges.where(c("is_primary") == F.lit(True))
+               .join(dims.select(
+                   F.when(c("dimension") == "genres", "game_genres")
+                   .when(c("dimension") == "developers", "game_developers")
+                   .when(c("dimension") == "publishers", "game_publishers").alias("bridge"),
+                   c("id").alias("dim_id"), "name", "flag"), ["bridge", "dim_id"]))
     per_game = primary.groupBy("game_id").agg(
         F.first(F.when(c("bridge") == "game_genres", c("name")), ignorenulls=True).alias("primary_genre"),
         F.first(F.when(c("bridge") == "game_developers", c("name")), ignorenulls=True).alias("primary_developer"),
