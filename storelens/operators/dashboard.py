@@ -7,7 +7,7 @@ DataFrames a front end can render; none collects rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import rules as R

@@ -14,7 +14,7 @@ from storelens.functions.dates import parse_release_date
 from storelens.functions.text import first_or
 from storelens.operators.sql_common import (
     ENRICHED_CTE, GAMES_CTE, INDIE_ANALYZER_SQL, INDIE_EXACT_SQL, INDIE_MIGRATION_SQL,
-    INDIE_SUBSTRING_SQL, PLATFORM_COUNT_SQL, TIER_ANALYST_SQL, TIER_SIX_BAND_SQL, first_or_sql,
+    INDIE_SUBSTRING_SQL, TIER_ANALYST_SQL, TIER_SIX_BAND_SQL,
 )
 
 c = F.col

@@ -20,7 +20,7 @@ from storelens.functions.numeric import count_true, dollars_mean, pct, ratio
 from storelens.operators.frames import combine_rows, top_ranked
 from storelens.operators.labels import enrich_with
 from storelens.operators.sql_common import (
-    ENRICHED_CTE, GAMES_CTE, OF_SUM_SQL, PLATFORM_COUNT_SQL, SIX_BAND_ORDER_SQL,
+    ENRICHED_CTE, GAMES_CTE, PLATFORM_COUNT_SQL, SIX_BAND_ORDER_SQL,
     INDIE_SUBSTRING_SQL, TIER_SIX_BAND_SQL,
 )
 

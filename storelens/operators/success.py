@@ -71,8 +71,6 @@ def success_tiers(games: DataFrame) -> DataFrame:
              "avg_price", "avg_platforms", "indie_pct", "avg_rating")
 
 
-_OF_SUM_PLAIN = "positive_reviews::DOUBLE / (positive_reviews + negative_reviews)"
-
 SUCCESS_TIERS_SQL = f"""WITH {GAMES_CTE},
 t AS (SELECT *, CASE WHEN NOT coalesce(positive_reviews + negative_reviews >= 10, false) THEN NULL
     WHEN {OF_SUM_SQL} >= 0.9 AND positive_reviews >= 100 THEN 'Highly Successful'

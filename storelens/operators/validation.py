@@ -39,10 +39,6 @@ DATE_PREFIXES = [
 # Character limits of the record model.
 NAME_LIMIT, SHORT_LIMIT, DETAILED_LIMIT = 500, 1000, 50000
 
-_FINDING = "struct<field_name:string,severity:string,rule:string,missing:array<string>," \
-           "original_value:string,suggested_value:string>"
-
-
 def _finding(field: str | Column, severity: str, rule: str, original: Column | None = None,
              suggested: Column | None = None, missing: Column | None = None) -> Column:
     field_col = field if isinstance(field, Column) else F.lit(field)
