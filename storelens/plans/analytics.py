@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import dashboard, labels, market, quality, success, validation
+from storelens.operators import dashboard, labels, market, quality, reviews, success, validation
 from storelens.sources.catalog import games_only, read_games, read_table
 
 # The default "now" of time-dependent jobs: the end of the collection period
@@ -319,3 +319,9 @@ def anomaly_findings_job(spark: SparkSession, root: str) -> DataFrame:
 
 def record_quality_job(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     return validation.record_quality(_catalog(spark, root), now)
+
+
+# ---------------------------------------------------------------- review history
+
+def review_growth_job(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.review_growth(read_table(spark, root, "review_history"))
