@@ -107,8 +107,8 @@ def indie_collector(name: Column, type_: Column, genres: Column, categories: Col
     Matching is by lower-cased substring, so 'ea' inside any publisher word
     rejects, as the gate has always done.
     """
-    n_genres = F.coalesce(F.size(genres), F.lit(0))
-    n_devs = F.coalesce(F.size(developers), F.lit(0))
+    n_genres = F.when(genres.isNull(), F.lit(0)).otherwise(F.size(genres))
+    n_devs = F.when(developers.isNull(), F.lit(0)).otherwise(F.size(developers))
     lname = F.lower(name)
     major = F.coalesce(
         F.exists(publishers, lambda p: F.coalesce(contains_any(F.lower(p), majors), F.lit(False))),

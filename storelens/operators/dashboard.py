@@ -378,7 +378,8 @@ def latest_games(catalog: DataFrame, k: int = 5) -> DataFrame:
     rows = catalog.select(
         "app_id", "name",
         F.when(F.size("developers") > 0, F.get(c("developers"), 0)).alias("first_developer"),
-        F.coalesce(F.size("developers"), F.lit(0)).cast("int").alias("developer_count"),
+        F.when(c("developers").isNull(), F.lit(0)).otherwise(F.size("developers")).cast("int")
+        .alias("developer_count"),
         "created_at")
     ranked = top_ranked(rows, [c("created_at").desc_nulls_last(), c("app_id").desc()], k)
     return ranked.select("rank", "app_id", "name", "first_developer", "developer_count", "created_at")
