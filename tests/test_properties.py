@@ -170,3 +170,34 @@ def test_collection_pass_is_idempotent(spark, data_root, scratch_dir):
     second = collection.collect_indie_catalog(first, read("detail_responses"), read("review_responses"), tried,
                                               read("review_history"), NOW, again)
     assert _sorted(first) == _sorted(second)
+
+
+def _brute_histogram(values, bins, log):
+    import math
+    vals = [(s, math.log10(1 + v) if log else v) for s, v in values if v is not None and (not log or v >= 0)]
+    lo, hi = min(v for _, v in vals), max(v for _, v in vals)
+    out = {}
+    for s, v in vals:
+        b = 1 if hi == lo else min(int(math.floor((v - lo) / (hi - lo) * bins)) + 1, bins)
+        out[(s, b)] = out.get((s, b), 0) + 1
+    return lo, hi, out
+
+
+@pytest.mark.parametrize("log", [False, True])
+def test_histogram_segments_share_edges(spark, log):
+    from storelens.operators.dashboard import histogram
+    rows = [(True, 0.0), (False, 4.99), (False, 19.99), (False, None), (True, 0.0), (False, -1.0), (False, 59.99),
+            (None, 9.99), (False, 59.99)]
+    df = spark.createDataFrame(rows, "is_free boolean, price_usd double")
+    got = histogram(df, "price_usd", bins=4, segment="is_free", log=log).collect()
+    seg = {True: "true", False: "false", None: "null"}
+    lo, hi, expected = _brute_histogram([(seg[f], v) for f, v in rows], 4, log)
+    segments = {s for s, _ in expected}
+    assert len(got) == 4 * len(segments)
+    for r in got:
+        assert r["count"] == expected.get((r.segment, r.bin), 0)
+        assert r.lower == pytest.approx(lo + (r.bin - 1) * (hi - lo) / 4)
+    per_segment = {}
+    for r in got:
+        per_segment[r.segment] = per_segment.get(r.segment, 0) + r["count"]
+    assert per_segment == {s: sum(n for (t, _), n in expected.items() if t == s) for s in segments}
