@@ -201,3 +201,36 @@ def test_histogram_segments_share_edges(spark, log):
     for r in got:
         per_segment[r.segment] = per_segment.get(r.segment, 0) + r["count"]
     assert per_segment == {s: sum(n for (t, _), n in expected.items() if t == s) for s in segments}
+
+
+@pytest.mark.parametrize("params", [
+    dict(indie_only=False, pricing="paid", lo=5.0, hi=15.0),
+    dict(indie_only=True, pricing="free"),
+    dict(pricing="all", lo=0.0, hi=10.0, genres=["Action", "Puzzle"]),
+    dict(year_lo=2018, year_hi=2020),
+])
+def test_filter_games_matches_brute_force(spark, data_root, params):
+    from storelens.operators import labels
+    games = read_table(spark, f"{data_root}/odd", "store_games").where("type = 'game'")
+    frame = labels.filter_frame(games)
+    got = {r.app_id for r in labels.filter_games(frame, **params).collect()}
+    expected = set()
+    for r in frame.collect():
+        ok = True
+        if params.get("indie_only"):
+            ok &= bool(r.is_indie)
+        if params.get("pricing") == "paid":
+            ok &= r.is_free is False
+        if params.get("pricing") == "free":
+            ok &= r.is_free is True
+        if "lo" in params or "hi" in params:
+            lo, hi = params.get("lo"), params.get("hi")
+            in_range = r.price_usd is not None and (lo is None or r.price_usd >= lo) and (hi is None or r.price_usd <= hi)
+            ok &= in_range or (r.is_free is True and lo == 0.0)
+        if "genres" in params:
+            ok &= r.primary_genre in params["genres"]
+        if "year_lo" in params:
+            ok &= r.year is not None and params["year_lo"] <= r.year <= params["year_hi"]
+        if ok:
+            expected.add(r.app_id)
+    assert got == expected
