@@ -234,3 +234,28 @@ def test_filter_games_matches_brute_force(spark, data_root, params):
         if ok:
             expected.add(r.app_id)
     assert got == expected
+
+
+def test_upsert_refreshes_only_listed_columns(spark):
+    from tests.test_rules import GAME_SCHEMA, game
+    # Made-up catalog rows and a landed batch for the test.
+    stored = spark.createDataFrame([
+        game(app_id=1, name="Old Name", short_description="old", price_final=999, genres=["Indie"],
+             positive_reviews=10, negative_reviews=1, total_reviews=11, recommendation_score=80.0,
+             created_at=dt.datetime(2025, 1, 1), updated_at=dt.datetime(2025, 1, 1)),
+        game(app_id=2, name="Untouched", price_final=500, created_at=dt.datetime(2025, 1, 2),
+             updated_at=dt.datetime(2025, 1, 2)),
+    ], GAME_SCHEMA)
+    batch = spark.createDataFrame([
+        game(app_id=1, name="New Name", short_description=None, price_final=1999, genres=["Action"],
+             positive_reviews=None, negative_reviews=5, total_reviews=5),
+        game(app_id=3, name="Brand New", price_final=0, genres=["Indie"]),
+    ], GAME_SCHEMA).drop("recommendation_score", "created_at", "updated_at")
+    got = {r.app_id: r for r in ingest.upsert_games(stored, batch, NOW).collect()}
+    one = got[1]
+    assert (one.name, one.short_description, one.positive_reviews, one.negative_reviews, one.total_reviews) == \
+        ("New Name", None, None, 5, 5)
+    assert (one.price_final, one.genres, one.recommendation_score) == (999, ["Indie"], 80.0)
+    assert one.created_at == dt.datetime(2025, 1, 1) and one.updated_at == NOW
+    assert got[2].updated_at == dt.datetime(2025, 1, 2) and got[2].name == "Untouched"
+    assert got[3].created_at == NOW and got[3].recommendation_score is None and got[3].name == "Brand New"
