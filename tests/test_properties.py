@@ -259,3 +259,14 @@ def test_upsert_refreshes_only_listed_columns(spark):
     assert one.created_at == dt.datetime(2025, 1, 1) and one.updated_at == NOW
     assert got[2].updated_at == dt.datetime(2025, 1, 2) and got[2].name == "Untouched"
     assert got[3].created_at == NOW and got[3].recommendation_score is None and got[3].name == "Brand New"
+
+
+def test_running_totals_cross_buckets(spark):
+    rows = [(k, k % 5, (k * 7) % 3) for k in range(1, 60, 2)]
+    df = spark.createDataFrame(rows, "batch_id bigint, processed bigint, collected bigint")
+    got = {r.batch_id: (r.cum_processed, r.cum_collected)
+           for r in ingest.running_totals(df, "batch_id", ["processed", "collected"], bucket=4).collect()}
+    cp = cc = 0
+    for k, p, c in rows:
+        cp, cc = cp + p, cc + c
+        assert got[k] == (cp, cc)
