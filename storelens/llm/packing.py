@@ -42,28 +42,34 @@ class Encoder:
     """
 
     def __init__(self, path: str):
-        import regex
         import tiktoken
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the other cores have tasks of their own
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            stored = json.load(file)
+        vocabulary, special = stored["model"]["vocab"], {token["id"] for token in stored["added_tokens"]}
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         letters = {chr(b): b for b in printable}
         letters |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(printable))}
-        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if all(c in letters for c in token) and token != "<|endoftext|>"}
+        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if i not in special}
         self._fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._exact = Tokenizer.from_file(path)
         self._exact.encode_special_tokens = True
-        self._long = regex.compile(rf"\S{{{LONG_RUN}}}|\s{{{LONG_RUN}}}")
 
     def ids(self, text: str) -> np.ndarray:
-        if self._long.search(text):
+        if has_long_run(text):
             return np.array(self._exact.encode(text, add_special_tokens=False).ids, dtype="<u4")
         return np.array(self._fast.encode_ordinary(text), dtype="<u4")
 
 
+def has_long_run(text: str) -> bool:
+    """Whether the text may have a run of ``LONG_RUN`` characters without a blank, or of white space alone."""
+    half = LONG_RUN // 2
+    return any(" " not in part or part.isspace() for i in range(0, len(text) - half + 1, half)
+               for part in [text[i:i + half]])
+
+
 class OpenWindows:
     """Open windows by remaining capacity, with a segment tree over the capacities in use."""
 
