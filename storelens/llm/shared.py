@@ -37,3 +37,11 @@ def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 8 << 20) -> Itera
         step = max(1, batch.num_rows * max_bytes // max(1, batch.nbytes))
         for start in range(0, batch.num_rows, step):
             yield batch.slice(start, step)
+
+
+def fresh(name: str, columns: list[str]) -> str:
+    """The name, with underscores added until none of the columns has it (Spark ignores case)."""
+    taken = {column.lower() for column in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -174,8 +174,10 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, archive_
         written, "archive string, records long, bytes long"), "warc-list")
 
 
-def read_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """The page records of listed archives (column ``archive``), verified against their digests.
+def read_archives(archives: DataFrame, folder: str, task_bytes: int = 32 << 20) -> DataFrame:
+    """The page records of listed archives, verified against their digests.
+
+    ``archives`` is what ``write_archives`` returns.  A task reads about ``task_bytes`` of them.
 
     A row per record: ``page_id``, ``url``, ``payload_bytes`` and ``payload_digest`` of the full
     payload, ``record_type``, ``refers_to``, and ``html``, which is null for revisits.
@@ -198,8 +200,9 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                             rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema=kinds)
 
-    each = archives.select("archive").repartition("archive")
-    return each.mapInArrow(read, "page_id long, url string, payload_bytes long, payload_digest string, "
+    total = archives.agg(F.sum("bytes")).first()[0] or 0
+    dealt = archives.select("archive").repartition(1 + total // task_bytes)
+    return dealt.mapInArrow(read, "page_id long, url string, payload_bytes long, payload_digest string, "
                                  "record_type string, refers_to long, html string")
 
 
