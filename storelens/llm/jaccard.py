@@ -167,44 +167,76 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out(*held, True)
 
 
-def _compared(percent: int):
-    """Pairs of a block's rows in different clusters whose sketches allow a link."""
+def _compared(percent: int, nearest: bool):
+    """Pairs of a block's rows in different clusters whose sketches allow a link.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs(table: pa.Table) -> pa.RecordBatch:
-            node, cluster, n, half = (table[c].to_numpy() for c in ("node", "cluster", "n_shingles", "half"))
-            bits = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(node), -1)
-            found = []
-            for i in range(len(node) - 1):
-                # Rows of the first half meet those of the second; a block with itself has one half only.
-                other = np.flatnonzero((cluster[i + 1:] != cluster[i]) & ((half[i + 1:] != half[i]) | (half[i] == 2))) + i + 1
-                most = (n[other] + n[i]) * (100 - percent) // (100 + percent)
-                other = other[np.abs(n[other] - n[i]) <= most]
-                most = (n[other] + n[i]) * (100 - percent) // (100 + percent)
-                other = other[np.bitwise_count(bits[other] ^ bits[i]).sum(axis=1, dtype=np.int64) <= most]
-                found.append(np.stack([np.full(len(other), node[i]), node[other]]))
-            a, b = np.concatenate([*found, np.empty((2, 0), np.int64)], axis=1)
-            return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
+    With ``nearest``, only one for each row outside the block's largest cluster: that with the closest sketch.
+    """
 
+    def pairs(table: pa.Table, block: np.ndarray) -> pa.RecordBatch:
+        node, cluster, n, half = (table[c].to_numpy() for c in ("node", "cluster", "n_shingles", "half"))
+        bits = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(node), -1)
+        closest, partner = np.full(len(node), SKETCH_BITS + 1), np.zeros(len(node), np.int64)
+        found = [np.empty((2, 0), np.int64)]
+        near = np.arange(len(node))
+        for apart in range(1, len(node)):  # all blocks at once: each row with the one so many places on
+            near = near[near + apart < len(node)]
+            near = near[block[near + apart] == block[near]]
+            if not len(near):
+                break
+            # Rows of the first half meet those of the second; a block with itself has one half only.
+            i = near[(cluster[near + apart] != cluster[near]) & ((half[near + apart] != half[near]) | (half[near] == 2))]
+            most = (n[i] + n[i + apart]) * (100 - percent) // (100 + percent)
+            possible = np.abs(n[i] - n[i + apart]) <= most
+            i, most = i[possible], most[possible]
+            distance = np.bitwise_count(bits[i] ^ bits[i + apart]).sum(axis=1, dtype=np.int64)
+            i, distance = i[distance <= most], distance[distance <= most]
+            if nearest:
+                for one, other in ((i, i + apart), (i + apart, i)):
+                    closer = distance < closest[one]
+                    closest[one[closer]], partner[one[closer]] = distance[closer], other[closer]
+            else:
+                found.append(np.stack([i, i + apart]))
+        if nearest:
+            order = np.lexsort((cluster, block))
+            starts = np.flatnonzero(np.diff(cluster[order], prepend=-1) | np.diff(block[order], prepend=-1))
+            sizes = np.diff(np.append(starts, len(order)))
+            by_size = np.lexsort((sizes, block[order[starts]]))
+            last = np.flatnonzero(np.diff(block[order[starts]][by_size], append=-1))
+            largest = np.zeros(len(node), bool)
+            largest[order] = np.repeat(np.isin(np.arange(len(starts)), by_size[last]), sizes)
+            one = np.flatnonzero((closest <= SKETCH_BITS) & ~largest)
+            found.append(np.stack([one, partner[one]]))
+        a, b = node[np.concatenate(found, axis=1)]
+        return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             held = table if held is None else pa.concat_tables([held, table])
-            keys, cells = held["key"].to_numpy(), held["cell"].to_numpy()
-            ends = np.flatnonzero((keys[1:] != keys[:-1]) | (cells[1:] != cells[:-1])) + 1
-            for start, end in zip([0, *ends], ends):
-                yield pairs(held.slice(start, end - start))
-            held = held.slice(ends[-1]) if len(ends) else held
-        if held is not None:
-            yield pairs(held)
+            block = _numbered(held)
+            end = int(np.searchsorted(block, block[-1])) if len(block) else 0  # the last block may go on
+            if end:
+                yield pairs(held.slice(0, end), block[:end])
+                held = held.slice(end)
+        if held is not None and len(held):
+            yield pairs(held, _numbered(held))
 
     return compare
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets reach the limit."""
-    wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    sources = stored(nodes.join(wanted, "node", "left_semi").select("node", "doc_id", "text_hash"), "jaccard-wanted")
+def _numbered(table: pa.Table) -> np.ndarray:
+    """The rows' blocks, numbered from 0 in order."""
+    keys, cells = table["key"].to_numpy(), table["cell"].to_numpy()
+    return np.concatenate([[0], np.cumsum((keys[1:] != keys[:-1]) | (cells[1:] != cells[:-1]))])[:len(keys)]
+
+
+def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int, repeats: bool) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets reach the limit.  ``repeats``: some rows of ``docs`` occur again."""
+    of_a, of_b = (stored(pairs.select(F.col(side).alias("node")).distinct(), "jaccard-side") for side in ("a", "b"))
+    sources = stored(nodes.join(of_a.unionByName(of_b).distinct(), "node", "left_semi").select("node", "doc_id", "text_hash"),
+                     "jaccard-wanted")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4 << 20):
@@ -214,9 +246,13 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, pe
 
     texts = docs.select(F.col("doc_id").alias("source_id"), "text", F.xxhash64("text").alias("source_hash")).join(
         _sent_if_small(sources), F.col("source_id").eqNullSafe(F.col("doc_id")) & (F.col("source_hash") == F.col("text_hash")))
-    sets = stored(texts.select("node", "text").mapInArrow(read, "node long, members array<long>").dropDuplicates(["node"]), "jaccard-sets")
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("members").alias("of_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("members").alias("of_b")), "b"))
+    texts = texts.select("node", "text")
+    sets = stored((texts.dropDuplicates(["node"]) if repeats else texts).mapInArrow(read, "node long, members array<long>"), "jaccard-sets")
+
+    def side(wanted: DataFrame, name: str) -> DataFrame:
+        return sets.join(_sent_if_small(wanted), "node", "left_semi").select(F.col("node").alias(name), F.col("members").alias(f"of_{name}"))
+
+    both = pairs.join(side(of_a, "a"), "a").join(side(of_b, "b"), "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
     return stored(both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"), "jaccard-links")
 
@@ -246,24 +282,13 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     spread = groups.select("key", "pivot").distinct().join(pivots, "key").where("pivot != root")
     stars = stored(groups.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
                    .unionByName(spread.select(F.col("pivot").alias("a"), F.col("root").alias("b"))).distinct(), "jaccard-stars")
-    links = _verified(_possible(stars, sketches, percent), nodes, docs, size, percent)
-
-    clusters = connected_components(links)
-    placed = groups.select("key", "node").distinct().join(clusters, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("cluster"))
-    placed = stored(placed, "jaccard-placed")
-    split = placed.groupBy("key").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"), F.count(F.lit(1)).alias("n")).where(
-        "low != high").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    cells = (placed.join(stored(split, "jaccard-split"), "key").join(sketches, "node").withColumn("block", block)
-             .select("key", "node", "cluster", "n_shingles", "sketch", "block", "blocks",
-                     F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-             .select("key", "node", "cluster", "n_shingles", "sketch",
-                     (F.least("block", "other").cast("long") * F.col("blocks") + F.greatest("block", "other")).alias("cell"),
-                     F.when(F.col("block") == F.col("other"), 2).otherwise((F.col("block") < F.col("other")).cast("int")).alias("half")))
-    more = stored(cells.repartition("key", "cell").sortWithinPartitions("key", "cell").mapInArrow(
-        _compared(percent), "a long, b long").distinct().join(stars, ["a", "b"], "left_anti"), "jaccard-more")
-    links = links.unionByName(_verified(more, nodes, docs, size, percent))
+    repeats = not features.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty()
+    links = _verified(_possible(stars, sketches, percent), nodes, docs, size, percent, repeats)
+    # Most clusters that belong together are joined by their closest members.  Then all other pairs are tried.
+    for nearest in (True, False):
+        possible = stored(_between_clusters(groups, connected_components(links), sketches).mapInArrow(
+            _compared(percent, nearest), "a long, b long").distinct(), "jaccard-possible")
+        links = links.unionByName(_verified(possible, nodes, docs, size, percent, repeats))
 
     clusters = connected_components(links)
     reached = nodes.join(clusters, "node", "left").select("set_key", "doc_id", F.coalesce("component", "node").alias("cluster"))
@@ -273,6 +298,26 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _between_clusters(groups: DataFrame, clusters: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The rows of groups that span several clusters, in blocks: sorted by ``key`` and ``cell``.
+
+    A large group is cut into parts, and a cell holds two of them or one.  ``half`` tells the two apart
+    and is 2 in a cell of one.
+    """
+    placed = stored(groups.select("key", "node").join(clusters, "node", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("cluster")), "jaccard-placed")
+    split = placed.groupBy("key").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"), F.count(F.lit(1)).alias("n")).where(
+        "low != high").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    cells = placed.join(stored(split, "jaccard-split"), "key").select(
+        "key", "node", "cluster", "parts", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    return (cells.join(sketches, "node").select(
+        "key", "node", "cluster", "n_shingles", "sketch",
+        (F.least("part", "other").cast("long") * F.col("parts") + F.greatest("part", "other")).alias("cell"),
+        F.when(F.col("part") == F.col("other"), 2).otherwise((F.col("part") < F.col("other")).cast("int")).alias("half"))
+        .repartition("key", "cell").sortWithinPartitions("key", "cell"))
+
+
 def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sketches allow a link."""
     a = sketches.select(F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("sketch").alias("s_a"))
