@@ -27,7 +27,7 @@ from storelens.llm.components import connected_components
 from storelens.llm.shared import columns_of, slices, stored
 from storelens.sources.catalog import read_table
 
-SKETCH_BITS = 1024
+SKETCH_BITS = 512
 #: Members of a group that are compared at once.
 BLOCK = 2000
 #: Rows of two numbers that may be sent to every executor; larger tables are joined by a shuffle.
@@ -174,6 +174,7 @@ def _compared(percent: int, nearest: bool):
     """
 
     def pairs(table: pa.Table, block: np.ndarray) -> pa.RecordBatch:
+        key = table["key"].to_numpy()
         node, cluster, n, half = (table[c].to_numpy() for c in ("node", "cluster", "n_shingles", "half"))
         bits = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(node), -1)
         closest, partner = np.full(len(node), SKETCH_BITS + 1), np.zeros(len(node), np.int64)
@@ -207,8 +208,10 @@ def _compared(percent: int, nearest: bool):
             largest[order] = np.repeat(np.isin(np.arange(len(starts)), by_size[last]), sizes)
             one = np.flatnonzero((closest <= SKETCH_BITS) & ~largest)
             found.append(np.stack([one, partner[one]]))
-        a, b = node[np.concatenate(found, axis=1)]
-        return pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
+        one, other = np.concatenate(found, axis=1)
+        a, b = node[one], node[other]
+        return pa.RecordBatch.from_arrays([pa.array(key[one]), pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))],
+                                          names=["key", "a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
@@ -260,6 +263,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, pe
 def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Per document (``doc_id``, ``text``): its number of shingles and the smallest id it can reach by links.
 
+    The columns are ``doc_id``, ``text_hash``, ``n_shingles`` and ``component_id``.
+
     Two documents link if they have ``percent`` of all their different shingles of ``size``
     words in common.  A shorter text is one shingle.  A null or empty text, or one of white
     space alone, has none and links with nothing.  Each input row gives a row; a null id
@@ -284,18 +289,22 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
                    .unionByName(spread.select(F.col("pivot").alias("a"), F.col("root").alias("b"))).distinct(), "jaccard-stars")
     repeats = not features.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty()
     links = _verified(_possible(stars, sketches, percent), nodes, docs, size, percent, repeats)
-    # Most clusters that belong together are joined by their closest members.  Then all other pairs are tried.
+    # Most clusters that belong together are joined by their closest members.  Then all other pairs are tried,
+    # in the groups where a link between clusters was possible at all.
     for nearest in (True, False):
-        possible = stored(_between_clusters(groups, connected_components(links), sketches).mapInArrow(
-            _compared(percent, nearest), "a long, b long").distinct(), "jaccard-possible")
-        links = links.unionByName(_verified(possible, nodes, docs, size, percent, repeats))
+        clusters = _sent_if_small(stored(connected_components(links), "jaccard-clusters"))
+        possible = stored(_between_clusters(groups, clusters, sketches).mapInArrow(
+            _compared(percent, nearest), "key long, a long, b long"), "jaccard-possible")
+        pairs = stored(possible.select("a", "b").distinct(), "jaccard-pairs")
+        links = links.unionByName(_verified(pairs, nodes, docs, size, percent, repeats))
+        groups = groups.join(_sent_if_small(stored(possible.select("key").distinct(), "jaccard-open")), "key", "left_semi")
 
     clusters = connected_components(links)
     reached = nodes.join(clusters, "node", "left").select("set_key", "doc_id", F.coalesce("component", "node").alias("cluster"))
     least = reached.groupBy("cluster").agg(F.min("doc_id").alias("component_id"))
     of_set = stored(reached.join(least, "cluster").select("set_key", "component_id"), "jaccard-components")
-    return features.select("doc_id", "n_shingles", "set_key").join(of_set, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return features.select("doc_id", "text_hash", "n_shingles", "set_key").join(of_set, "set_key", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def _between_clusters(groups: DataFrame, clusters: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -335,6 +344,21 @@ def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return stored(joined.mapInArrow(compare, "a long, b long"), "jaccard-possible")
 
 
+def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near-copies: of each group the document with the smallest id stays.
+
+    Of rows with the same id and text one stays.  Different texts under one id are told apart.
+    """
+    groups = stored(jaccard_components(docs, size, percent), "jaccard-result")
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    copies = stored(groups.where(~is_first).select(F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash")).distinct(),
+                    "jaccard-copies")
+    kept = docs.join(_sent_if_small(copies), F.col("doc_id").eqNullSafe(F.col("copy_id"))
+                     & F.xxhash64("text").eqNullSafe(F.col("copy_hash")), "left_anti")
+    repeats = groups.groupBy("doc_id", "text_hash").count().where("count > 1")
+    return kept if repeats.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+
+
 def jaccard_components_job(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-copies among all documents: 85 % of their runs of four words in common."""
-    return jaccard_components(read_table(spark, root, "documents"), size=4, percent=85)
+    return jaccard_components(read_table(spark, root, "documents"), size=4, percent=85).drop("text_hash")
