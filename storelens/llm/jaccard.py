@@ -63,12 +63,21 @@ def shingles(text: str, size: int) -> np.ndarray:
 
 
 @cache
-def _bands(percent: int) -> tuple[list[int], list[int]]:
-    """Largest size and largest difference of linked sets, per band."""
-    sizes = [1]
+def _bands(percent: int) -> tuple[np.ndarray, list[int], list[int]]:
+    """Per band: the largest size of a set, how much linked sets can differ, and the parts to deal them into.
+
+    Some parts stay empty.  There are enough for more than that many others, but for rare sets.
+    """
+    sizes, differences, parts = [0], [0], [1]
     while sizes[-1] < 1 << 40:
+        least = (sizes[-1] + 1) * percent / 100  # the smaller of two sets can be this much below the band
         sizes.append(sizes[-1] * 3 // 2 + 1)
-    return sizes, [2 * size * (100 - percent) // (100 + percent) for size in sizes]
+        differences.append(2 * sizes[-1] * (100 - percent) // (100 + percent))
+        tried = differences[-1] + 1 + np.arange(50) * (1 + differences[-1] // 100)
+        empty = tried * np.exp(-least / tried)
+        surely_filled = tried - empty - 3 * np.sqrt(empty)
+        parts.append(int(tried[np.minimum(surely_filled, differences[-1] + 1).argmax()]))
+    return np.array(sizes), differences, parts
 
 
 def _parts(hashed: np.ndarray, n: int) -> np.ndarray:
@@ -84,7 +93,7 @@ def join_keys(hashed: np.ndarray, percent: int) -> np.ndarray:
     Sets can differ in ``d`` places.  If fewer than ``d + 1`` parts have members, the parts that
     agree could all be empty; both sets then are dealt anew, and in the end give every member.
     """
-    sizes, differences = _bands(percent)
+    sizes, differences, parts_of = _bands(percent)
     keys = []
     first = np.searchsorted(sizes, len(hashed))
     last = np.searchsorted(sizes, len(hashed) * 100 // percent)
@@ -94,7 +103,7 @@ def join_keys(hashed: np.ndarray, percent: int) -> np.ndarray:
             continue  # only equal sets are that similar
         for deal in range(DEALS):
             dealt = hashed if deal == 0 else np.sort(_mixed(hashed + np.uint64(deal)))
-            parts = _parts(dealt, d + 1 + (d + 1) // 30)
+            parts = _parts(dealt, parts_of[band])
             keys.append(_mixed(parts + np.uint64(band * 8 + deal)))
             if len(parts) > d:
                 break
