@@ -297,14 +297,14 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     stars = stored(groups.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
                    .unionByName(spread.select(F.col("pivot").alias("a"), F.col("root").alias("b"))).distinct(), "jaccard-stars")
     repeats = not features.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty()
-    links = _verified(_possible(stars, sketches, percent), nodes, docs, size, percent, repeats)
+    links = _verified(_few_of_each(_possible(stars, sketches, percent)), nodes, docs, size, percent, repeats)
     # Most clusters that belong together are joined by their closest members.  Then all other pairs are tried,
     # in the groups where a link between clusters was possible at all.
     for nearest in (True, False):
         clusters = _sent_if_small(stored(connected_components(links), "jaccard-clusters"))
         possible = stored(_between_clusters(groups, clusters, sketches).mapInArrow(
             _compared(percent, nearest), "key long, a long, b long"), "jaccard-possible")
-        pairs = stored(possible.select("a", "b").distinct(), "jaccard-pairs")
+        pairs = _few_of_each(possible) if nearest else stored(possible.select("a", "b").distinct(), "jaccard-pairs")
         links = links.unionByName(_verified(pairs, nodes, docs, size, percent, repeats))
         groups = groups.join(_sent_if_small(stored(possible.select("key").distinct(), "jaccard-open")), "key", "left_semi")
 
@@ -336,6 +336,12 @@ def _between_clusters(groups: DataFrame, clusters: DataFrame, sketches: DataFram
         .repartition("key", "cell").sortWithinPartitions("key", "cell"))
 
 
+def _few_of_each(pairs: DataFrame) -> DataFrame:
+    """Two pairs at most for each ``a``, for the steps that only form clusters: those with the least and the greatest ``b``."""
+    ends = pairs.groupBy("a").agg(F.array_distinct(F.array(F.min("b"), F.max("b"))).alias("ends"))
+    return stored(ends.select("a", F.explode("ends").alias("b")), "jaccard-few")
+
+
 def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sketches allow a link."""
     a = sketches.select(F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("sketch").alias("s_a"))
