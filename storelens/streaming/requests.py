@@ -1,19 +1,20 @@
 """Request-log analytics: streaming window statistics and health, and a batch quota audit.
 
-The log's ``ts`` is a wall-clock TIMESTAMP_NTZ.  Event time for watermarks
-must be a TIMESTAMP, so it is rebuilt from the wall clock's microseconds
-since 1970-01-01 (independent of the session time zone), and window bounds are
-turned back into wall-clock values the same way.
-
-Streaming jobs read the log folder as a file stream, drop repeated request
-ids within the watermark, aggregate per window in update mode, and append
-each micro-batch's updated windows to an output table under its batch id.
-The final result is the last update of every window; re-running a batch
-after a failure rewrites only that batch's folder.
+The log's ``ts`` is a wall-clock TIMESTAMP_NTZ.  Spark's time windows take a
+TIMESTAMP, so one is rebuilt from the wall clock's microseconds since 1970-01-01
+(independent of the session time zone), and window bounds are turned back the same way.
+
+Every request counts, however late it lands.  Each micro-batch of the log stream appends
+its rows to a table and recomputes the days whose windows they touch, counting repeated
+request ids once.  The result takes each day as it was last computed.  No stream state
+is kept, and a batch that is repeated after a failure replaces its own earlier output.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def wall_micros(ts: str) -> Column:
 
 
 def event_time(ts: str = "ts") -> Column:
-    """A TIMESTAMP with the same epoch value as the wall clock (for watermarks and windows)."""
+    """A TIMESTAMP with the same epoch value as the wall clock (for time windows)."""
     return F.timestamp_micros(F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, `{ts}`)"))
 
 
@@ -40,134 +41,100 @@ def to_wall(instant: str) -> Column:
     return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})")
 
 
-def _deduped_events(log: DataFrame, lateness: str) -> DataFrame:
-    return (log.withColumn("event_ts", event_time("ts"))
-            .withWatermark("event_ts", lateness)
-            .dropDuplicatesWithinWatermark(["request_id"]))
-
-
-# ------------------------------------------------------------------ pane updates
-
-def pane_updates(log: DataFrame, slide_s: int = 60, lateness: str = "3 days") -> DataFrame:
-    """Running per-client counts per pane: tumbling windows of the slide length.
-
-    A sliding window of size W and slide S is the union of W / S consecutive
-    panes, so the stream keeps one state row per (client, pane) instead of one
-    per (client, window), and windows are summed from panes at the end.
-    """
-    ev = _deduped_events(log, lateness)
-    return ev.groupBy("client_id", F.window("event_ts", f"{slide_s} seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(c("success")).alias("successes"),
-        F.sum(c("response_time")).alias("_lat_sum"),
-        F.count(c("response_time")).alias("_lat_n"),
-    )
+LOG_COLUMNS = ("request_id", "client_id", "ts", "success", "response_time")
 
 
-def finish_window_stats(updates: DataFrame, size_s: int = 300, slide_s: int = 60, limit: int = 200) -> DataFrame:
-    """Final window rows: the last update of each pane, summed over the panes of each window.
+# ------------------------------------------------------------------ days of a log stream
 
-    Windows start at multiples of the slide; a pane starting at p belongs to
-    the windows starting at p - k * slide for k = 0 .. size / slide - 1.
-    """
-    if size_s % slide_s:
-        raise ValueError("the window size must be a multiple of the slide")
-    last = updates.groupBy("client_id", "w").agg(
-        F.max_by(F.struct("total", "successes", "_lat_sum", "_lat_n"), c("_batch")).alias("v"))
-    span = size_s // slide_s
-    pane_us = F.expr("unix_micros(w.start)")
-    windows = last.select(
-        "client_id", "v.*",
-        F.explode(F.sequence(F.lit(0), F.lit(span - 1))).alias("k"), pane_us.alias("_p"))
-    windows = windows.withColumn("_ws", c("_p") - c("k") * F.lit(slide_s * 1_000_000))
-    agg = windows.groupBy("client_id", "_ws").agg(
-        F.sum("total").alias("total"), F.sum("successes").alias("successes"),
-        F.sum("_lat_sum").alias("_lat_sum"), F.sum("_lat_n").alias("_lat_n"))
-    start = F.expr(f"timestampadd(MICROSECOND, _ws, {_EPOCH})")
-    end = F.expr(f"timestampadd(MICROSECOND, _ws + {size_s * 1_000_000}, {_EPOCH})")
-    return agg.select(
-        "client_id", start.alias("window_start"), end.alias("window_end"),
-        c("total").cast("bigint").alias("total"), c("successes").cast("bigint").alias("successes"),
-        (c("total") - c("successes")).cast("bigint").alias("failures"),
-        (c("successes") / c("total")).alias("success_rate"),
-        F.coalesce(F.try_divide(c("_lat_sum"), c("_lat_n")), F.lit(0.0)).alias("avg_latency"),
-        (F.lit(int(limit)) - c("successes")).cast("bigint").alias("capacity"),
-    )
+def read_log_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    reader, folder = stream_reader(spark, path, schema, files_per_batch)
+    return reader.parquet(folder)
 
 
-def run_stream(spark: SparkSession, stream: DataFrame, out_root: str, name: str, checkpoint: str,
-               mode: str = "update", max_batches: int | None = None) -> None:
-    """Drive ``stream`` to the end of the available input, appending each batch to ``name``.
+def recompute_days(spark: SparkSession, stream: DataFrame, out_root: str, name: str, checkpoint: str, size_s: int,
+                   summarize: Callable[[DataFrame], DataFrame], max_batches: int | None = None) -> DataFrame:
+    """Drive ``stream`` to the end of the available input; return the table ``name`` of finished windows.
 
-    ``max_batches`` stops after that many micro-batches (to exercise restarts);
-    the checkpoint makes the next run continue where this one stopped.
+    ``summarize`` makes windows of at most ``size_s`` seconds, with a wall-clock ``window_start``, from
+    requests that each occur once.  ``max_batches`` stops after that many micro-batches; the checkpoint
+    makes the next run continue there.
     """
     seen = {"n": 0}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        tables.append_batch(out_root, name, batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
+        rows = batch.where("ts is not null").select(*LOG_COLUMNS, F.to_date("ts").alias("day"))
+        landed = spark.read.schema(rows.schema).parquet(tables.append_batch(out_root, "requests", rows, batch_id))
+        first = F.to_date(c("ts") - F.make_dt_interval(secs=F.lit(size_s)))
+        days = [row.day for row in landed.select(F.explode(F.sequence(first, "day")).alias("day")).distinct().collect()]
+        later = {day + timedelta(days=n) for day in days for n in range(size_s // 86400 + 2)}
+        log = tables.read_appended(spark, out_root, "requests").where(c("day").isin(list(later)))
+        windows = summarize(log.dropDuplicates(["request_id"])).withColumn("day", F.to_date("window_start"))
+        tables.append_batch(out_root, name, windows.where(c("day").isin(days)).withColumn(
+            "computed_in", F.lit(batch_id).cast("bigint")), batch_id)
         seen["n"] += 1
 
-    query = (stream.writeStream.outputMode(mode).foreachBatch(sink)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    while query.isActive and (max_batches is None or seen["n"] < max_batches):
+        query.awaitTermination(0.2)
     if max_batches is None:
         query.awaitTermination()
-        return
-    while query.isActive and seen["n"] < max_batches:
-        query.awaitTermination(0.2)
     query.stop()
+    written = tables.read_appended(spark, out_root, name)
+    last = written.groupBy("day").agg(F.max("computed_in").alias("computed_in"))
+    return written.join(last, ["day", "computed_in"], "left_semi").drop("day", "computed_in")
 
 
-def read_log_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
-    reader, folder = stream_reader(spark, path, schema, files_per_batch)
-    return reader.parquet(folder)
+# ------------------------------------------------------------------ window statistics
+
+def window_stats(log: DataFrame, size_s: int = 300, slide_s: int = 60, limit: int = 200) -> DataFrame:
+    """Per client and sliding window: requests, their outcomes, mean latency and what is left of the quota.
+
+    Windows start at multiples of the slide.
+    """
+    windows = F.window(event_time("ts"), f"{size_s} seconds", f"{slide_s} seconds")
+    agg = log.groupBy("client_id", windows.alias("w")).agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(c("success")).alias("successes"),
+        F.avg("response_time").alias("latency"))
+    return agg.select(
+        "client_id", to_wall("w.start").alias("window_start"), to_wall("w.end").alias("window_end"),
+        "total", "successes", (c("total") - c("successes")).alias("failures"),
+        (c("successes") / c("total")).alias("success_rate"),
+        F.coalesce("latency", F.lit(0.0)).alias("avg_latency"),
+        (F.lit(int(limit)) - c("successes")).cast("bigint").alias("capacity"))
 
 
 def request_stats(spark: SparkSession, log_path: str, out_root: str, checkpoint: str, size_s: int = 300,
-                  slide_s: int = 60, limit: int = 200, lateness: str = "3 days",
-                  files_per_batch: int | None = None, max_batches: int | None = None) -> DataFrame:
-    """Streaming per-client sliding-window request statistics; returns the final window table."""
-    schema = spark.read.parquet(log_path).schema
-    stream = pane_updates(read_log_stream(spark, log_path, schema, files_per_batch), slide_s, lateness)
-    run_stream(spark, stream, out_root, "request_stats_updates", checkpoint, max_batches=max_batches)
-    return finish_window_stats(tables.read_appended(spark, out_root, "request_stats_updates"), size_s, slide_s,
-                               limit)
-
-
-# ------------------------------------------------------------------ health updates
-
-def health_updates(log: DataFrame, interval_s: int = 60, lateness: str = "3 days") -> DataFrame:
-    ev = _deduped_events(log, lateness)
-    return ev.groupBy(F.window("event_ts", f"{interval_s} seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(~c("success")).alias("failures"),
-        F.sum(c("response_time")).alias("_lat_sum"),
-        F.count(c("response_time")).alias("_lat_n"),
-    )
+                  slide_s: int = 60, limit: int = 200, files_per_batch: int | None = None,
+                  max_batches: int | None = None) -> DataFrame:
+    """Streaming per-client sliding-window request statistics; returns the table of finished windows."""
+    stream = read_log_stream(spark, log_path, spark.read.parquet(log_path).schema, files_per_batch)
+    return recompute_days(spark, stream, out_root, "request_stats", checkpoint, size_s,
+                          lambda log: window_stats(log, size_s, slide_s, limit), max_batches)
+
 
+# ------------------------------------------------------------------ health
 
-def finish_health(updates: DataFrame) -> DataFrame:
-    last = updates.groupBy("w").agg(F.max_by(F.struct("total", "failures", "_lat_sum", "_lat_n"),
-                                             c("_batch")).alias("v"))
-    err = c("v.failures") / c("v.total")
-    lat = F.try_divide(c("v._lat_sum"), c("v._lat_n"))
+def interval_health(log: DataFrame, interval_s: int = 60) -> DataFrame:
+    """Per fixed interval: error rate, mean latency, a status and the pace factor that follows from it."""
+    agg = log.groupBy(F.window(event_time("ts"), f"{interval_s} seconds").alias("w")).agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(~c("success")).alias("failures"), F.avg("response_time").alias("lat"))
+    err, lat = c("failures") / c("total"), c("lat")
     status = (F.when((err > 0.1) | F.coalesce(lat > 5, F.lit(False)), F.lit("degraded"))
               .when((err < 0.05) & F.coalesce(lat < 2.5, F.lit(False)), F.lit("healthy"))
               .otherwise(F.lit("steady")))
-    out = last.select(to_wall("w.start").alias("interval_start"), c("v.total").alias("total"),
-                      err.alias("error_rate"), lat.alias("avg_latency"), status.alias("status"))
+    out = agg.select(to_wall("w.start").alias("window_start"), "total",
+                     err.alias("error_rate"), lat.alias("avg_latency"), status.alias("status"))
     return out.withColumn("factor", F.when(c("status") == "degraded", 0.8)
                           .when(c("status") == "healthy", 1.1).otherwise(1.0))
 
 
 def request_health(spark: SparkSession, log_path: str, out_root: str, checkpoint: str, interval_s: int = 60,
-                   lateness: str = "3 days", files_per_batch: int | None = None,
-                   max_batches: int | None = None) -> DataFrame:
-    """Streaming health per fixed interval; returns the final interval table."""
-    schema = spark.read.parquet(log_path).schema
-    stream = health_updates(read_log_stream(spark, log_path, schema, files_per_batch), interval_s, lateness)
-    run_stream(spark, stream, out_root, "request_health_updates", checkpoint, max_batches=max_batches)
-    return finish_health(tables.read_appended(spark, out_root, "request_health_updates"))
+                   files_per_batch: int | None = None, max_batches: int | None = None) -> DataFrame:
+    """Streaming health per fixed interval; returns the table of finished intervals."""
+    stream = read_log_stream(spark, log_path, spark.read.parquet(log_path).schema, files_per_batch)
+    return recompute_days(spark, stream, out_root, "request_health", checkpoint, interval_s,
+                          lambda log: interval_health(log, interval_s), max_batches).withColumnRenamed(
+        "window_start", "interval_start")
 
 
 # ------------------------------------------------------------------ quota audit
