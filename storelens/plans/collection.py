@@ -115,16 +115,20 @@ def append_review_snapshots_job(spark: SparkSession, root: str, now: datetime =
 
 # ---------------------------------------------------------------- one collection pass
 
+#: The group of tables that a pass publishes: the catalog, and the logs ``review_history`` and ``tried_ids``.
+COLLECTION = "collection"
+
+
 def collect_indie_catalog(catalog: DataFrame, detail_raw: DataFrame, review_raw: DataFrame,
                           tried: DataFrame, history: DataFrame, now: datetime, out_root: str) -> DataFrame:
     """One collection pass over landed details; returns the published catalog.
 
     Candidates are landed app ids neither stored nor tried.  Each gets its
     latest parsed record (none: failed), the ingest gate (false: rejected) and
-    otherwise joins the catalog with its latest review counts.  The pass
-    publishes a new catalog version and appends a review-history batch and a
-    tried-id batch, all keyed by the new batch id, so a retried pass rewrites
-    the same batches.
+    otherwise joins the catalog with its latest review counts.  The new catalog
+    and the rows that the pass adds to the review history and the tried ids are
+    published together.  A pass that stops before that leaves no trace for readers,
+    and its retry finds the same candidates.
     """
     spark = catalog.sparkSession
     details = landed.parse_app_details(detail_raw, dedupe=False)
@@ -148,10 +152,9 @@ def collect_indie_catalog(catalog: DataFrame, detail_raw: DataFrame, review_raw:
         history, summaries.join(kept.select("app_id"), "app_id", "left_semi"), now)
     tried_rows = judged.select("app_id", F.lit(batch_id).cast("bigint").alias("batch_id"),
                                ingest._ts(now).alias("tried_at"), "outcome")
-    tables.append_batch(out_root, "review_history", snapshots, batch_id)
-    tables.append_batch(out_root, "tried_ids", tried_rows, batch_id)
-    tables.write_table(spark, out_root, "store_games", added)
-    return tables.read_current(spark, out_root, "store_games")
+    tables.write_tables(spark, out_root, {"store_games": added, "review_history": snapshots, "tried_ids": tried_rows},
+                        group=COLLECTION)
+    return tables.read_current(spark, out_root, "store_games", group=COLLECTION)
 
 
 def collect_indie_catalog_job(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:

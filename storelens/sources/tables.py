@@ -1,15 +1,16 @@
 """Versioned Parquet tables on a shared file system.
 
 Plain Parquet has no MERGE or atomic overwrite, so a table here is a folder of
-immutable versions plus a small pointer file naming the current one:
+immutable versions plus an empty marker file for each published one:
 
     <root>/<table>/_versions/<version>/part-*.parquet
-    <root>/<table>/_CURRENT            -> "<version>"
+    <root>/<table>/_published/<number>-<version>
 
-A writer fills a new version folder completely, then replaces the pointer
-(write a temporary file, then rename it).  Readers follow the pointer, so they
-see the old or the new version and never a mix; the old version stays readable.
-A group of tables can share one pointer, so several tables switch together.
+A writer fills a new version folder completely, then creates its marker with the next
+number.  Markers are never replaced or removed.  Readers take the highest one, so they
+see the old or the new version at any moment, and never a mix.  A group of tables can
+share its markers, so several tables switch together.  A table of a group can also be a
+log: each version then holds the rows it adds, and readers take all published ones.
 
 Append-only tables write each attempt of a batch to its own folder and then
 record a commit for it; readers take, per batch, the latest committed attempt.
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_POINTER = "_CURRENT"
+_MARKERS = "_published"
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -38,29 +39,21 @@ def _jvm_fs(spark: SparkSession, path: str):
     return jvm, fs, jpath
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: temporary file, then rename."""
-    jvm, fs, target = _jvm_fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(target):
-        # Hadoop rename does not replace; swap via a unique name, keeping the old pointer.
-        fs.rename(target, jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.old"))
-    if not fs.rename(tmp, target):
-        raise IOError(f"could not publish {path}")
+def _published(spark: SparkSession, base: str) -> list[tuple[int, str]]:
+    """Number and version of every published marker, in order."""
+    jvm, fs, folder = _jvm_fs(spark, f"{base}/{_MARKERS}")
+    if not fs.exists(folder):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    return sorted((int(number), version) for number, _, version in (name.partition("-") for name in names) if version)
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    jvm, fs, jpath = _jvm_fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line
+def _publish(spark: SparkSession, base: str, version: str) -> None:
+    """Create the marker of a complete version: one step, after which readers see it."""
+    markers = _published(spark, base)
+    number = markers[-1][0] + 1 if markers else 1
+    _, fs, marker = _jvm_fs(spark, f"{base}/{_MARKERS}/{number:012d}-{version}")
+    fs.create(marker, False).close()
 
 
 def new_version_id() -> str:
@@ -71,14 +64,14 @@ def write_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
                  group: str | None = None, version: str | None = None) -> str:
     """Write several tables as one new version and publish them together.
 
-    Every table is written in full before the shared pointer moves.
+    Every table is written in full before the shared marker appears.
     Returns the version id.
     """
     version = version or new_version_id()
     base = f"{root}/{group}" if group else root
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{base}/_versions/{version}/{name}")
-    _write_text(spark, f"{base}/{_POINTER}", version)
+    _publish(spark, base, version)
     return version
 
 
@@ -91,10 +84,19 @@ def write_table(spark: SparkSession, root: str, name: str, df: DataFrame,
 def read_current(spark: SparkSession, root: str, name: str, group: str | None = None) -> DataFrame:
     """Read the published version of a table (of a group, when given)."""
     base = f"{root}/{group or name}"
-    version = _read_text(spark, f"{base}/{_POINTER}")
-    if version is None:
+    markers = _published(spark, base)
+    if not markers:
+        raise FileNotFoundError(f"no published version of {name} under {root}")
+    return spark.read.parquet(f"{base}/_versions/{markers[-1][1]}/{name}")
+
+
+def read_log(spark: SparkSession, root: str, name: str, group: str) -> DataFrame:
+    """Read what all published versions of a group added to a log."""
+    base = f"{root}/{group}"
+    paths = [f"{base}/_versions/{version}/{name}" for _, version in _published(spark, base)]
+    if not paths:
         raise FileNotFoundError(f"no published version of {name} under {root}")
-    return spark.read.parquet(f"{base}/_versions/{version}/{name}")
+    return spark.read.parquet(*paths)
 
 
 def append_batch(root: str, name: str, df: DataFrame, batch_id: str | int) -> str:
