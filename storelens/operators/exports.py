@@ -42,6 +42,10 @@ def _ts_lit(now: datetime) -> Column:
 
 # ------------------------------------------------------------------ snapshot rows
 
+#: Written games have every field, null ones too.
+ALL_FIELDS = {"ignoreNullFields": "false"}
+
+
 def snapshot_rows(games: DataFrame, limit: int = 1000) -> DataFrame:
     """The ``limit`` most-reviewed indie games (exact rule), NULL totals last, with rank."""
     indie = games.where(indie_exact(c("genres")))
@@ -56,10 +60,10 @@ def snapshot_document(rows: DataFrame, now: datetime, source: str, bare: bool =
                         lambda g: F.struct(*[g[x].alias(x) for x in SNAPSHOT_COLUMNS]))
     doc = rows.agg(games.alias("games"), F.count(F.lit(1)).alias("count"))
     if bare:
-        return doc.select(F.to_json("games").alias("value"))
+        return doc.select(F.to_json("games", ALL_FIELDS).alias("value"))
     info = F.struct(F.lit(now.strftime("%Y-%m-%dT%H:%M:%S")).alias("timestamp"), c("count").alias("count"),
                     F.lit(source).alias("source"))
-    return doc.select(F.to_json(F.struct(info.alias("export_info"), c("games"))).alias("value"))
+    return doc.select(F.to_json(F.struct(info.alias("export_info"), c("games")), ALL_FIELDS).alias("value"))
 
 
 def write_text(doc: DataFrame, path: str) -> None:
@@ -107,7 +111,7 @@ def sql_literal(field: T.StructField) -> Column:
     if isinstance(t, T.StringType):
         v = _sql_text(x)
     elif isinstance(t, T.BooleanType):
-        v = F.when(x, F.lit("TRUE")).otherwise(F.lit("FALSE"))
+        v = F.when(x, F.lit("TRUE")).when(~x, F.lit("FALSE"))
     elif isinstance(t, (T.TimestampNTZType, T.TimestampType)):
         v = F.concat(F.lit("'"), timestamp_text(field.name), F.lit("'"))
     elif isinstance(t, T.ArrayType):

@@ -49,7 +49,7 @@ def screen_candidates(entries: DataFrame) -> DataFrame:
 
 def sample_candidates(screened: DataFrame, seeds: list[int], limit: int, seed: int,
                       keyword_quota: int = 500, random_quota: int = 500) -> DataFrame:
-    """A reproducible shuffled batch from seeds, early keyword hits and random others.
+    """A reproducible shuffled batch from seeds, early keyword hits and random titles without a keyword.
 
     Keyword hits are the first distinct appids in listing order (a top-k, so
     each task keeps only ``keyword_quota`` rows); "random" is an order by a
@@ -62,7 +62,7 @@ def sample_candidates(screened: DataFrame, seeds: list[int], limit: int, seed: i
         F.min(F.when(c("has_keyword"), F.struct("page_id", "position"))).alias("first"))
     hits = (first_hit.where(c("first").isNotNull()).orderBy(c("first").asc(), c("appid").asc())
             .limit(keyword_quota).select("appid"))
-    others = (first_hit.join(hits, "appid", "left_anti")
+    others = (first_hit.where(c("first").isNull())
               .orderBy(F.xxhash64(c("appid"), F.lit(seed)), c("appid")).limit(random_quota).select("appid"))
     seed_df = spark.createDataFrame([(int(s),) for s in seeds], "appid bigint")
     pool = seed_df.unionByName(hits).unionByName(others).distinct()

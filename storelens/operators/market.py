@@ -87,7 +87,8 @@ FROM e"""
 
 # ------------------------------------------------------------------ genre summary
 
-def genre_summary(games: DataFrame, top: int = 10) -> DataFrame:
+def genre_summary(games: DataFrame, top: int = 10, by: str = "game_count") -> DataFrame:
+    """The first ``top`` primary genres of indie games by ``game_count``, or by ``avg_price``, highest first."""
     a = analysis_frame(games).where(c("is_indie"))
     grouped = a.groupBy("primary_genre").agg(
         F.count(F.lit(1)).alias("game_count"),
@@ -95,7 +96,7 @@ def genre_summary(games: DataFrame, top: int = 10) -> DataFrame:
         _round_median_dollars(c("price_cents")).alias("median_price"),
         F.bround(F.avg("platform_count"), 2).alias("avg_platforms"),
     )
-    ranked = top_ranked(grouped, [c("game_count").desc(), c("primary_genre").asc()], top)
+    ranked = top_ranked(grouped, [c(by).desc_nulls_last(), c("primary_genre").asc()], top)
     return ranked.select("rank", "primary_genre", "game_count", "avg_price", "median_price",
                          "avg_platforms")
 

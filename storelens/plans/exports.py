@@ -136,7 +136,7 @@ def _literal_sql(col: str, kind: str) -> str:
     if kind == "string":
         v = text.format(col)
     elif kind == "bool":
-        v = f"CASE WHEN {col} THEN 'TRUE' ELSE 'FALSE' END"
+        v = f"CASE WHEN {col} THEN 'TRUE' WHEN NOT {col} THEN 'FALSE' END"
     elif kind == "ts":
         v = f"'''' || {_ts_text_sql(col)} || ''''"
     elif kind == "array":

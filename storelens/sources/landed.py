@@ -90,9 +90,18 @@ def _empty_strings() -> Column:
     return F.array().cast("array<string>")
 
 
+def whole_json(body: str, schema: T.DataType) -> Column:
+    """The one JSON value that makes up a body; null if it is invalid or followed by anything else.
+
+    The parser stops at the end of the first value, so the body is read as the only element of a list.
+    """
+    found = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), T.ArrayType(schema))
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+
+
 def parse_app_list(pages: DataFrame) -> DataFrame:
     """One row per entry of every parseable app-list page, with its position."""
-    parsed = pages.select("page_id", F.from_json("body", APP_LIST_SCHEMA).alias("j"))
+    parsed = pages.select("page_id", whole_json("body", APP_LIST_SCHEMA).alias("j"))
     return (
         parsed.where(F.col("j.applist.apps").isNotNull())
         .select("page_id", F.posexplode("j.applist.apps").alias("position", "app"))
@@ -102,7 +111,7 @@ def parse_app_list(pages: DataFrame) -> DataFrame:
 
 
 def _detail_entry(responses: DataFrame) -> DataFrame:
-    body = F.from_json("body", DETAIL_BODY_SCHEMA)
+    body = whole_json("body", DETAIL_BODY_SCHEMA)
     return responses.select(
         "*",
         body.alias("_map"),
@@ -172,7 +181,7 @@ def detail_parse_counts(responses: DataFrame) -> DataFrame:
 
 def parse_reviews(responses: DataFrame, dedupe: bool = True, keep_reviews: int = 10) -> DataFrame:
     """One typed summary row per successful review response (``success`` = 1)."""
-    j = F.from_json("body", REVIEW_BODY_SCHEMA)
+    j = whole_json("body", REVIEW_BODY_SCHEMA)
     parsed = responses.select("response_id", "app_id", "fetched_at", j.alias("j"))
     s = F.col("j.query_summary")
     out = parsed.where(F.coalesce(F.col("j.success") == 1, F.lit(False))).select(
