@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from storelens.llm.jaccard import drop_near_copies
 from storelens.llm.mixing import mix_sources
 from storelens.llm.packing import pack_documents
-from storelens.llm.quality import classify
+from storelens.llm.quality import keep_good
 from storelens.llm.secrets import mask_secrets
 from storelens.llm.shared import stored
 from storelens.sources.catalog import read_table
@@ -23,7 +23,7 @@ from storelens.sources.catalog import read_table
 
 def reject_bad_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier accepts."""
-    return classify(docs, read_table(spark, sf_dir, "labels")).where("not rejected").select(docs.columns)
+    return keep_good(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

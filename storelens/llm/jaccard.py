@@ -24,14 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.components import connected_components
-from storelens.llm.shared import columns_of, slices, stored
+from storelens.llm.shared import columns_of, sent_if_small, slices, stored
 from storelens.sources.catalog import read_table
 
 SKETCH_BITS = 512
 #: Members of a group that are compared at once.
 BLOCK = 2000
-#: Rows of two numbers that may be sent to every executor; larger tables are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
 #: Ways to deal a set into parts, tried in turn until one leaves few parts empty.
 DEALS = 3
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -138,11 +136,6 @@ def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
         read, "doc_id long, text_hash long, n_shingles long, set_key string, keys array<long>, sketch binary")
 
 
-def _sent_if_small(table: DataFrame) -> DataFrame:
-    """A stored table of narrow rows, marked for broadcast if it has few enough of them."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by key: those whose key occurs again, with the first node of their key here.
 
@@ -257,12 +250,12 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, pe
                 [shingles(text or "", size).view(np.int64) for text in texts], pa.list_(pa.int64()))], names=["node", "members"])
 
     texts = docs.select(F.col("doc_id").alias("source_id"), "text", F.xxhash64("text").alias("source_hash")).join(
-        _sent_if_small(sources), F.col("source_id").eqNullSafe(F.col("doc_id")) & (F.col("source_hash") == F.col("text_hash")))
+        sent_if_small(sources), F.col("source_id").eqNullSafe(F.col("doc_id")) & (F.col("source_hash") == F.col("text_hash")))
     texts = texts.select("node", "text")
     sets = stored((texts.dropDuplicates(["node"]) if repeats else texts).mapInArrow(read, "node long, members array<long>"), "jaccard-sets")
 
     def side(wanted: DataFrame, name: str) -> DataFrame:
-        return sets.join(_sent_if_small(wanted), "node", "left_semi").select(F.col("node").alias(name), F.col("members").alias(f"of_{name}"))
+        return sets.join(sent_if_small(wanted), "node", "left_semi").select(F.col("node").alias(name), F.col("members").alias(f"of_{name}"))
 
     both = pairs.join(side(of_a, "a"), "a").join(side(of_b, "b"), "b")
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -283,13 +276,13 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     nodes = stored(features.where("set_key is not null").groupBy("set_key").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"), F.max("n_shingles").alias("n_shingles"))
         .select("set_key", "first.doc_id", "first.text_hash", "n_shingles", F.monotonically_increasing_id().alias("node")), "jaccard-nodes")
-    first = _sent_if_small(nodes.select("node", F.col("doc_id").alias("first_id"), F.col("text_hash").alias("first_hash")))
+    first = sent_if_small(nodes.select("node", F.col("doc_id").alias("first_id"), F.col("text_hash").alias("first_hash")))
     of_nodes = features.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
     keyed = of_nodes.select(F.explode("keys").alias("key"), "node")
     # Dealing by ranges of both columns spreads the rows of a frequent key over several tasks.
     groups = stored(keyed.repartitionByRange("key", "node").sortWithinPartitions("key", "node").mapInArrow(
         _grouped, "key long, node long, pivot long"), "jaccard-groups")
-    sketches = stored(of_nodes.join(_sent_if_small(stored(groups.select("node").distinct(), "jaccard-grouped")), "node", "left_semi")
+    sketches = stored(of_nodes.join(sent_if_small(stored(groups.select("node").distinct(), "jaccard-grouped")), "node", "left_semi")
                       .select("node", "n_shingles", "sketch").dropDuplicates(["node"]), "jaccard-sketches")
 
     pivots = groups.groupBy("key").agg(F.min("pivot").alias("root"), F.max("pivot").alias("last")).where("root != last")
@@ -301,12 +294,12 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     # Most clusters that belong together are joined by their closest members.  Then all other pairs are tried,
     # in the groups where a link between clusters was possible at all.
     for nearest in (True, False):
-        clusters = _sent_if_small(stored(connected_components(links), "jaccard-clusters"))
+        clusters = sent_if_small(stored(connected_components(links), "jaccard-clusters"))
         possible = stored(_between_clusters(groups, clusters, sketches).mapInArrow(
             _compared(percent, nearest), "key long, a long, b long"), "jaccard-possible")
         pairs = _few_of_each(possible) if nearest else stored(possible.select("a", "b").distinct(), "jaccard-pairs")
         links = links.unionByName(_verified(pairs, nodes, docs, size, percent, repeats))
-        groups = groups.join(_sent_if_small(stored(possible.select("key").distinct(), "jaccard-open")), "key", "left_semi")
+        groups = groups.join(sent_if_small(stored(possible.select("key").distinct(), "jaccard-open")), "key", "left_semi")
 
     clusters = connected_components(links)
     reached = nodes.join(clusters, "node", "left").select("set_key", "doc_id", F.coalesce("component", "node").alias("cluster"))
@@ -368,7 +361,7 @@ def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
     copies = stored(groups.where(~is_first).select(F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash")).distinct(),
                     "jaccard-copies")
-    kept = docs.join(_sent_if_small(copies), F.col("doc_id").eqNullSafe(F.col("copy_id"))
+    kept = docs.join(sent_if_small(copies), F.col("doc_id").eqNullSafe(F.col("copy_id"))
                      & F.xxhash64("text").eqNullSafe(F.col("copy_hash")), "left_anti")
     repeats = groups.groupBy("doc_id", "text_hash").count().where("count > 1")
     return kept if repeats.isEmpty() else kept.dropDuplicates(["doc_id", "text"])

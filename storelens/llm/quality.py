@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.llm.shared import columns_of, fresh, slices, stored
+from storelens.llm.shared import columns_of, fresh, sent_if_small, slices, stored
 from storelens.sources.catalog import read_table
 
 #: Insults in English, for the labeller that needs no labelled documents.
@@ -252,6 +252,18 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, carry_text: bool
     return read_docs.withColumn("bad_score", weighed).withColumn("rejected", F.col("bad_score") > 0).drop(votes, found)
 
 
+def keep_good(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """The rows of ``docs`` that the classifier accepts, unchanged.
+
+    Only ids and hashes of texts are stored with the verdicts, so no text is written twice.
+    """
+    keys = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    rejected = stored(classify(keys, labels, carry_text=False).where("rejected").select(
+        F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_hash")).distinct(), "quality-rejected")
+    return docs.join(sent_if_small(rejected), F.col("doc_id").eqNullSafe(F.col("bad_id"))
+                     & F.xxhash64("text").eqNullSafe(F.col("bad_hash")), "left_anti")
+
+
 def classify_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """The documents that the classifier keeps, with their scores."""
     scored = classify(read_table(spark, root, "documents"), read_table(spark, root, "labels"), carry_text=False)

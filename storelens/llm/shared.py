@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.session import work_dir
 
+#: Rows of a few numbers that may be sent to every executor; larger tables are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the shared working folder and read it back.
@@ -22,8 +25,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def text_or_empty(column: str = "text") -> Column:
-    return F.coalesce(F.col(column), F.lit(""))
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """A stored table of narrow rows, marked for broadcast if it has few enough of them."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 def columns_of(batch: pa.RecordBatch) -> Iterator[list]:
