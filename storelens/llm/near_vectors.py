@@ -29,15 +29,18 @@ from storelens.sources.catalog import read_table
 BLOCK = 1000
 
 
-def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """Centre and rotation for which the signs of ``(x - centre) @ rotation`` are nearest to the values."""
-    centre = sample.mean(axis=0)
-    centred = sample - centre
+def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
+    """The rotation for which the signs of ``x @ rotation`` are nearest to the values, for vectors of length one.
+
+    Each vector also counts with its opposite.  So the signs are balanced around zero, where angles are measured.
+    """
+    sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    sample = np.concatenate([sample, -sample])
     rotation, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(sample.shape[1],) * 2))
     for _ in range(rounds):
-        left, _, right = np.linalg.svd(np.where(centred @ rotation >= 0, 1.0, -1.0).T @ centred)
+        left, _, right = np.linalg.svd(np.where(sample @ rotation >= 0, 1.0, -1.0).T @ sample)
         rotation = (left @ right).T
-    return centre, rotation
+    return rotation
 
 
 def table_plan(n: int, width: int, least: float, missed: float) -> tuple[int, int]:
@@ -131,7 +134,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, missed: floa
         for batch in batches:
             x = matrix(batch.column(1), width)
             x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
-            signs = [((x - centre) @ rotation >= 0) for centre, rotation in rotations]
+            signs = [x @ rotation >= 0 for rotation in rotations]
             keys = np.stack([code[:, i * bits:(i + 1) * bits] @ powers for code in signs for i in range(per_code)][:tables], axis=1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(keys), pa.list_(pa.int64()))],
                                              names=["node", "vector", "copies", "keys"])

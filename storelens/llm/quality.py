@@ -138,13 +138,17 @@ def estimate(patterns: dict[tuple[int, bool | None], int], rounds: int = 30) ->
     Given the truth, rejections count as independent.  A labeller that abstains says nothing,
     as each looks for one kind of fault; only the silence of all is evidence.  Documents of
     known label keep it and set the first rates; without any, a rejection is first believed
-    to be mostly right.  The others weigh as much as the known ones together, at most.
+    to be mostly right, and documents that nobody rejects count as good.  The others weigh as
+    much as the known ones together, at most.
     """
+    if not patterns:
+        return {}
     keys = list(patterns)
     count = np.array([patterns[k] for k in keys], dtype=float)
     fired = np.array([[k[0] >> i & 1 for i in range(len(LABELLERS))] + [not k[0]] for k in keys], dtype=float)
     known = np.array([k[1] is not None for k in keys], dtype=bool)
-    chance = np.where(known, [float(bool(k[1])) for k in keys], np.where(fired[:, -1] == 0, 0.9, 0.1))
+    chance = np.where(known, [float(bool(k[1])) for k in keys], np.where(fired[:, -1] == 0, 0.9, 0.02))
+    fixed = known if known.any() else fired[:, -1] == 1
     most = min(1.0, count[known].sum() / max(1.0, count[~known].sum())) if known.any() else 1.0
     for i in range(rounds):
         weight = count * np.where(known, 1.0, most if i or not known.any() else 0.0)
@@ -152,7 +156,7 @@ def estimate(patterns: dict[tuple[int, bool | None], int], rounds: int = 30) ->
         prior = (bad.sum() + 1) / (weight.sum() + 2)
         rate_bad, rate_good = (bad @ fired + 1) / (bad.sum() + 10), (good @ fired + 0.1) / (good.sum() + 10)
         odds = math.log(prior / (1 - prior)) + fired @ np.log(rate_bad / rate_good)
-        chance = np.where(known, chance, 1 / (1 + np.exp(-np.clip(odds, -40, 40))))
+        chance = np.where(fixed, chance, 1 / (1 + np.exp(-np.clip(odds, -40, 40))))
     return dict(zip(keys, chance.tolist(), strict=True))
 
 
