@@ -9,7 +9,9 @@ part, so at least one part of the two sets agrees, and its value is a key to joi
 A group of documents with a common key is first compared with one of its members.
 What is linked then forms clusters, and only groups that still span several clusters are
 compared pair by pair, in blocks, by short parity sketches: their Hamming distance never
-exceeds the number of differing shingles.  The surviving pairs are verified on the full sets.
+exceeds the number of differing shingles.  A long document fills a short sketch, so the pairs
+that remain are compared by sketches as long as the sets, a bit for each member.  What
+survives is close to the limit or beyond, and is verified on the full sets.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,14 +113,24 @@ def join_keys(hashed: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
 
 
-def parity_sketch(hashed: np.ndarray) -> bytes:
-    """One bit for each of ``SKETCH_BITS`` places: whether an odd number of members falls there."""
-    counts = np.bincount((hashed & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+def parity_sketch(hashed: np.ndarray, bits: int = SKETCH_BITS) -> bytes:
+    """One bit for each of ``bits`` places, a power of two: whether an odd number of members falls there."""
+    counts = np.bincount((hashed & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
 
+def long_sketch(hashed: np.ndarray) -> bytes | None:
+    """A sketch with at least a bit for each member, or None where the short one has as many."""
+    return parity_sketch(hashed, 1 << (len(hashed) - 1).bit_length()) if len(hashed) > SKETCH_BITS else None
+
+
+def _folded(sketches: pa.Array, n_bytes: int) -> np.ndarray:
+    """Sketches of one length as rows of numbers, shortened to ``n_bytes``: places that fall together add up."""
+    return np.bitwise_xor.reduce(np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(sketches), -1, n_bytes // 8), axis=1)
+
+
 def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: its number of shingles, a digest of the set, its join keys and its sketch."""
+    """Per document: its number of shingles, a digest of the set, its join keys and its sketches."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 4 << 20):
@@ -129,11 +142,11 @@ def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 [pa.array(ids, pa.int64()), pa.array(hashes, pa.int64()), pa.array(list(map(len, sets)), pa.int64()),
                  pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).hexdigest() if len(s) else None for s in sets], pa.string()),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys) if keys else [], pa.int64())),
-                 pa.array([parity_sketch(s) for s in sets], pa.binary())],
-                names=["doc_id", "text_hash", "n_shingles", "set_key", "keys", "sketch"])
+                 pa.array([parity_sketch(s) for s in sets], pa.binary()), pa.array([long_sketch(s) for s in sets], pa.binary())],
+                names=["doc_id", "text_hash", "n_shingles", "set_key", "keys", "sketch", "long_sketch"])
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        read, "doc_id long, text_hash long, n_shingles long, set_key string, keys array<long>, sketch binary")
+        read, "doc_id long, text_hash long, n_shingles long, set_key string, keys array<long>, sketch binary, long_sketch binary")
 
 
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,21 +296,23 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     groups = stored(keyed.repartitionByRange("key", "node").sortWithinPartitions("key", "node").mapInArrow(
         _grouped, "key long, node long, pivot long"), "jaccard-groups")
     sketches = stored(of_nodes.join(sent_if_small(stored(groups.select("node").distinct(), "jaccard-grouped")), "node", "left_semi")
-                      .select("node", "n_shingles", "sketch").dropDuplicates(["node"]), "jaccard-sketches")
+                      .select("node", "n_shingles", "sketch", F.coalesce("long_sketch", "sketch").alias("long_sketch"))
+                      .dropDuplicates(["node"]), "jaccard-sketches")
 
     pivots = groups.groupBy("key").agg(F.min("pivot").alias("root"), F.max("pivot").alias("last")).where("root != last")
     spread = groups.select("key", "pivot").distinct().join(pivots, "key").where("pivot != root")
     stars = stored(groups.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
                    .unionByName(spread.select(F.col("pivot").alias("a"), F.col("root").alias("b"))).distinct(), "jaccard-stars")
     repeats = not features.groupBy("doc_id", "text_hash").count().where("count > 1").isEmpty()
-    links = _verified(_few_of_each(_possible(stars, sketches, percent)), nodes, docs, size, percent, repeats)
+    links = _verified(_few_of_each(_possible(_possible(stars, sketches, "sketch", percent), sketches, "long_sketch", percent)), nodes, docs, size, percent, repeats)
     # Most clusters that belong together are joined by their closest members.  Then all other pairs are tried,
     # in the groups where a link between clusters was possible at all.
     for nearest in (True, False):
         clusters = sent_if_small(stored(connected_components(links), "jaccard-clusters"))
         possible = stored(_between_clusters(groups, clusters, sketches).mapInArrow(
             _compared(percent, nearest), "key long, a long, b long"), "jaccard-possible")
-        pairs = _few_of_each(possible) if nearest else stored(possible.select("a", "b").distinct(), "jaccard-pairs")
+        pairs = _possible(stored(possible.select("a", "b").distinct(), "jaccard-pairs"), sketches, "long_sketch", percent)
+        pairs = _few_of_each(pairs) if nearest else pairs
         links = links.unionByName(_verified(pairs, nodes, docs, size, percent, repeats))
         groups = groups.join(sent_if_small(stored(possible.select("key").distinct(), "jaccard-open")), "key", "left_semi")
 
@@ -335,18 +350,23 @@ def _few_of_each(pairs: DataFrame) -> DataFrame:
     return stored(ends.select("a", F.explode("ends").alias("b")), "jaccard-few")
 
 
-def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sketches allow a link."""
-    a = sketches.select(F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("sketch").alias("s_a"))
-    b = sketches.select(F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("sketch").alias("s_b"))
+def _possible(pairs: DataFrame, sketches: DataFrame, sketch: str, percent: int) -> DataFrame:
+    """The pairs whose sketches, those of column ``sketch``, allow a link."""
+    a = sketches.select(F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col(sketch).alias("s_a"))
+    b = sketches.select(F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col(sketch).alias("s_b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            of_a, of_b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for i in (3, 5))
+        for batch in slices(batches, 32 << 20):
             n_a, n_b = batch.column(2).to_numpy(), batch.column(4).to_numpy()
             most = (n_a + n_b) * (100 - percent) // (100 + percent)
-            kept = np.bitwise_count(of_a ^ of_b).sum(axis=1, dtype=np.int64) <= most
-            yield batch.select([0, 1]).filter(pa.array(kept & (np.abs(n_a - n_b) <= most)))
+            of_a, of_b = batch.column(3), batch.column(5)
+            lengths = np.stack([pc.binary_length(of_a).to_numpy(), pc.binary_length(of_b).to_numpy()])
+            kept = np.abs(n_a - n_b) <= most
+            for both in np.unique(lengths[:, kept], axis=1).T:
+                rows = np.flatnonzero(kept & (lengths == both[:, None]).all(axis=0))
+                apart = _folded(of_a.take(pa.array(rows)), min(both)) ^ _folded(of_b.take(pa.array(rows)), min(both))
+                kept[rows] = np.bitwise_count(apart).sum(axis=1, dtype=np.int64) <= most[rows]
+            yield batch.select([0, 1]).filter(pa.array(kept))
 
     joined = pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "s_a", "n_b", "s_b")
     return stored(joined.mapInArrow(compare, "a long, b long"), "jaccard-possible")

@@ -87,13 +87,14 @@ def test_connected_components_of_a_chain_and_a_star(spark):
 def test_near_copies_against_brute_force(spark):
     rng = random.Random(4)
     texts: list = [None, "", " \t", "one two", "One two", "one two three"]
-    for size in (4, 6, 9, 15, 40, 120, 300):
+    for size in (4, 6, 9, 15, 40, 120, 300, 510, 1020):  # sketches get longer with sets of over 512 and 1024
         for _ in range(4):
             base = [f"{rng.choice('abc')}{rng.randint(0, 99)}" for _ in range(size)]
             for _ in range(6):
                 copy = list(base)
-                for _ in range(rng.choice([0, 1, 1, 2, size // 30])):
+                for _ in range(rng.choice([0, 1, 1, 2, size // 30, size // 50])):
                     copy[rng.randrange(size)] = rng.choice("xyz")
+                copy += (f"end{i}" for i in range(rng.choice([0, 0, size // 50])))
                 texts.append(" ".join(copy))
     sets = []
     for text in texts:
