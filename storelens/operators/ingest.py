@@ -81,8 +81,8 @@ def pending_ids(screened: DataFrame, catalog: DataFrame, tried: DataFrame) -> Da
 # ------------------------------------------------------------------ latest reviews
 
 def latest_reviews(reviews: DataFrame) -> DataFrame:
-    """Each app's latest review summary (by fetched_at, then response_id)."""
-    return latest_per_app(reviews, ["fetched_at", "response_id"])
+    """Each app's latest review summary (by fetched_at, then response_id), without the review texts."""
+    return latest_per_app(reviews.drop("reviews"), ["fetched_at", "response_id"])
 
 
 def shape_records(details: DataFrame, summaries: DataFrame) -> DataFrame:

@@ -120,6 +120,20 @@ def normalize_facts(catalog: DataFrame) -> DataFrame:
     )
 
 
+def game_measures(facts: DataFrame) -> DataFrame:
+    """Price, rating and platforms of every game: what the analysis view takes from the facts alone."""
+    flags = [c("platforms_windows"), c("platforms_mac"), c("platforms_linux")]
+    platform_count = F.when(flags[0].isNull() | flags[1].isNull() | flags[2].isNull(), F.lit(None)) \
+        .otherwise(sum((f.cast("int") for f in flags[1:]), flags[0].cast("int")))
+    cents = c("price_final")
+    return facts.where(c("type") == "game").select(
+        "app_id", "name", "is_free", (cents / F.lit(100.0)).alias("price_usd"),
+        platform_count.cast("int").alias("platform_count"), "total_reviews",
+        F.when(c("total_reviews") > 0, c("positive_reviews") / c("total_reviews")).alias("rating"),
+        "is_indie", R.tier_view(cents, c("is_free")).alias("price_category"),
+    )
+
+
 def game_analysis(facts: DataFrame, bridges: DataFrame, dims: DataFrame) -> DataFrame:
     """The analysis view: games with primary genre, developer and publisher names.
 
@@ -138,18 +152,9 @@ def game_analysis(facts: DataFrame, bridges: DataFrame, dims: DataFrame) -> Data
         F.first(F.when(c("bridge") == "game_developers", c("flag")), ignorenulls=True).alias("developer_is_indie"),
         F.first(F.when(c("bridge") == "game_publishers", c("name")), ignorenulls=True).alias("primary_publisher"),
     )
-    g = facts.where(c("type") == "game")
-    flags = [c("platforms_windows"), c("platforms_mac"), c("platforms_linux")]
-    platform_count = F.when(flags[0].isNull() | flags[1].isNull() | flags[2].isNull(), F.lit(None)) \
-        .otherwise(sum((f.cast("int") for f in flags[1:]), flags[0].cast("int")))
-    cents = c("price_final")
-    return g.join(per_game, g["app_id"] == per_game["game_id"], "left").select(
-        "app_id", "name", "is_free", (cents / F.lit(100.0)).alias("price_usd"),
-        platform_count.cast("int").alias("platform_count"), "total_reviews",
-        F.when(c("total_reviews") > 0, c("positive_reviews") / c("total_reviews")).alias("rating"),
-        "is_indie", "primary_genre", "primary_developer", "developer_is_indie", "primary_publisher",
-        R.tier_view(cents, c("is_free")).alias("price_category"),
-    )
+    return game_measures(facts).join(per_game, c("app_id") == c("game_id"), "left").select(
+        "app_id", "name", "is_free", "price_usd", "platform_count", "total_reviews", "rating", "is_indie",
+        "primary_genre", "primary_developer", "developer_is_indie", "primary_publisher", "price_category")
 
 
 def genre_stats(dims: DataFrame, bridges: DataFrame, analysis: DataFrame) -> DataFrame:
@@ -167,8 +172,9 @@ def genre_stats(dims: DataFrame, bridges: DataFrame, analysis: DataFrame) -> Dat
     )
 
 
-def market_stats(analysis: DataFrame) -> DataFrame:
-    return analysis.agg(
+def market_stats(measures: DataFrame) -> DataFrame:
+    """Totals and means over the rows of ``game_measures``."""
+    return measures.agg(
         F.count(F.lit(1)).alias("total_games"),
         F.count_if(F.coalesce(c("is_indie"), F.lit(False))).alias("indie_games"),
         F.count_if(F.coalesce(c("is_free"), F.lit(False))).alias("free_games"),

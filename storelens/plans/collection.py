@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import ingest, validation
+from storelens.operators import batches, ingest, validation
 from storelens.operators.sql_common import indie_api_sql, indie_collector_sql
 from storelens.functions import rules as R
 from storelens.session import work_dir
@@ -113,6 +113,10 @@ def append_review_snapshots_job(spark: SparkSession, root: str, now: datetime =
     return history.unionByName(appended.select(*history.columns))
 
 
+def batch_yield_job(spark: SparkSession, root: str) -> DataFrame:
+    return batches.batch_yield(*(_read(spark, root, t) for t in ("detail_responses", "review_responses", "tried_ids")))
+
+
 # ---------------------------------------------------------------- one collection pass
 
 #: The group of tables that a pass publishes: the catalog, and the logs ``review_history`` and ``tried_ids``.

@@ -31,6 +31,10 @@ def request_health_job(spark: SparkSession, root: str) -> DataFrame:
     return requests.request_health(spark, table_path(root, "api_requests"), out, os.path.join(out, "_checkpoint"))
 
 
+def latency_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
+    return requests.latency_percentiles(read_table(spark, root, "api_requests"))
+
+
 def quota_audit_job(spark: SparkSession, root: str, limit: int = 200, window_s: int = 300) -> DataFrame:
     return requests.quota_audit(read_table(spark, root, "api_requests"), limit, window_s)
 

@@ -170,13 +170,20 @@ def parse_app_details(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     return out.dropDuplicates(["response_id"]) if dedupe else out
 
 
+def detail_outcomes(responses: DataFrame) -> DataFrame:
+    """Each landed detail response with its batch and its outcome: parsed, unparseable, mismatched or failed."""
+    e = _detail_entry(responses.select("response_id", "batch_id", "app_id", "body"))
+    return e.select("response_id", "batch_id", detail_outcome(F.col("_map"), F.col("_entry")).alias("outcome"))
+
+
 def detail_parse_counts(responses: DataFrame) -> DataFrame:
-    """Count distinct responses per outcome: parsed, unparseable, mismatched, failed."""
-    e = _detail_entry(responses.select("response_id", "app_id", "body"))
-    return (
-        e.select("response_id", detail_outcome(F.col("_map"), F.col("_entry")).alias("outcome"))
-        .groupBy("outcome").agg(F.count_distinct("response_id").alias("responses"))
-    )
+    """Count distinct responses per outcome."""
+    return detail_outcomes(responses).groupBy("outcome").agg(F.count_distinct("response_id").alias("responses"))
+
+
+def is_review_summary(body: str) -> Column:
+    """Whether a review response succeeded and so yields a summary."""
+    return F.coalesce(whole_json(body, REVIEW_BODY_SCHEMA)["success"] == 1, F.lit(False))
 
 
 def parse_reviews(responses: DataFrame, dedupe: bool = True, keep_reviews: int = 10) -> DataFrame:

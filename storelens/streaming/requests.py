@@ -139,6 +139,27 @@ def request_health(spark: SparkSession, log_path: str, out_root: str, checkpoint
 
 # ------------------------------------------------------------------ quota audit
 
+def latency_percentiles(log: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile response times and the share of timeouts, per endpoint and clock hour.
+
+    The percentiles are measured times whose rank is at most 0.1 % off, from summaries that Spark
+    merges map-side, so a busy endpoint does not load one task.  Repeated request ids count once,
+    and requests without a time of day are left out.
+    """
+    hour = 3_600_000_000
+    timed_out = ~c("success") & F.lower("error_message").contains("timeout")
+    once = log.where(c("ts").isNotNull()).select(
+        "request_id", "endpoint", "response_time", F.coalesce(timed_out, F.lit(False)).alias("timed_out"),
+        (wall_micros("ts") - F.pmod(wall_micros("ts"), F.lit(hour))).alias("micros")).dropDuplicates(["request_id"])
+    per_hour = once.groupBy("endpoint", "micros").agg(
+        F.count(F.lit(1)).alias("requests"), F.count("response_time").alias("timed"),
+        F.percentile_approx("response_time", [0.5, 0.9, 0.99], 1000).alias("p"),
+        F.avg(c("timed_out").cast("int")).alias("timeout_share"))
+    return per_hour.select(
+        "endpoint", F.expr(f"timestampadd(MICROSECOND, micros, {_EPOCH})").alias("hour_start"), "requests", "timed",
+        *[F.get("p", F.lit(i)).alias(name) for i, name in enumerate(("p50", "p90", "p99"))], "timeout_share")
+
+
 def quota_audit(log: DataFrame, limit: int = 200, window_s: int = 300) -> DataFrame:
     """Per request: earlier successes of its client in the trailing window, and the verdict.
 
