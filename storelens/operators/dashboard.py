@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions import rules as R
 from storelens.functions.numeric import count_true, dollars_mean, pct
-from storelens.operators.frames import combine_rows, top_ranked
+from storelens.operators.frames import combine_rows, exact_quantiles, top_ranked
 from storelens.operators.labels import RELEASE_DATE_SQL_EXPR, STRIP_SQL, dashboard_frame
 from storelens.operators.sql_common import (
     ENRICHED_CTE, GAMES_CTE, INDIE_EXACT_SQL, PLATFORM_COUNT_SQL, first_or_sql,
@@ -155,19 +155,32 @@ FROM s WHERE avg_price IS NOT NULL AND median_price IS NOT NULL AND max_price IS
 
 # ------------------------------------------------------------------ rating by tier
 
-def rating_by_tier(games: DataFrame) -> DataFrame:
-    d = dashboard_with_band(games).where(c("total") > 0)
-    q = F.percentile(c("rating"), [0.25, 0.5, 0.75])
-    return d.groupBy(c("price_band").alias("price_tier")).agg(
+def _rating_summary(rows: DataFrame) -> DataFrame:
+    """Count, means and five-number summary of ``rating`` for each ``price_tier``."""
+    quartiles = exact_quantiles(rows, "price_tier", "rating", [0.25, 0.5, 0.75])
+    return rows.groupBy("price_tier").agg(
         F.count(F.lit(1)).alias("game_count"),
         F.bround(F.avg("rating"), 3).alias("avg_rating"),
         F.bround(F.avg("total"), 3).alias("avg_reviews"),
         F.min("rating").alias("min_rating"),
-        q.alias("_q"),
         F.max("rating").alias("max_rating"),
-    ).select("price_tier", "game_count", "avg_rating", "avg_reviews", "min_rating",
-             c("_q")[0].alias("q1_rating"), c("_q")[1].alias("median_rating"),
-             c("_q")[2].alias("q3_rating"), "max_rating")
+    ).join(quartiles, "price_tier").select(
+        "price_tier", "game_count", "avg_rating", "avg_reviews", "min_rating",
+        c("quantiles")[0].alias("q1_rating"), c("quantiles")[1].alias("median_rating"),
+        c("quantiles")[2].alias("q3_rating"), "max_rating")
+
+
+def rating_by_tier(games: DataFrame) -> DataFrame:
+    """Ratings of reviewed games per price tier."""
+    return _rating_summary(dashboard_with_band(games).where(c("total") > 0).select(
+        c("price_band").alias("price_tier"), "rating", "total"))
+
+
+def paid_rating_by_tier(games: DataFrame) -> DataFrame:
+    """Smoothed ratings of reviewed games per band of paid prices; prices above $100 have no band."""
+    return _rating_summary(dashboard_with_band(games).where(c("total") > 0).select(
+        R.tier_cut(c("price_final")).alias("price_tier"), R.rating_smoothed(c("positive"), c("negative")).alias("rating"), "total",
+    ).where(c("price_tier").isNotNull()))
 
 
 RATING_BY_TIER_SQL = f"""WITH {DASHBOARD_FRAME_CTE}
@@ -178,6 +191,17 @@ SELECT price_band AS price_tier, count(*)::BIGINT AS game_count,
   max(rating)::DOUBLE AS max_rating
 FROM d WHERE total > 0 GROUP BY price_band"""
 
+PAID_RATING_BY_TIER_SQL = f"""WITH {DASHBOARD_FRAME_CTE},
+p AS (SELECT CASE WHEN price_final <= 500 THEN '$0-5' WHEN price_final <= 1000 THEN '$5-10' WHEN price_final <= 2000 THEN '$10-20'
+    WHEN price_final <= 5000 THEN '$20-50' ELSE '$50+' END AS price_tier, total, 100.0 * positive / (total + 1) AS rating
+  FROM d WHERE total > 0 AND price_final > 0 AND price_final <= 10000)
+SELECT price_tier, count(*)::BIGINT AS game_count,
+  round_even((avg(rating))::VARCHAR::DECIMAL(38, 12), 3)::DOUBLE AS avg_rating, round_even((avg(total))::VARCHAR::DECIMAL(38, 12), 3)::DOUBLE AS avg_reviews,
+  min(rating)::DOUBLE AS min_rating, quantile_cont(rating, 0.25)::DOUBLE AS q1_rating,
+  quantile_cont(rating, 0.5)::DOUBLE AS median_rating, quantile_cont(rating, 0.75)::DOUBLE AS q3_rating,
+  max(rating)::DOUBLE AS max_rating
+FROM p GROUP BY price_tier"""
+
 
 # ------------------------------------------------------------------ histogram
 
@@ -393,26 +417,22 @@ FROM store_games ORDER BY created_at DESC NULLS LAST, app_id DESC LIMIT 5"""
 
 def top_values(enriched: DataFrame, k: int = 10) -> DataFrame:
     counts = enriched.groupBy("primary_genre").agg(F.count(F.lit(1)).alias("game_count"))
-    shared = counts.withColumn("share_pct", pct(c("game_count"), F.sum("game_count").over(Window.partitionBy())))
-    return top_ranked(shared, [c("game_count").desc(), c("primary_genre").asc()], k).select(
-        "rank", "primary_genre", "game_count", "share_pct")
+    total = enriched.agg(F.count(F.lit(1))).scalar()
+    return top_ranked(counts, [c("game_count").desc(), c("primary_genre").asc()], k).select(
+        "rank", "primary_genre", "game_count", pct(c("game_count"), total).alias("share_pct"))
 
 
 def genre_leaders(table: DataFrame) -> DataFrame:
     """For each measure of the genre table, the genre with the largest value."""
-    measures = [("most_games", "game_count"), ("best_rating", "rating"),
-                ("highest_price", "avg_price"), ("most_reviews", "total_reviews")]
-    parts = []
-    for name, col in measures:
-        packed = F.struct((-c(col).cast("double")).alias("neg"), (-c("game_count")).alias("gc"),
-                          c("primary_genre").alias("g"), c(col).cast("double").alias("v"))
-        parts.append(table.where(c(col).isNotNull()).agg(F.min(packed).alias("b")).select(
-            F.lit(name).alias("measure"), c("b.g").alias("primary_genre"), c("b.v").alias("value"))
-            .where(c("value").isNotNull()))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    measures = {"most_games": "game_count", "best_rating": "rating", "highest_price": "avg_price", "most_reviews": "total_reviews"}
+    best = table.agg(*[
+        F.min(F.when(c(col).isNotNull(), F.struct(
+            (-c(col).cast("double")).alias("neg"), (-c("game_count")).alias("gc"), c("primary_genre").alias("g"),
+            c(col).cast("double").alias("v")))).alias(name)
+        for name, col in measures.items()])
+    return best.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("measure"), c(name)["g"].alias("primary_genre"), c(name)["v"].alias("value"))
+        for name in measures]))).where(c("value").isNotNull())
 
 
 GENRE_LEADERS_SQL = f"""WITH gr AS ({GENRE_REVIEWS_SQL})

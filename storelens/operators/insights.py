@@ -8,6 +8,7 @@ Inputs here are a handful of rows, so the unions and unpivots are cheap.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
@@ -73,20 +74,20 @@ def market_highlights(genre_trends: DataFrame, size: DataFrame, price_trends: Da
 
 def market_signals(kpis: DataFrame, overview: DataFrame) -> DataFrame:
     """Threshold signals over the dashboard indicators; a NULL value has a NULL level."""
-    def sig(frame: DataFrame, name: str, col: str, level: Column) -> DataFrame:
-        x = frame.select(c(col).cast("double").alias("value"))
-        return x.select(F.lit(name).alias("signal"), "value", level.alias("level"))
+    def signals(frame: DataFrame, levels: dict[str, tuple[str, Callable[[Column], Column]]]) -> DataFrame:
+        return frame.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("signal"), c(col).cast("double").alias("value"), level(c(col).cast("double")).alias("level"))
+            for name, (col, level) in levels.items()])))
 
-    v = c("value")
     return _union([
-        sig(kpis, "reviewed", "reviewed_pct", F.when(v > 70, "high").when(v > 50, "medium").when(v.isNotNull(), "low")),
-        sig(kpis, "paid_price", "avg_paid_price",
-            F.when(v < 10, "low").when(v < 20, "medium").when(v.isNotNull(), "high")),
-        sig(kpis, "free_share", "free_pct", F.when(v > 20, "high").when(v > 10, "medium").when(v.isNotNull(), "low")),
-        sig(kpis, "median_price", "median_price",
-            F.when(v <= 10, "low").when(v <= 25, "medium").when(v.isNotNull(), "high")),
-        sig(overview, "indie_share", "indie_pct", F.when(v > 50, "high").when(v.isNotNull(), "low")),
-        sig(overview, "windows", "windows_pct", F.when(v > 90, "high").when(v.isNotNull(), "low")),
+        signals(kpis, {
+            "reviewed": ("reviewed_pct", lambda v: F.when(v > 70, "high").when(v > 50, "medium").when(v.isNotNull(), "low")),
+            "paid_price": ("avg_paid_price", lambda v: F.when(v < 10, "low").when(v < 20, "medium").when(v.isNotNull(), "high")),
+            "free_share": ("free_pct", lambda v: F.when(v > 20, "high").when(v > 10, "medium").when(v.isNotNull(), "low")),
+            "median_price": ("median_price", lambda v: F.when(v <= 10, "low").when(v <= 25, "medium").when(v.isNotNull(), "high"))}),
+        signals(overview, {
+            "indie_share": ("indie_pct", lambda v: F.when(v > 50, "high").when(v.isNotNull(), "low")),
+            "windows": ("windows_pct", lambda v: F.when(v > 90, "high").when(v.isNotNull(), "low"))}),
     ])
 
 

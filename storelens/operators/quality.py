@@ -7,12 +7,14 @@ which Spark computes as per-task partial sums merged in one small final task.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions import rules as R
 from storelens.functions.numeric import count_true
+from storelens.operators.frames import combine_rows, exact_quantiles
 from storelens.operators.sql_common import GAMES_CTE, OF_SUM_SQL
 
 c = F.col
@@ -131,13 +133,16 @@ def distribution_profile(games: DataFrame) -> DataFrame:
         F.min(paid).alias("min_price"), F.max(paid).alias("max_price"), F.avg(paid).alias("avg_price"),
         F.percentile(paid, [0.25, 0.5, 0.75]).alias("_q"),
         F.min(reviews).alias("min_reviews"), F.max(reviews).alias("max_reviews"),
-        F.avg(reviews).alias("avg_reviews"), F.median(reviews).alias("median_reviews"),
+        F.avg(reviews).alias("avg_reviews"),
         count_true(reviews == 0).alias("zero_reviews"),
         count_true(c("platforms_windows")).alias("windows_count"),
         count_true(c("platforms_mac")).alias("mac_count"),
         count_true(c("platforms_linux")).alias("linux_count"),
         F.count(F.lit(1)).alias("total_games"),
     )
+    # Review totals have many different values, prices few.
+    middle = exact_quantiles(games.select(F.lit("all").alias("games"), reviews.alias("reviews")), "games", "reviews", [0.5])
+    prof = combine_rows(prof, middle.select(c("quantiles")[0].alias("median_reviews")))
     q1, q3 = c("_q")[0], c("_q")[2]
     total = c("total_games")
 
@@ -214,22 +219,20 @@ SELECT *, coalesce(total_games > 0 AND last_week / total_games::DOUBLE < 0.1, fa
 # ------------------------------------------------------------------ quality actions
 
 def quality_actions(profile: DataFrame, distribution: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Action codes from the three one-row results, as rows (one small union of one-row frames)."""
+    """Action codes from the three one-row results, as rows."""
     rules = [
-        (profile, c("score") < 80, "improve_quality"),
-        (profile, (c("missing_names") > 0) | (c("missing_genres") > 0) | (c("missing_developers") > 0),
-         "fill_missing"),
-        (profile, (c("negative_prices") > 0) | (c("negative_review_rows") > 0), "fix_negative"),
-        (distribution, c("wide_price_range") | c("price_outlier"), "review_price_range"),
-        (distribution, c("low_review_coverage") | c("low_windows"), "review_coverage"),
-        (fresh, c("stale_week"), "refresh_collection"),
-        (fresh, c("no_recent"), "check_collector"),
+        (profile, {
+            "improve_quality": c("score") < 80,
+            "fill_missing": (c("missing_names") > 0) | (c("missing_genres") > 0) | (c("missing_developers") > 0),
+            "fix_negative": (c("negative_prices") > 0) | (c("negative_review_rows") > 0)}),
+        (distribution, {
+            "review_price_range": c("wide_price_range") | c("price_outlier"),
+            "review_coverage": c("low_review_coverage") | c("low_windows")}),
+        (fresh, {"refresh_collection": c("stale_week"), "check_collector": c("no_recent")}),
     ]
-    out = None
-    for frame, cond, code in rules:
-        part = frame.where(F.coalesce(cond, F.lit(False))).select(F.lit(code).alias("code"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, [
+        frame.select(F.explode(F.array_compact(F.array(*[F.when(due, F.lit(code)) for code, due in codes.items()]))).alias("code"))
+        for frame, codes in rules])
 
 
 def quality_actions_sql(now: datetime) -> str:

@@ -16,6 +16,8 @@ dimension after measuring it and splits skewed join partitions.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,12 +42,12 @@ FACT_DROPPED = ["developers", "publishers", "genres", "categories", "recommendat
 
 def dimension_names(catalog: DataFrame) -> DataFrame:
     """Distinct (dimension, name) over the four arrays; NULL and '' names are skipped."""
-    parts = [catalog.select(F.lit(dim).alias("dimension"), F.explode(col).alias("name"))
-             for col, (dim, _) in DIMENSIONS.items()]
-    names = parts[0]
-    for p in parts[1:]:
-        names = names.unionByName(p)
-    return names.where(c("name").isNotNull() & (c("name") != "")).distinct()
+    entries = [F.transform(F.coalesce(c(col), F.array().cast("array<string>")), partial(_entry, dim)) for col, (dim, _) in DIMENSIONS.items()]
+    return catalog.select(F.inline(F.concat(*entries))).where(c("name").isNotNull() & (c("name") != "")).distinct()
+
+
+def _entry(dimension: str, name: Column) -> Column:
+    return F.struct(F.lit(dimension).alias("dimension"), name.alias("name"))
 
 
 def _flag(dimension: Column, name: Column) -> Column:
@@ -94,20 +96,19 @@ def build_dimension(catalog: DataFrame, prior: DataFrame | None = None) -> DataF
 
 
 def build_bridge(catalog: DataFrame, dims: DataFrame) -> DataFrame:
-    """(bridge, game_id, dim_id, is_primary) per game and distinct non-blank name."""
+    """(bridge, game_id, dim_id, is_primary) per game and distinct non-blank name.
+
+    Each array meets its own dimension, so the links of a very common genre aren't shuffled
+    only because there are many developers.
+    """
     parts = []
     for col, (dim, bridge) in DIMENSIONS.items():
-        rows = catalog.select(
-            F.lit(dim).alias("dimension"), F.lit(bridge).alias("bridge"), c("app_id").alias("game_id"),
-            F.posexplode(F.array_distinct(col)).alias("_pos", "name"))
-        parts.append(rows)
-    links = parts[0]
-    for p in parts[1:]:
-        links = links.unionByName(p)
-    links = links.where(c("name").isNotNull() & (c("name") != ""))
-    joined = links.join(dims.select("dimension", "name", c("id").alias("dim_id")), ["dimension", "name"])
-    primary = F.when(c("bridge") != "game_categories", c("_pos") == 0)
-    return joined.select("bridge", "game_id", "dim_id", primary.alias("is_primary"))
+        links = catalog.select(c("app_id").alias("game_id"), F.posexplode(F.array_distinct(col)).alias("_pos", "name")).where(
+            c("name").isNotNull() & (c("name") != ""))
+        primary = c("_pos") == 0 if bridge != "game_categories" else F.lit(None).cast("boolean")
+        parts.append(links.join(dims.where(c("dimension") == dim).select("name", c("id").alias("dim_id")), "name").select(
+            F.lit(bridge).alias("bridge"), "game_id", "dim_id", primary.alias("is_primary")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def normalize_facts(catalog: DataFrame) -> DataFrame:

@@ -202,6 +202,10 @@ def rating_by_tier_job(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.rating_by_tier(_games(spark, root))
 
 
+def paid_rating_by_tier_job(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.paid_rating_by_tier(_games(spark, root))
+
+
 def histogram_job(spark: SparkSession, root: str, column: str = "price_usd", bins: int = 20,
                   segmented: bool = False, log: bool = False) -> DataFrame:
     frame = labels.dashboard_frame(_games(spark, root))

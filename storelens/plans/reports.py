@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import dashboard, insights, labels, market, quality, success
 from storelens.operators.dashboard import DASHBOARD_KPIS_SQL
+from storelens.operators.frames import computed_once
 from storelens.session import work_dir
 from storelens.sources import tables
 from storelens.sources.catalog import games_only, read_table
@@ -65,21 +66,25 @@ def _persisted_games(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_report(g: DataFrame, report_id: str, now: datetime) -> DataFrame:
+    overview, tiers, platforms, developers, concentration = map(computed_once, (
+        market.market_overview(g), market.tier_shares(g), market.platform_mix(g), market.developer_ecosystem(g),
+        market.genre_concentration(g)))
     rows = [
-        insights.section_rows(market.market_overview(g), "overview"),
+        insights.section_rows(overview, "overview"),
         insights.section_rows(market.genre_summary(g), "genre", "primary_genre"),
-        insights.section_rows(market.tier_shares(g), "price", "price_category"),
-        insights.section_rows(market.platform_mix(g), "platform"),
-        insights.section_rows(market.developer_ecosystem(g), "developers"),
-        insights.section_rows(market.genre_concentration(g), "concentration"),
-        insights.label_rows(_insights(g), "insight", "topic", "code", "value", "code"),
+        insights.section_rows(tiers, "price", "price_category"),
+        insights.section_rows(platforms, "platform"),
+        insights.section_rows(developers, "developers"),
+        insights.section_rows(concentration, "concentration"),
+        insights.label_rows(insights.market_insights(overview, tiers, concentration, platforms, developers),
+                            "insight", "topic", "code", "value", "code"),
     ]
     return insights.stamp(insights._union(rows), report_id, now)
 
 
 def success_report(g: DataFrame, report_id: str, now: datetime) -> DataFrame:
-    by_price, by_genre, by_platform = success.success_by_price(g), success.success_by_genre(g), \
-        success.success_by_platform(g)
+    by_price, by_genre, by_platform = map(computed_once, (
+        success.success_by_price(g), success.success_by_genre(g), success.success_by_platform(g)))
     rows = [
         insights.section_rows(success.success_tiers(g), "tiers", "tier"),
         insights.section_rows(by_price, "price", "price_tier"),
@@ -92,7 +97,8 @@ def success_report(g: DataFrame, report_id: str, now: datetime) -> DataFrame:
 
 
 def quality_report(g: DataFrame, report_id: str, now: datetime) -> DataFrame:
-    profile, dist, fresh = quality.quality_profile(g), quality.distribution_profile(g), quality.freshness(g, now)
+    profile, dist, fresh = map(computed_once, (
+        quality.quality_profile(g), quality.distribution_profile(g), quality.freshness(g, now)))
     actions = quality.quality_actions(profile, dist, fresh).select(
         F.lit("actions").alias("section"), F.col("code").alias("metric"), F.lit(1.0).alias("value"))
     rows = insights._union([insights.metric_rows(profile, "profile"), insights.metric_rows(dist, "distribution"),

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.operators import ingest
+from storelens.operators.frames import computed_once
 from storelens.sources import landed, tables
-from storelens.sources.catalog import stream_reader
+from storelens.sources.catalog import GAMES_COLUMNS, stream_reader
 
 c = F.col
 
@@ -57,7 +58,8 @@ def collect_catalog_stream(spark: SparkSession, details_path: str, catalog: Data
     schema = spark.read.parquet(details_path).schema
     reader, folder = stream_reader(spark, details_path, schema, files_per_batch)
     stream = reader.parquet(folder).select("response_id", "app_id", "fetched_at", "landed_at", "body")
-    summaries = ingest.latest_reviews(landed.parse_reviews(reviews, dedupe=False))
+    # Reviews are parsed once a run; micro-batches look up their apps in this narrow table.
+    summaries = computed_once(ingest.latest_reviews(landed.parse_reviews(reviews, dedupe=False)))
     # Ids stored or tried before the run: read once (one column) and kept for every micro-batch.
     initially_known = (catalog.select("app_id").unionByName(tried.select("app_id")).distinct()
                        .persist(StorageLevel.MEMORY_AND_DISK))
@@ -90,3 +92,16 @@ def collect_catalog_stream(spark: SparkSession, details_path: str, catalog: Data
     finally:
         initially_known.unpersist()
     return tables.read_appended(spark, out_root, "stream_tried", TRIED_SCHEMA).select("app_id", "outcome")
+
+
+def with_streamed(spark: SparkSession, out_root: str, catalog: DataFrame, tried: DataFrame,
+                  history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The catalog, tried ids and review history together with what a stream has added below ``out_root``.
+
+    A batch pass that is given these goes on where the stream stopped and tries none of its ids again.
+    """
+    def both(table: DataFrame, name: str) -> DataFrame:
+        return table.unionByName(tables.read_appended(spark, out_root, name, table.schema))
+
+    return (both(catalog.select(*GAMES_COLUMNS), "stream_catalog"),
+            both(tried.select(*TRIED_SCHEMA.names), "stream_tried"), both(history, "stream_review_history"))

@@ -6,10 +6,11 @@ import datetime as dt
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.operators import ingest, market, star
+from storelens.operators import frames, ingest, market, star
 from storelens.plans import collection, normalization
 from storelens.sources import landed, tables
 from storelens.sources.catalog import GAMES_COLUMNS, read_table
@@ -79,6 +80,20 @@ def test_dense_ranks_match_a_sort(spark):
         assert [got[(dim, n)] for n in ordered] == list(range(1, len(ordered) + 1))
 
 
+def test_exact_quantiles_match_sorted_values(spark):
+    rnd = random.Random(3)
+    values = {"many": [rnd.random() for _ in range(501)], "few": [rnd.choice([1.0, 2.0, 5.0]) for _ in range(400)],
+              "one": [7.0], None: [1.0, 4.0]}
+    rows = [(group, v) for group, of in values.items() for v in of] + [("many", None), ("none", None)]
+    df = spark.createDataFrame(rows, "kind string, n double")
+    shares = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = {r.kind: r.quantiles for r in frames.exact_quantiles(df, "kind", "n", shares).collect()}
+    assert got.keys() == values.keys()
+    for group, of in values.items():
+        assert got[group] == pytest.approx(np.quantile(of, shares).tolist())
+    assert frames.exact_quantiles(df.limit(0), "kind", "n", shares).count() == 0
+
+
 def test_migration_rerun_keeps_ids_and_counts(spark, data_root, scratch_dir):
     root = f"{data_root}/odd"
     catalog = read_table(spark, root, "store_games")
@@ -99,6 +114,12 @@ def test_orphans_finds_missing_parents(spark, data_root):
     facts = parts["facts"].limit(0)
     assert star.orphans(parts["bridges"], facts, parts["dims"]).where("missing = 'game'").count() == \
         parts["bridges"].count()
+    no_genres = parts["dims"].where("dimension != 'genres'")
+    genre_links = parts["bridges"].where("bridge = 'game_genres'").count()
+    lost = star.orphans(parts["bridges"], parts["facts"], no_genres)
+    assert {(r.missing, r.bridge): r["count"] for r in lost.groupBy("missing", "bridge").count().collect()} == {
+        ("dimension", "game_genres"): genre_links}
+    assert star.orphans(parts["bridges"], facts, no_genres).where("missing = 'both'").count() == genre_links
 
 
 def _brute_quota(rows, limit, window_s):
@@ -164,7 +185,7 @@ def test_collection_pass_is_idempotent(spark, data_root, scratch_dir):
 
     first = collection.collect_indie_catalog(read("store_games"), read("detail_responses"), read("review_responses"),
                                              read("tried_ids"), read("review_history"), NOW, scratch_dir)
-    tried = tables.read_appended(spark, scratch_dir, "tried_ids").unionByName(read("tried_ids").select(
+    tried = tables.read_log(spark, scratch_dir, "tried_ids", group=collection.COLLECTION).unionByName(read("tried_ids").select(
         "app_id", "batch_id", "tried_at", "outcome"))
     again = os.path.join(scratch_dir, "again")
     second = collection.collect_indie_catalog(first, read("detail_responses"), read("review_responses"), tried,

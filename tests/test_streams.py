@@ -7,7 +7,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from storelens.plans.collection import COLLECTION, collect_indie_catalog
 from storelens.plans.streams import COLLECT_CATALOG_STREAM_SQL
+from storelens.sources import tables
 from storelens.sources.catalog import read_table
 from storelens.streaming import collection, requests
 
@@ -47,6 +49,24 @@ def test_collection_stream_resumes_to_the_same_result(spark, data_root, scratch_
     assert_same(resumed.toPandas(), duckdb_result(root, COLLECT_CATALOG_STREAM_SQL))
 
 
+def test_batch_pass_goes_on_where_the_stream_stopped(spark, data_root, scratch_dir):
+    root = f"{data_root}/odd"
+    raw = read_table(spark, root, "detail_responses")
+    before = [read_table(spark, root, name) for name in ("store_games", "tried_ids", "review_history")]
+    out = os.path.join(scratch_dir, "stream")
+    outcomes = _run_collection(spark, root, _land_in_files(spark, raw, "landed_at", 2, os.path.join(scratch_dir, "landed")), out)
+    catalog, tried, history = collection.with_streamed(spark, out, *before)
+    collected = outcomes.where("outcome = 'collected'").count()
+    assert collected and catalog.count() == before[0].count() + collected
+    assert tried.count() == before[1].count() + outcomes.count()
+    assert history.count() > before[2].count()
+
+    batch = os.path.join(scratch_dir, "batch")
+    after = collect_indie_catalog(catalog, raw, read_table(spark, root, "review_responses"), tried, history, NOW, batch)
+    assert after.count() == catalog.count()
+    assert tables.read_log(spark, batch, "tried_ids", group=COLLECTION).count() == 0
+
+
 def test_request_stats_resume_matches_batch(spark, data_root, scratch_dir):
     root = f"{data_root}/sf0.001"
     log = _land_in_files(spark, read_table(spark, root, "api_requests"), "ts", 3, os.path.join(scratch_dir, "log"))
