@@ -2,15 +2,14 @@
 
 A page is cut into blocks of text.  Where its markup says what a block is (an
 article, a menu, a footer, an advert), that decides.  Blocks that the markup leaves
-open are compared over all pages of their host: their tokens form one long stream,
-whose suffixes are brought together by their first ``run`` tokens.  A stretch that
-begins suffixes on two different pages is boilerplate and is removed; what occurs on
-one page alone is kept.
-
-Ordering suffixes by that many tokens settles which stretches of ``run`` tokens or
-more are repeated, and longer ones are covered by their parts.  So the order is a
-grouping by hash, which Spark combines before it shuffles.  No task needs a host's
-whole stream.
+open are compared over all pages of their host, by every stretch of ``run`` words in
+them.  What a good share of the host's different pages repeats is boilerplate and is
+removed; what occurs on a few pages alone is kept, as are the texts of pages that
+were fetched twice.
+
+Stretches of ``run`` words settle the matter for longer ones too, which are covered
+by their parts.  So they are counted by hash, which Spark combines before it
+shuffles.  No task needs all pages of a host.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.shared import columns_of, slices, stored
+from storelens.llm.shared import columns_of, sent_if_small, slices, stored
 from storelens.sources.catalog import read_table
 
 #: Elements whose text is no part of the page's content.
@@ -130,29 +129,47 @@ def page_blocks(html: str) -> list[tuple[str, str]]:
 
 
 def _hashed_runs(run: int):
-    return F.transform(F.sequence(F.lit(1), F.size("tokens")), lambda i: F.xxhash64(F.slice("tokens", i, run)))
+    """Per block, a hash of each stretch of ``run`` of its words on this host, or of all its words if there are fewer."""
+    return F.transform(F.transform("blocks", lambda block: F.split(block, " ")), lambda words: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words) - run + 1, F.lit(1))), lambda i: F.xxhash64("host", F.slice(words, i, run))))
 
 
-def repeated_tokens(blocks: DataFrame, run: int) -> DataFrame:
-    """Positions of tokens in stretches that other pages of the host have too: ``page_key``, ``covered``.
+def common_runs(pages: DataFrame, share: float) -> DataFrame:
+    """Hashes of the stretches on at least ``share`` of their host's different pages, and on three: ``start``.
 
-    ``blocks`` has ``page_key``, ``host`` and ``tokens``, the stream of the page's open blocks.
+    ``pages`` has ``page_key``, ``host``, ``url``, ``stream`` (a hash of all words) and ``starts``.  Pages are
+    different if neither their url nor their stream is the same: a page fetched again, or under a second path,
+    doesn't show what the host repeats.
     """
-    suffixes = (blocks.select("page_key", "host", F.posexplode(_hashed_runs(run)).alias("at", "start"), F.size("tokens").alias("n"))
-                .where(F.col("at") + run <= F.col("n")))
-    shared = (suffixes.groupBy("host", "start").agg(F.min("page_key").alias("first"), F.max("page_key").alias("last"))
-              .where("first != last").select("host", "start"))
-    covered = suffixes.join(stored(shared, "repeated-runs"), ["host", "start"], "left_semi")
-    return covered.groupBy("page_key").agg(F.collect_set("at").alias("covered"))
-
-
-def extract_text(pages: DataFrame, run: int = 12) -> DataFrame:
+    of_url = pages.groupBy("host", "url").agg(F.min(F.struct("stream", "page_key")).alias("page"))
+    different = stored(of_url.groupBy("host", "page.stream").agg(F.min("page.page_key").alias("page_key")), "different-pages")
+    hosts = stored(different.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages")).where("n_pages >= 3"), "hosts")
+    counts = (pages.join(different.select("page_key"), "page_key", "left_semi")
+              .select("host", F.explode(F.array_distinct(F.flatten("starts"))).alias("start"))
+              .groupBy("host", "start").agg(F.count(F.lit(1)).alias("n")).where("n >= 3"))
+    return stored(counts.join(sent_if_small(hosts), "host").where(F.col("n") >= F.col("n_pages") * share).select("start"), "common-runs")
+
+
+def repeated_blocks(pages: DataFrame, run: int, share: float) -> DataFrame:
+    """The blocks of which more than half lies in stretches that their host repeats: ``page_key``, ``repeated`` (numbers from 0)."""
+    starts = (pages.select("page_key", F.posexplode("starts").alias("block", "starts"))
+              .select("page_key", "block", F.size("starts").alias("n_starts"), F.posexplode("starts").alias("at", "start")))
+    found = starts.join(sent_if_small(common_runs(pages, share)), "start", "left_semi").groupBy("page_key", "block", "n_starts").agg(
+        F.array_sort(F.collect_set("at")).alias("found"))
+    # Stretches can overlap.  A block of fewer words counts as one stretch, found or not.
+    covered = F.aggregate(F.transform("found", lambda at, i: F.when(i == 0, run).otherwise(
+        F.least(F.lit(run), at - F.get("found", i - 1)))), F.lit(0), lambda total, n: total + n)
+    return found.where(covered * 2 > F.col("n_starts") + run - 1).groupBy("page_key").agg(F.collect_set("block").alias("repeated"))
+
+
+def extract_text(pages: DataFrame, run: int = 12, share: float = 0.5) -> DataFrame:
     """The main text of each page (``page_id``, ``url``, ``html``): these ids and urls with ``text`` and ``n_chars``.
 
     Blocks are joined by line ends; white space inside a block becomes one blank.  A null
     or empty page has an empty text.  Repeated rows and null ids give a row each.  An open
-    block is dropped if more than half of its tokens lie in stretches of ``run`` tokens, or of
-    the whole block if that is shorter, which other pages of the host have.
+    block is dropped if more than half of its words lie in stretches of ``run`` words, or of
+    the whole block if that is shorter, which at least ``share`` of the host's different pages
+    with open blocks have, and three at least.  A page whose url names no host keeps all of them.
     """
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,24 +182,17 @@ def extract_text(pages: DataFrame, run: int = 12) -> DataFrame:
                  pa.array([any(place == "open" for place, _ in blocks) for blocks in found])],
                 names=["page_id", "url", "blocks", "is_open"])
 
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://([^/:?#]+)", 1))
     blocks = stored(pages.select("page_id", "url", "html").mapInArrow(
-        parsed, "page_id long, url string, blocks array<string>, is_open boolean"), "page-blocks")
-    settled = blocks.where("not is_open").select("page_id", "url", F.array_join("blocks", "\n").alias("text"))
-    undecided = stored(blocks.where("is_open").select(
-        F.expr("uuid()").alias("page_key"), "page_id", "url", "blocks",
-        F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://([^/:?#]+)", 1)).alias("host"),
-        # A mark after each block keeps a short one apart from the next, so it can be compared as a whole.
-        F.flatten(F.transform("blocks", lambda b: F.concat(F.split(b, " "), F.array_repeat(F.lit("\n"), run - 1)))).alias("tokens")),
-        "open-blocks")
-    covered = repeated_tokens(undecided, run)
-    sizes = F.transform("blocks", lambda b: F.size(F.split(b, " ")))
-    starts = F.transform(F.sequence(F.lit(0), F.size("blocks") - 1), lambda i: F.aggregate(
-        F.slice(sizes, F.lit(1), i), F.lit(0), lambda total, n: total + n + run - 1))
-    kept = F.filter(F.arrays_zip(F.col("blocks").alias("block"), starts.alias("start"), sizes.alias("n")), lambda b: F.size(F.filter(
-        F.coalesce("covered", F.expr("cast(array() as array<int>)")),
-        lambda at: (at >= b["start"]) & (at < b["start"] + b["n"]))) * 2 <= b["n"])
-    decided = undecided.join(covered, "page_key", "left").select(
-        "page_id", "url", F.array_join(F.transform(kept, lambda b: b["block"]), "\n").alias("text"))
+        parsed, "page_id long, url string, blocks array<string>, is_open boolean").withColumn("host", host), "page-blocks")
+    is_compared = F.col("is_open") & (F.col("host") != "")
+    settled = blocks.where(~is_compared).select("page_id", "url", F.array_join("blocks", "\n").alias("text"))
+    undecided = stored(blocks.where(is_compared).select(
+        F.expr("uuid()").alias("page_key"), "page_id", "url", "host", "blocks",
+        F.xxhash64(F.array_join("blocks", " ")).alias("stream"), _hashed_runs(run).alias("starts")), "open-blocks")
+    repeated = F.coalesce("repeated", F.expr("cast(array() as array<int>)"))
+    decided = undecided.join(repeated_blocks(undecided, run, share), "page_key", "left").select(
+        "page_id", "url", F.array_join(F.filter("blocks", lambda _, i: ~F.array_contains(repeated, i)), "\n").alias("text"))
     return settled.unionByName(decided).withColumn("n_chars", F.length("text").cast("long"))
 
 

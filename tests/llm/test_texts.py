@@ -98,6 +98,25 @@ def test_text_that_pages_of_a_host_share_is_dropped(spark):
     assert got[1] == "Page 1 tells a story of its own, number 7" and got[9] == menu and got[10] == ""
 
 
+def test_copies_and_shared_headings_keep_their_text(spark):
+    """Only what a good share of a host's different pages repeats is boilerplate."""
+    menu = "home news sport weather about the paper and its many authors contact"
+    story = "<p>The ferry left at nine with all its lamps lit and came back two days later without them</p>"
+    pages = [(i, f"http://a.b/{i}", f"<p>{menu}</p><h2>Topic {i} this week</h2><p>Report {i} on its own matter</p>") for i in range(6)]
+    pages += [(i, f"http://a.b/{i}", f"<p>{menu}</p><h2>Summary</h2><p>2019</p><p>Entry {i}</p>") for i in (6, 7)]
+    pages += [(10, "http://copy.b/x", story), (11, "http://copy.b/x", story), (12, "http://copy.b/mirror/x", story)]
+    pages += [(i, "http://again.b/x", f"{story}<p>Read {i} times</p>") for i in range(20, 25)]
+    pages += [(i, f"page-{i}", f"{story}<p>Part {i}</p>") for i in range(30, 35)]
+    got = {r.page_id: r.text for r in html_text.extract_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    text = story[3:-4]
+    assert [got[i] for i in range(6)] == [f"Topic {i} this week\nReport {i} on its own matter" for i in range(6)]
+    assert [got[i] for i in (6, 7)] == ["Summary\n2019\nEntry 6", "Summary\n2019\nEntry 7"]
+    assert [got[i] for i in (10, 11, 12)] == [text] * 3
+    assert [got[i] for i in range(20, 25)] == [f"{text}\nRead {i} times" for i in range(20, 25)]
+    assert [got[i] for i in range(30, 35)] == [f"{text}\nPart {i}" for i in range(30, 35)]
+
+
 def test_classifier_on_held_out_documents(spark):
     """Toxic texts use invented words, so only labels can teach them."""
     rng = random.Random(1)
