@@ -34,7 +34,13 @@ CHROME_WORDS = frozenset((
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice popup modal newsletter "
     "subscribe menu nav navbar navigation breadcrumb breadcrumbs sidebar header footer masthead comment comments "
     "disqus related share sharing social login signup search pagination complementary contentinfo").split())
+#: Words that say no more than where such a part is, or what kind of box.
+BOX_WORDS = frozenset((
+    "area bar block bottom box button buttons col column container content form inner item items left link links list main outer "
+    "page panel post posts right section site slot top unit widget wrap wrapper").split())
 CONTENT = frozenset(("article", "main"))
+#: Elements whose ids are usually made from the titles of the text.
+TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 #: Elements that end a line of text before and after them.
 BLOCKS = frozenset((
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 "
@@ -56,6 +62,16 @@ def names_chrome(name: str) -> bool:
     return bool(words) and words[0] not in ("has", "with", "no") and bool({words[0], words[-1]} & CHROME_WORDS)
 
 
+def names_only_chrome(name: str, in_content: bool) -> bool:
+    """Whether the whole name says so, as ``related-posts`` does and ``related-work`` doesn't.
+
+    Ids and the names inside an article can come from its titles and subjects.  A header
+    inside an article has its title.
+    """
+    words = set(WORD.findall(name))
+    return bool(words & CHROME_WORDS) and words <= CHROME_WORDS | BOX_WORDS and not (in_content and "header" in words)
+
+
 class Blocks(HTMLParser):
     """The text blocks of a page in order: ``found`` has pairs of a place and a text.
 
@@ -85,8 +101,11 @@ class Blocks(HTMLParser):
         if tag in CHROME and not (tag == "header" and place == "content"):
             return "none"
         if tag not in ("html", "body"):
-            names = [name.lower() for key, value in attributes if key in ("class", "id", "role") for name in (value or "").split()]
-            if any(names_chrome(name) for name in names):
+            in_content = place == "content" or tag in CONTENT
+            names = [(key, name) for key, value in attributes if key in ("class", "id", "role") for name in (value or "").lower().split()]
+            is_titled = tag in TITLED or ("class", "section") in names
+            if any(names_only_chrome(name, in_content) if in_content or key == "id" else names_chrome(name)
+                   for key, name in names if not (key == "id" and is_titled)):
                 return "none"
         return "content" if tag in CONTENT else place
 

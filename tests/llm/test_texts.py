@@ -89,6 +89,15 @@ def test_main_text_of_an_article():
     assert [text for _, text in html_text.page_blocks(html)] == ["A & B", "One two", "three"]
 
 
+@pytest.mark.parametrize("around", ['<article class="post category-cookies">{}</article>', '<div role="main">{}</div>'])
+def test_parts_named_after_their_titles_stay(around):
+    html = ('<section id="related-work"><h2>Related work</h2><p>Others</section><h2 id="notice-periods">Notice periods</h2>'
+            '<section id="login-api"><p>Log in</section><div class="section" id="comments"><p>Comments start with #</div>'
+            '<div id="menu-planning"><p>Plan</div><div class="related-posts">More</div><div id="ad_3">Buy</div>')
+    assert [text for _, text in html_text.page_blocks(around.format(html))] == [
+        "Related work", "Others", "Notice periods", "Log in", "Comments start with #", "Plan"]
+
+
 def test_text_that_pages_of_a_host_share_is_dropped(spark):
     menu = "home news sport weather about the paper and its many authors contact"
     pages = [(i, f"http://a.b/{i}", f"<div>{menu}</div><div>Page {i} tells a story of its own, number {i * 7}</div>") for i in range(3)]
