@@ -285,6 +285,15 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     space alone, has none and links with nothing.  Each input row gives a row; a null id
     counts only if its component has no other.
     """
+    return _with_first(docs, size, percent).select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
+
+
+def _with_first(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per document ``doc_id``, ``text_hash``, ``n_shingles`` and ``first``: the least id and text hash of its component.
+
+    Null ids come last.  ``first`` is null for a document without shingles.
+    """
     features = stored(_features(docs, size, percent), "jaccard-features")
     nodes = stored(features.where("set_key is not null").groupBy("set_key").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"), F.max("n_shingles").alias("n_shingles"))
@@ -317,11 +326,12 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
         groups = groups.join(sent_if_small(stored(possible.select("key").distinct(), "jaccard-open")), "key", "left_semi")
 
     clusters = connected_components(links)
-    reached = nodes.join(clusters, "node", "left").select("set_key", "doc_id", F.coalesce("component", "node").alias("cluster"))
-    least = reached.groupBy("cluster").agg(F.min("doc_id").alias("component_id"))
-    of_set = stored(reached.join(least, "cluster").select("set_key", "component_id"), "jaccard-components")
+    reached = nodes.join(clusters, "node", "left").select("set_key", "doc_id", "text_hash", F.coalesce("component", "node").alias("cluster"))
+    least = reached.groupBy("cluster").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
+    of_set = stored(reached.join(least, "cluster").select(
+        "set_key", F.struct("first.doc_id", "first.text_hash").alias("first")), "jaccard-components")
     return features.select("doc_id", "text_hash", "n_shingles", "set_key").join(of_set, "set_key", "left").select(
-        "doc_id", "text_hash", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_hash", "n_shingles", "first")
 
 
 def _between_clusters(groups: DataFrame, clusters: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -375,10 +385,11 @@ def _possible(pairs: DataFrame, sketches: DataFrame, sketch: str, percent: int)
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near-copies: of each group the document with the smallest id stays.
 
-    Of rows with the same id and text one stays.  Different texts under one id are told apart.
+    Null ids come last.  Among different texts under that id, the one with the smallest hash stays.
+    Of rows with the same id and text one stays.
     """
-    groups = stored(jaccard_components(docs, size, percent), "jaccard-result")
-    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    groups = stored(_with_first(docs, size, percent), "jaccard-result")
+    is_first = F.col("first").isNull() | (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash")))
     copies = stored(groups.where(~is_first).select(F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash")).distinct(),
                     "jaccard-copies")
     kept = docs.join(sent_if_small(copies), F.col("doc_id").eqNullSafe(F.col("copy_id"))

@@ -114,6 +114,15 @@ def test_one_of_each_group_stays(spark):
     assert jaccard.drop_near_copies(docs.limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays_without_unique_ids(spark):
+    text, other = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "wv")
+    for doc_id in (None, 7):
+        docs = spark.createDataFrame([(doc_id, start + end, "a") for start in (text, other) for end in ("", " end", " close", " end")]
+                                     + [(doc_id, "", "a"), (doc_id, None, "a")], DOCS)
+        left = [r.text for r in jaccard.drop_near_copies(docs).collect()]
+        assert sorted((t or "")[:2] for t in left) == ["", "", "v0", "w0"]
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(6)
