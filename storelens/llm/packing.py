@@ -38,27 +38,29 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 class Encoder:
     """Token ids of a byte-level BPE vocabulary in the tokenizers library's JSON format.
 
-    Strings of special tokens inside a text are ordinary text.
+    Strings of special tokens inside a text are ordinary text, or those tokens with ``special``, as that library
+    has it by default.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = False):
         import tiktoken
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the other cores have tasks of their own
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
-        vocabulary, special = stored["model"]["vocab"], {token["id"] for token in stored["added_tokens"]}
+        vocabulary, added = stored["model"]["vocab"], {token["id"]: token["content"] for token in stored["added_tokens"]}
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         letters = {chr(b): b for b in printable}
         letters |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(printable))}
-        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if i not in special}
+        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if i not in added}
         self._fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._exact = Tokenizer.from_file(path)
-        self._exact.encode_special_tokens = True
+        self._exact.encode_special_tokens = not special
+        self._added = list(added.values()) if special else []
 
     def ids(self, text: str) -> np.ndarray:
-        if has_long_run(text):
+        if has_long_run(text) or any(token in text for token in self._added):
             return np.array(self._exact.encode(text, add_special_tokens=False).ids, dtype="<u4")
         return np.array(self._fast.encode_ordinary(text), dtype="<u4")
 
@@ -178,17 +180,18 @@ def _pieces(group: list[tuple[int | None, np.ndarray]], window: int, first_seque
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int = 1,
-                   group_tokens: int = 4_000_000) -> DataFrame:
+                   group_tokens: int = 4_000_000, special: bool = False) -> DataFrame:
     """One row per piece of a document (``doc_id``, ``text``): where it starts, and its place in a sequence.
 
     A document is its token ids followed by ``end_id``; a null or empty text is that
     id alone.  Rows with the same or a null id are packed as documents of their own.
-    ``sequence_id`` is unique over the table.  ``sequence_length`` is the tokens in the
+    With ``special``, the string of a special token in a text becomes that token; else no text can
+    end a document early.  ``sequence_id`` is unique over the table.  ``sequence_length`` is the tokens in the
     sequence: ``window``, or a power of two below it.
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_path)
+        encoder = Encoder(tokenizer_path, special)
         sequence = TaskContext.get().partitionId() << 40
         group, tokens = [], 0
         for batch in slices(batches):
@@ -206,6 +209,6 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 2048, end
 
 
 def pack_documents_job(spark: SparkSession, root: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens."""
+    """All documents packed into sequences of 2048 tokens, with the ids that the tokenizers library gives by default."""
     return pack_documents(read_table(spark, root, "documents"),
-                          os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+                          os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), special=True)

@@ -47,14 +47,16 @@ def test_packing_covers_every_token_once():
         assert [sorted(c) for c in covered] == [list(range(n)) for n in lengths]
 
 
-def test_pieces_match_the_tokenizer(spark):
+@pytest.mark.parametrize("special", [False, True])
+def test_pieces_match_the_tokenizer(spark, special):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = ["", None, "It's  a\n\ntest é <|endoftext|>", "a" * 5000, " " * 3000 + "x", "word " * 3000]
-    pieces = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path).collect()
+    pieces = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, special=special).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    if not special:
+        tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
