@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BACK = np.uint64(pow(int(_BASE), -1, 1 << 64))
+BASE = np.uint64(0x9E3779B97F4A7C15)
+BACK = np.uint64(pow(int(BASE), -1, 1 << 64))
 _BYTES = np.random.Generator(np.random.PCG64(1)).integers(1, 1 << 64, 256, np.uint64)
 #: Words whose bytes are weighed at once; it bounds the memory for long texts.
 _CHUNK = 1 << 16
@@ -24,7 +24,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
+def powers(base: np.uint64, n: int) -> np.ndarray:
     """1, base, base squared and so on, modulo 2 to the 64th."""
     out = np.full(n, base, np.uint64)
     out[:1] = 1
@@ -55,11 +55,11 @@ class Words:
             stop = part[_CHUNK] if len(part) > _CHUNK else len(data)
             part = part[:_CHUNK]
             # Each byte weighs by its place in the chunk; dividing by the first one's weight leaves its place in the word.
-            weighed = _BYTES[data[part[0]:stop]] * _powers(_BASE, stop - part[0]) * is_word[part[0]:stop]
-            self.hashes[i:i + _CHUNK] = np.add.reduceat(weighed, part - part[0]) * _powers(_BACK, stop - part[0])[part - part[0]]
+            weighed = _BYTES[data[part[0]:stop]] * powers(BASE, stop - part[0]) * is_word[part[0]:stop]
+            self.hashes[i:i + _CHUNK] = np.add.reduceat(weighed, part - part[0]) * powers(BACK, stop - part[0])[part - part[0]]
         self.hashes = mixed(self.hashes)
-        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes * _powers(_BASE, len(starts)))])
-        self._back = _powers(_BACK, len(starts) + 1)
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes * powers(BASE, len(starts)))])
+        self._back = powers(BACK, len(starts) + 1)
 
     def runs(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """A number for each run of words, given its first place and its length."""
