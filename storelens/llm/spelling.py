@@ -23,7 +23,6 @@ from storelens.llm.words import BACK, BASE, mixed, powers
 
 #: A run of Latin letters.  The range has the accented ones, and the signs for times and divided by.
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
-LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
 #: Symbols that letters are reduced to.  More make longer neighbourhoods, fewer let more unlike words meet.
 SYMBOLS = 8
 
@@ -43,7 +42,7 @@ def count_words(docs: DataFrame, min_length: int = 6, min_count: int = 5) -> Dat
             words: Counter[str] = Counter()
             for word, n in raw.items():
                 if len(word) >= min_length:
-                    words[word.translate(LOWER)] += n
+                    words[word.encode().lower().decode()] += n  # of bytes, this touches A-Z alone
             yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], names=["word", "n"])
 
     return docs.select("text").mapInArrow(counted, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
