@@ -15,9 +15,8 @@ seed, which makes one stretch of all of them.
    settled in step 2, so no earlier occurrence is missed.
 
 Pieces with a common source are joined to factors.  Stretches and runs are known by 64-bit
-hashes.  Frequent ones are combined before any shuffle, and those with more than a millionth
-of all rows are sent to every task, so that none has to take in a passage that every
-document repeats.
+hashes.  Frequent ones are combined before any shuffle and sent to every task, so that none has
+to take in a passage that every document repeats.
 """
 
 from __future__ import annotations
@@ -27,16 +26,20 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.shared import BROADCAST_ROWS, fresh, sent_if_small, slices, stored
+from storelens.llm.shared import fresh, sent_if_small, slices, stored
 from storelens.llm.words import Words
 from storelens.sources.catalog import read_table
 
 #: Words of a seed.
 SEED = 5
+#: A key with more than this part of all rows counts as frequent, so there are at most as many such keys.
+FREQUENT_SHARE = 1e-5
 _SPANS = "array<struct<start: int, length: int, source_id: long>>"
+_FACTORS = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("source_id", pa.int64())]))
 
 
 def stretches(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,14 +72,11 @@ def _owner(words: Words, places: np.ndarray) -> np.ndarray:
 def looked_up(rows: DataFrame, table: DataFrame, key: str, value: str) -> DataFrame:
     """``rows`` with the column ``value`` of a stored table that has one row per key; null without one.
 
-    The table's ``n`` says how many rows have the key.  Only a million keys can each have more
-    than a millionth of them.  They are sent to every task, and only the rest is shuffled by key.
+    The table's ``n`` says how many rows have the key.  Frequent keys are sent to every task, and only
+    rows with others are shuffled by key.
     """
-    total = table.agg(F.sum("n")).first()[0] or 0
-    is_frequent = F.col("n") * BROADCAST_ROWS > total
+    is_frequent = F.col("n") > (table.agg(F.sum("n")).first()[0] or 0) * FREQUENT_SHARE
     found = rows.join(F.broadcast(table.where(is_frequent).select(key, F.col(value).alias("frequent"))), key, "left")
-    if total <= BROADCAST_ROWS:
-        return found.withColumnRenamed("frequent", value)
     spread = F.when(F.col("frequent").isNull(), F.col(key)).otherwise(F.xxhash64(*rows.columns))
     rest = table.where(~is_frequent).select(F.col(key).alias("spread"), F.col(value).alias("rare"))
     return found.withColumn("spread", spread).join(rest, "spread", "left").select(
@@ -91,6 +91,29 @@ def _earlier(rows: DataFrame, key: str, label: str) -> DataFrame:
         "source_id", F.when(F.col("first_id") < F.col("doc_id"), F.col("first_id"))).drop("first_id", key)
 
 
+def factors(spans: list[dict]) -> list[tuple[int, int, int]]:
+    """Start, end and source of each factor, in order: neighbouring pieces from one source are one factor."""
+    out: list[tuple[int, int, int]] = []
+    for start, end, source in sorted((s["start"], s["start"] + s["length"], s["source_id"]) for s in spans):
+        if out and out[-1][2] == source and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]), source)
+        else:
+            out.append((start, end, source))
+    return out
+
+
+def _per_text(pieces: DataFrame, label: str) -> DataFrame:
+    """The pieces of each document and version, joined to factors: ``doc_id``, ``version``, ``spans``."""
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [[{"start": a, "length": b - a, "source_id": s} for a, b, s in factors(spans)] for spans in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, _FACTORS)], names=["doc_id", "version", "spans"])
+
+    per_text = pieces.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "length", "source_id")).alias("spans"))
+    return stored(per_text.mapInArrow(joined, f"doc_id long, version int, spans {_SPANS}"), label)
+
+
 def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     """Per document and version of its text, the pieces that earlier documents have: ``doc_id``, ``version``, ``spans``.
 
@@ -131,24 +154,12 @@ def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     rows = stored(looked_up(rows, shared, "seed", "n").where("n is not null").drop("seed", "n"), "stretches")
     rows = stored(_earlier(rows, "stretch", "first-stretches"), "long-pieces")
 
-    ends = rows.where("source_id is null").groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "n_runs")).alias("places"))
-    ends = known.join(sent_if_small(stored(ends, "boundaries")), ["doc_id", "version"])
-    runs = stored(ends.select("doc_id", "version", "text", "places").mapInArrow(single, "run long, doc_id long, version int, start int"), "runs")
+    ends = rows.where("source_id is null").withColumnRenamed("n_runs", "length")
+    ends = known.join(sent_if_small(_per_text(ends, "boundaries")), ["doc_id", "version"])
+    runs = stored(ends.select("doc_id", "version", "text", "spans").mapInArrow(single, "run long, doc_id long, version int, start int"), "runs")
     pieces = (rows.withColumn("length", F.col("n_runs") + F.lit(window - 1)).drop("n_runs")
               .unionByName(_earlier(runs, "run", "first-runs").withColumn("length", F.lit(window))))
-    return stored(pieces.where("source_id is not null").groupBy("doc_id", "version").agg(
-        F.collect_set(F.struct("start", "length", "source_id")).alias("spans")), "repeated-spans")
-
-
-def factors(spans: list[dict]) -> list[tuple[int, int, int]]:
-    """Start, end and source of each factor, in order: neighbouring pieces from one source are one factor."""
-    out: list[tuple[int, int, int]] = []
-    for start, end, source in sorted((s["start"], s["start"] + s["length"], s["source_id"]) for s in spans):
-        if out and out[-1][2] == source and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]), source)
-        else:
-            out.append((start, end, source))
-    return out
+    return _per_text(pieces.where("source_id is not null"), "repeated-spans")
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -170,24 +181,25 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         sent_if_small(found), (F.col("doc_id") == F.col(id_name)) & (F.col(version) == F.col(key)), "left").select(*docs.columns, spans)
     columns = docs.columns
     position = columns.index("text")
-    made = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("source_id", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts, n_words, n_removed, found_factors = [], [], [], []
-            for text, pieces in zip(batch.column(position).to_pylist(), batch.column(len(columns)).to_pylist()):
+            texts, n_words, n_removed = [], [], []
+            found = pc.coalesce(batch.column(len(columns)), pa.scalar([], _FACTORS))
+            for text, pieces in zip(batch.column(position).to_pylist(), found.to_pylist()):
                 words = (text or "").encode().split()  # of bytes, this parts at ASCII white space alone
-                kept, joined_pieces = np.ones(len(words), bool), factors(pieces or [])
-                for start, end, _ in joined_pieces:
-                    kept[start:end] = False
-                texts.append(None if text is None else b" ".join(compress(words, kept)).decode())
                 n_words.append(len(words))
-                n_removed.append(len(words) - int(kept.sum()))
-                found_factors.append([{"start": a, "length": b - a, "source_id": s} for a, b, s in joined_pieces])
+                if pieces:
+                    kept = np.ones(len(words), bool)
+                    for piece in pieces:
+                        kept[piece["start"]:piece["start"] + piece["length"]] = False
+                    words = list(compress(words, kept))
+                texts.append(None if text is None else b" ".join(words).decode())
+                n_removed.append(n_words[-1] - len(words))
             values = batch.columns[:-1]
             values[position] = pa.array(texts, batch.schema.types[position])
             yield pa.RecordBatch.from_arrays(
-                [*values, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(found_factors, made)],
+                [*values, pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), found],
                 names=[*columns, *names.values()])
 
     schema = docs.withColumns({names["n_words"]: F.lit(0).cast("long"), names["n_removed"]: F.lit(0).cast("long"),

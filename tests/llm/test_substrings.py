@@ -40,9 +40,9 @@ def test_equal_runs_have_equal_numbers():
     assert len(set(pairs.tolist())) == 1 and words.runs(np.array([0]), 2)[0] != pairs[0]
 
 
-@pytest.mark.parametrize("broadcast_rows", [10, 1_000_000])
-def test_removes_what_a_plain_search_finds(spark, monkeypatch, broadcast_rows):
-    monkeypatch.setattr(substrings, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("share", [0.01, 1e-5])
+def test_removes_what_a_plain_search_finds(spark, monkeypatch, share):
+    monkeypatch.setattr(substrings, "FREQUENT_SHARE", share)
     rng = random.Random(5)
     passages = [[rng.choice("abcdefgh") for _ in range(rng.randint(5, 30))] for _ in range(6)]
     docs = []
