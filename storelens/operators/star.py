@@ -79,18 +79,25 @@ def dense_ranks(names: DataFrame, group: str, order: str, partitions: int | None
             .drop("_pid", "_pos", "_off"))
 
 
-def build_dimension(catalog: DataFrame, prior: DataFrame | None = None) -> DataFrame:
-    """Prior dimension rows unchanged, plus new names with ids after the prior maximum."""
+def new_dimension_rows(names: DataFrame, prior: DataFrame) -> DataFrame:
+    """The names (distinct ``dimension``, ``name``) that ``prior`` lacks, with ids after its largest."""
+    new = names.join(prior.select("dimension", "name"), ["dimension", "name"], "left_anti")
+    ranked = dense_ranks(new, "dimension", "name")
+    base = prior.groupBy("dimension").agg(F.max("id").alias("_base"))
+    return (ranked.join(base, "dimension", "left")
+            .select("dimension", (F.coalesce(c("_base"), F.lit(0)) + c("rank")).alias("id"), "name",
+                    _flag(c("dimension"), c("name")).alias("flag")))
+
+
+def build_dimension(catalog: DataFrame, prior: DataFrame | None = None, more_names: DataFrame | None = None) -> DataFrame:
+    """Prior dimension rows unchanged, plus new names of the catalog (and ``more_names``) with ids after the prior maximum."""
     names = dimension_names(catalog)
+    if more_names is not None:
+        names = names.unionByName(more_names.select("dimension", "name")).distinct()
     if prior is None:
         prior = names.sparkSession.createDataFrame([], "dimension string, id bigint, name string, flag boolean")
     prior = prior.select("dimension", c("id").cast("bigint").alias("id"), "name", "flag")
-    new = names.join(prior.select("dimension", "name"), ["dimension", "name"], "left_anti")
-    ranked = dense_ranks(new, "dimension", "name")
-    base = prior.groupBy("dimension").agg(F.max("id").alias("_base"))
-    fresh = (ranked.join(base, "dimension", "left")
-             .select("dimension", (F.coalesce(c("_base"), F.lit(0)) + c("rank")).alias("id"), "name",
-                     _flag(c("dimension"), c("name")).alias("flag")))
+    fresh = new_dimension_rows(names, prior)
     # The dimensions feed every bridge and view; materialize them once.
     return prior.unionByName(fresh).checkpoint(eager=True)
 

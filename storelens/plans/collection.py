@@ -123,18 +123,14 @@ def batch_yield_job(spark: SparkSession, root: str) -> DataFrame:
 COLLECTION = "collection"
 
 
-def collect_indie_catalog(catalog: DataFrame, detail_raw: DataFrame, review_raw: DataFrame,
-                          tried: DataFrame, history: DataFrame, now: datetime, out_root: str) -> DataFrame:
-    """One collection pass over landed details; returns the published catalog.
+def collection_pass(catalog: DataFrame, detail_raw: DataFrame, review_raw: DataFrame, tried: DataFrame,
+                    history: DataFrame, now: datetime) -> dict[str, DataFrame]:
+    """What a pass over landed details makes of the catalog, and what it adds to the review history and the tried ids.
 
     Candidates are landed app ids neither stored nor tried.  Each gets its
     latest parsed record (none: failed), the ingest gate (false: rejected) and
-    otherwise joins the catalog with its latest review counts.  The new catalog
-    and the rows that the pass adds to the review history and the tried ids are
-    published together.  A pass that stops before that leaves no trace for readers,
-    and its retry finds the same candidates.
+    otherwise joins the catalog with its latest review counts.
     """
-    spark = catalog.sparkSession
     details = landed.parse_app_details(detail_raw, dedupe=False)
     reviews = landed.parse_reviews(review_raw, dedupe=False)
     candidates = (detail_raw.select("app_id").distinct()
@@ -156,11 +152,45 @@ def collect_indie_catalog(catalog: DataFrame, detail_raw: DataFrame, review_raw:
         history, summaries.join(kept.select("app_id"), "app_id", "left_semi"), now)
     tried_rows = judged.select("app_id", F.lit(batch_id).cast("bigint").alias("batch_id"),
                                ingest._ts(now).alias("tried_at"), "outcome")
-    tables.write_tables(spark, out_root, {"store_games": added, "review_history": snapshots, "tried_ids": tried_rows},
-                        group=COLLECTION)
+    return {"store_games": added, "review_history": snapshots, "tried_ids": tried_rows}
+
+
+def collect_indie_catalog(catalog: DataFrame, detail_raw: DataFrame, review_raw: DataFrame, tried: DataFrame,
+                          history: DataFrame, now: datetime, out_root: str, after: tuple[int, str | None] | None = None) -> DataFrame:
+    """One collection pass; returns the published catalog.
+
+    Its three tables are published together.  A pass that stops before that leaves no trace for
+    readers, and its retry finds the same candidates.  ``after`` is as in ``tables.write_tables``.
+    """
+    spark = catalog.sparkSession
+    tables.write_tables(spark, out_root, collection_pass(catalog, detail_raw, review_raw, tried, history, now), group=COLLECTION, after=after)
     return tables.read_current(spark, out_root, "store_games", group=COLLECTION)
 
 
+def collected_so_far(spark: SparkSession, out_root: str, group: str, start: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Catalog, tried ids and review history after the passes published below ``out_root``; ``start`` before the first."""
+    if tables.last_published(spark, out_root, group)[1] is None:
+        return start
+    logs = {name: start[name].unionByName(tables.read_log(spark, out_root, name, group)) for name in ("tried_ids", "review_history")}
+    return {"store_games": tables.read_current(spark, out_root, "store_games", group)} | logs
+
+
+def continue_collection(start: dict[str, DataFrame], detail_raw: DataFrame, review_raw: DataFrame, now: datetime, out_root: str) -> DataFrame:
+    """A pass on top of all published ones.  If another pass is published meanwhile, it starts again from there.
+
+    ``start`` has the tables ``store_games``, ``tried_ids`` and ``review_history`` from before the first pass.
+    """
+    spark = detail_raw.sparkSession
+    while True:
+        after = tables.last_published(spark, out_root, COLLECTION)
+        state = collected_so_far(spark, out_root, COLLECTION, start)
+        try:
+            return collect_indie_catalog(state["store_games"], detail_raw, review_raw, state["tried_ids"],
+                                         state["review_history"], now, out_root, after)
+        except tables.Overtaken:
+            continue
+
+
 def collect_indie_catalog_job(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     return collect_indie_catalog(
         _read(spark, root, "store_games"), _read(spark, root, "detail_responses"),

@@ -1,14 +1,16 @@
 """Versioned Parquet tables on a shared file system.
 
 Plain Parquet has no MERGE or atomic overwrite, so a table here is a folder of
-immutable versions plus an empty marker file for each published one:
+immutable versions plus a small marker file for each published one:
 
     <root>/<table>/_versions/<version>/part-*.parquet
-    <root>/<table>/_published/<number>-<version>
+    <root>/<table>/_published/<number>            (holds the version)
 
 A writer fills a new version folder completely, then creates its marker with the next
-number.  Markers are never replaced or removed.  Readers take the highest one, so they
-see the old or the new version at any moment, and never a mix.  A group of tables can
+number.  Only one writer can create a number, and markers are never replaced or removed.
+Readers take the highest one, so they see the old or the new version at any moment, and
+never a mix.  A writer that builds on the published version says which one it read; if
+another was published since, it gets ``Overtaken`` and must start again from the new one.  A group of tables can
 share its markers, so several tables switch together.  A table of a group can also be a
 log: each version then holds the rows it adds, and readers take all published ones.
 
@@ -25,6 +27,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,39 +42,87 @@ def _jvm_fs(spark: SparkSession, path: str):
     return jvm, fs, jpath
 
 
-def _published(spark: SparkSession, base: str) -> list[tuple[int, str]]:
-    """Number and version of every published marker, in order."""
+class Overtaken(RuntimeError):
+    """Another writer has published since this one read the tables."""
+
+
+def _markers(spark: SparkSession, base: str) -> list[tuple[int, str]]:
+    """Number and version of every marker, in order.  A marker whose writer gave up has no version."""
     jvm, fs, folder = _jvm_fs(spark, f"{base}/{_MARKERS}")
     if not fs.exists(folder):
         return []
-    names = [status.getPath().getName() for status in fs.listStatus(folder)]
-    return sorted((int(number), version) for number, _, version in (name.partition("-") for name in names) if version)
+    found = []
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.isdigit():
+            with_text = fs.open(status.getPath())
+            found.append((int(name), jvm.org.apache.commons.io.IOUtils.toString(with_text, "UTF-8")))
+            with_text.close()
+    return sorted(found)
 
 
-def _publish(spark: SparkSession, base: str, version: str) -> None:
-    """Create the marker of a complete version: one step, after which readers see it."""
-    markers = _published(spark, base)
-    number = markers[-1][0] + 1 if markers else 1
-    _, fs, marker = _jvm_fs(spark, f"{base}/{_MARKERS}/{number:012d}-{version}")
-    fs.create(marker, False).close()
+def _published(spark: SparkSession, base: str) -> list[tuple[int, str]]:
+    return [(number, version) for number, version in _markers(spark, base) if version]
+
+
+def last_published(spark: SparkSession, root: str, group: str) -> tuple[int, str | None]:
+    """What a writer builds on: the number of the last marker, and the version that readers see (None before the first)."""
+    markers = _markers(spark, f"{root}/{group}")
+    return (markers[-1][0] if markers else 0), next((version for _, version in reversed(markers) if version), None)
+
+
+def _publish(spark: SparkSession, base: str, version: str, after: tuple[int, str | None] | None = None) -> None:
+    """Create the marker of a complete version: one step, after which readers see it.
+
+    With ``after``, only if nothing was published since ``last_published`` gave this.
+    """
+    while True:
+        markers = _markers(spark, base)
+        number = after[0] + 1 if after else (markers[-1][0] + 1 if markers else 1)
+        _, fs, marker = _jvm_fs(spark, f"{base}/{_MARKERS}/{number:012d}")
+        try:
+            out = fs.create(marker, False)
+        except Py4JJavaError as error:
+            if not fs.exists(marker):
+                raise
+            if after:
+                raise Overtaken(base) from error
+            continue
+        # The version that was read may have been overtaken by a marker that was still empty then.
+        seen = [v for n, v in _published(spark, base) if n < number]
+        if after and (seen[-1] if seen else None) != after[1]:
+            out.close()
+            raise Overtaken(base)
+        out.write(bytearray(version.encode()))
+        out.close()
+        return
 
 
 def new_version_id() -> str:
     return uuid.uuid4().hex
 
 
-def write_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-                 group: str | None = None, version: str | None = None) -> str:
+def write_unpublished(root: str, group: str, version: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write tables of a version that isn't published yet; return them as written."""
+    out = {}
+    for name, df in tables.items():
+        path = f"{root}/{group}/_versions/{version}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        out[name] = df.sparkSession.read.parquet(path)
+    return out
+
+
+def write_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame], group: str,
+                 version: str | None = None, after: tuple[int, str | None] | None = None) -> str:
     """Write several tables as one new version and publish them together.
 
-    Every table is written in full before the shared marker appears.
-    Returns the version id.
+    Every table is written in full before the shared marker appears.  ``version`` may have
+    other tables already.  ``after`` is what ``last_published`` gave before the tables
+    were read that these build on.  Returns the version id.
     """
     version = version or new_version_id()
-    base = f"{root}/{group}" if group else root
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{base}/_versions/{version}/{name}")
-    _publish(spark, base, version)
+    write_unpublished(root, group, version, tables)
+    _publish(spark, f"{root}/{group}", version, after)
     return version
 
 

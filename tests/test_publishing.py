@@ -61,9 +61,9 @@ def test_readers_never_miss_a_version(spark, scratch_dir, monkeypatch):
     tables.write_table(spark, scratch_dir, "t", first)
     publish = tables._publish
 
-    def read_before(spark, base, version):
+    def read_before(spark, base, version, after):
         assert tables.read_current(spark, scratch_dir, "t").count() == 3
-        publish(spark, base, version)
+        publish(spark, base, version, after)
 
     monkeypatch.setattr(tables, "_publish", read_before)
     tables.write_table(spark, scratch_dir, "t", second)
@@ -93,6 +93,30 @@ def test_a_pass_that_fails_and_is_retried_equals_a_clean_one(spark, data_root, s
     assert tried[0] == tried[1] and tried[0]
 
 
+def test_two_overlapping_passes_lose_no_title(spark, data_root, scratch_dir, monkeypatch):
+    start, details, reviews = ({name: read_table(spark, f"{data_root}/sf0.001", name) for name in names} for names in
+                               (("store_games", "tried_ids", "review_history"), ("detail_responses",), ("review_responses",)))
+    details, reviews = details["detail_responses"], reviews["review_responses"]
+    publish, passes = tables._publish, []
+
+    def overtaken_once(spark, base, version, after):
+        passes.append(after)
+        if len(passes) == 1:  # another pass, over the odd ids, comes first
+            collection.continue_collection(start, details.where("app_id % 2 = 1"), reviews, NOW, scratch_dir)
+        publish(spark, base, version, after)
+
+    monkeypatch.setattr(tables, "_publish", overtaken_once)
+    catalog = collection.continue_collection(start, details.where("app_id % 3 > 0"), reviews, NOW, scratch_dir)
+    assert len(passes) == 3
+    tried = tables.read_log(spark, scratch_dir, "tried_ids", collection.COLLECTION)
+    expected = details.join(start["store_games"], "app_id", "left_anti").join(start["tried_ids"], "app_id", "left_anti")
+    assert sorted(r.app_id for r in tried.collect()) == sorted(
+        r.app_id for r in expected.where("app_id % 2 = 1 or app_id % 3 > 0").select("app_id").distinct().collect())
+    collected = {r.app_id for r in tried.where("outcome = 'collected'").collect()}
+    assert collected and catalog.count() == start["store_games"].count() + len(collected)
+    assert tables.read_log(spark, scratch_dir, "review_history", collection.COLLECTION).join(catalog, "app_id", "left_anti").isEmpty()
+
+
 def test_text_after_a_json_value_makes_it_invalid(spark):
     good = '{"7": {"success": true, "data": {"name": "x"}}}'
     bodies = [good, good + " junk", good + "," + good, good[:-3], "", None, " " + good + "\n"]
