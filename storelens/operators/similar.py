@@ -26,12 +26,12 @@ INDEXED = 3
 
 
 def tag_set(genres: str = "genres", categories: str = "categories") -> Column:
-    """The distinct genres and categories of a game; a genre and a category of the same text are two tags."""
+    """The distinct genres and categories of a game, as 64-bit hashes; a genre and a category of the same text are two tags."""
     def tagged(column: str, mark: str) -> Column:
         named = F.filter(column, lambda name: name.isNotNull() & (name != ""))
-        return F.transform(F.coalesce(named, F.array().cast("array<string>")), lambda name: F.concat(F.lit(mark), name))
+        return F.transform(F.coalesce(named, F.array().cast("array<string>")), lambda name: F.xxhash64(F.lit(mark), name))
 
-    return F.array_sort(F.array_distinct(F.concat(tagged(genres, "genre "), tagged(categories, "category "))))
+    return F.array_sort(F.array_distinct(F.concat(tagged(genres, "genre"), tagged(categories, "category"))))
 
 
 def combinations(tags: Column, most: int) -> Column:
@@ -81,12 +81,15 @@ def similar_games(games: DataFrame, k: int = 10) -> DataFrame:
     bound = near.groupBy("tags").agg(F.when(F.count(F.lit(1)) > k, F.min("similarity")).otherwise(0.0).alias("least"))
     needed = F.greatest(F.lit(INDEXED + 1), F.ceil(c("least") * F.size("tags") - 1e-9)).cast("int")
     searched = (sets.where(F.size("tags") > INDEXED).join(bound, "tags")
-                .select("tags", "ordered", "least", F.explode(F.slice("ordered", 1, F.size("tags") - needed + 1)).alias("tag")))
-    holders = sets.where(F.size("tags") > INDEXED).select(c("tags").alias("other"), F.explode("tags").alias("tag"))
-    size_fits = (F.size("other") >= c("least") * F.size("tags") - 1e-9) & (F.size("other") * c("least") <= F.size("tags") + 1e-9)
-    # Two sets can meet at several tags; the first common one counts.
-    pairs = (searched.join(holders, "tag").where(size_fits).where(F.get(F.array_intersect("ordered", "other"), F.lit(0)) == c("tag"))
-             .where(n_common > INDEXED).withColumn("similarity", similarity).where(c("similarity") >= c("least")))
+                .select("tags", "ordered", "least", F.size("tags").alias("n"), F.posexplode(F.slice("ordered", 1, F.size("tags") - needed + 1)).alias("at", "tag")))
+    holders = sets.where(F.size("tags") > INDEXED).select(
+        c("tags").alias("other"), F.size("tags").alias("other_n"), F.posexplode("ordered").alias("other_at", "tag"))
+    # Two sets can meet at several tags; the first common one counts.  Behind it must be enough others.
+    in_reach = F.least(c("n") - c("at"), c("other_n") - c("other_at"))
+    enough = (in_reach > INDEXED) & (in_reach * (1 + c("least")) >= c("least") * (c("n") + c("other_n")) - 1e-9)
+    pairs = (searched.join(holders, "tag").where(enough).withColumn("common", F.array_intersect("ordered", "other"))
+             .where((F.get("common", F.lit(0)) == c("tag")) & (F.size("common") > INDEXED))
+             .withColumn("similarity", F.size("common") / (c("n") + c("other_n") - F.size("common"))).where(c("similarity") >= c("least")))
     more = pairs.select("tags", "other", "similarity").join(heads.withColumnRenamed("tags", "other"), "other").select(*columns)
 
     ranked = _first(near.unionByName(more), "tags", order, k + 1)

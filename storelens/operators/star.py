@@ -342,7 +342,7 @@ FROM (SELECT b.*, (SELECT true FROM facts f WHERE f.app_id = b.game_id LIMIT 1)
 WHERE g IS NULL OR dd IS NULL"""
 
 
-def _counts_sql(source: str, with_prior: bool, include_games: bool) -> str:
+def counts_sql(source: str, with_prior: bool, include_games: bool) -> str:
     games = f"SELECT 'games' AS table_name, count(*)::BIGINT AS row_count FROM store_games UNION ALL " \
         if include_games else ""
     return f"""WITH {star_cte(source, with_prior)},
@@ -354,7 +354,7 @@ UNION ALL SELECT n.table_name, count(d.id)::BIGINT FROM names n LEFT JOIN dims d
 UNION ALL SELECT n.table_name, count(b.game_id)::BIGINT FROM bnames n LEFT JOIN bridges b ON b.bridge = n.table_name GROUP BY n.table_name"""
 
 
-MIGRATE_STAR_SCHEMA_SQL = _counts_sql("store_games", True, True)
+MIGRATE_STAR_SCHEMA_SQL = counts_sql("store_games", True, True)
 
 RECONCILE_SQL = f"""WITH cnt AS ({MIGRATE_STAR_SCHEMA_SQL})
 SELECT table_name, row_count, CASE WHEN table_name = 'games_normalized'
@@ -362,4 +362,4 @@ SELECT table_name, row_count, CASE WHEN table_name = 'games_normalized'
 
 REBUILD_STAR_SCHEMA_SQL = (
     f"WITH src AS (SELECT * FROM store_games WHERE type = 'game' AND {INDIE_EXACT_SQL}), "
-    + _counts_sql("src", False, False)[len("WITH "):])
+    + counts_sql("src", False, False)[len("WITH "):])

@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import dashboard, labels, market, quality, reviews, success, validation
+from storelens.operators import dashboard, labels, market, prediction, prices, quality, reviews, similar, success, validation
+from storelens.sources import landed
 from storelens.sources.catalog import games_only, read_games, read_table
 
 # The default "now" of time-dependent jobs: the end of the collection period
@@ -329,3 +330,25 @@ def record_quality_job(spark: SparkSession, root: str, now: datetime = DEFAULT_N
 
 def review_growth_job(spark: SparkSession, root: str) -> DataFrame:
     return reviews.review_growth(read_table(spark, root, "review_history"))
+
+
+def forecast_reviews_job(spark: SparkSession, root: str, horizon: int = 30) -> DataFrame:
+    return reviews.forecast_reviews(read_table(spark, root, "review_history"), horizon)
+
+
+def genre_momentum_job(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.genre_momentum(read_table(spark, root, "review_history"), _games(spark, root))
+
+
+def price_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return prices.price_history(landed.parse_app_details(read_table(spark, root, "detail_responses")))
+
+
+# ---------------------------------------------------------------- single games
+
+def similar_games_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return similar.similar_games(_games(spark, root), k)
+
+
+def success_probability_job(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    return prediction.success_probability(_games(spark, root), seed)

@@ -303,8 +303,11 @@ INDIE_COLLECTOR_RULE_SQL = f"WITH {landed.DETAILS_CTE} SELECT response_id, app_i
 INDIE_API_RULE_SQL = (f"WITH {landed.DETAILS_CTE} SELECT response_id, app_id, "
                       f"{indie_api_sql(R.API_INDIE_GENRE_WORDS, R.API_MAJOR_PUBLISHERS)} AS is_indie FROM details")
 
-COLLECT_INDIE_CATALOG_SQL = f"""WITH {landed.DETAILS_CTE}, {landed.REVIEWS_CTE}, {_LATEST_REVIEWS},
-cand AS (SELECT DISTINCT app_id FROM detail_responses
+
+def collect_sql(candidates: str) -> str:
+    """The catalog after a pass over the app ids of a table."""
+    return f"""WITH {landed.DETAILS_CTE}, {landed.REVIEWS_CTE}, {_LATEST_REVIEWS},
+cand AS (SELECT DISTINCT app_id FROM {candidates}
   WHERE app_id NOT IN (SELECT app_id FROM store_games) AND app_id NOT IN (SELECT app_id FROM tried_ids)),
 pick AS (SELECT * FROM details WHERE app_id IN (SELECT app_id FROM cand)
   QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY fetched_at DESC, response_id DESC) = 1),
@@ -313,6 +316,9 @@ batch AS (SELECT {_RECORD_COLS_SQL} FROM kept LEFT JOIN lrev r USING (app_id))
 SELECT {_GAMES_COLS_SQL} FROM store_games
 UNION ALL SELECT {_NEW_ROW_SQL} FROM batch"""
 
+
+COLLECT_INDIE_CATALOG_SQL = collect_sql("detail_responses")
+
 SCREEN_CANDIDATES_SQL = f"""WITH entries AS ({landed.APP_LIST_SQL}),
 l AS (SELECT *, lower(coalesce(name, '')) AS ln FROM entries)
 SELECT page_id, position, appid, ({' OR '.join(f"contains(ln, '{w}')" for w in ingest.INDIE_KEYWORDS)}) AS has_keyword

@@ -16,7 +16,7 @@ from storelens.functions import rules as R
 from storelens.session import work_dir
 from storelens.sources import landed
 from storelens.sources.catalog import read_table, table_path
-from storelens.streaming import collection, requests
+from storelens.streaming import collection, requests, star
 
 DEFAULT_NOW = datetime(2026, 7, 1)
 
@@ -47,6 +47,14 @@ def collect_catalog_stream_job(spark: SparkSession, root: str, now: datetime = D
         read_table(spark, root, "review_history"), now, out, os.path.join(out, "_checkpoint"))
 
 
+def sync_star_schema_stream_job(spark: SparkSession, root: str, now: datetime = DEFAULT_NOW) -> DataFrame:
+    out = work_dir(spark, "star-stream")
+    return star.sync_star_schema(
+        spark, table_path(root, "detail_responses"), *(read_table(spark, root, name) for name in (
+            "store_games", "prior_dimensions", "tried_ids", "review_responses", "review_history")),
+        now, out, os.path.join(out, "_checkpoint"))
+
+
 COLLECT_CATALOG_STREAM_SQL = f"""WITH {landed.DETAILS_CTE},
 dec AS (SELECT app_id, response_id FROM detail_responses
   WHERE app_id NOT IN (SELECT app_id FROM store_games) AND app_id NOT IN (SELECT app_id FROM tried_ids)

@@ -13,6 +13,7 @@ restart ends with the same tables as one uninterrupted run.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -50,10 +51,13 @@ def _decide(batch: DataFrame, known: DataFrame) -> DataFrame:
 def collect_catalog_stream(spark: SparkSession, details_path: str, catalog: DataFrame, tried: DataFrame,
                            reviews: DataFrame, history: DataFrame, now: datetime, out_root: str,
                            checkpoint: str, files_per_batch: int | None = None,
-                           max_batches: int | None = None) -> DataFrame:
+                           max_batches: int | None = None,
+                           with_collected: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """Run (or resume) the collection stream to the end of the landed input.
 
-    Returns every app id tried by the run so far with its outcome.
+    Returns every app id tried by the run so far with its outcome.  ``with_collected`` gets the
+    catalog rows that each micro-batch has added, with the batch's number.  A repeated
+    micro-batch calls it again.
     """
     schema = spark.read.parquet(details_path).schema
     reader, folder = stream_reader(spark, details_path, schema, files_per_batch)
@@ -74,10 +78,13 @@ def collect_catalog_stream(spark: SparkSession, details_path: str, catalog: Data
             "app_id", F.lit(batch_id).cast("bigint").alias("batch_id"), t.alias("tried_at"), "outcome"), batch_id)
         kept = decided.where(c("outcome") == "collected").drop("_keep", "outcome")
         rows = ingest.shape_records(kept, summaries)
-        tables.append_batch(out_root, "stream_catalog", ingest.as_catalog_rows(rows, now), batch_id)
+        titles = ingest.as_catalog_rows(rows, now)
+        written = tables.append_batch(out_root, "stream_catalog", titles, batch_id)
         snaps = ingest.append_review_snapshots(
             history, summaries.join(kept.select("app_id"), "app_id", "left_semi"), now, id_origin=summaries)
         tables.append_batch(out_root, "stream_review_history", snaps, batch_id)
+        if with_collected is not None:
+            with_collected(spark.read.schema(titles.schema).parquet(written), batch_id)
         seen["n"] += 1
 
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
