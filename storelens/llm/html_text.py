@@ -32,13 +32,18 @@ CHROME = frozenset("nav header footer aside form button select textarea dialog m
 #: Words in a class, id or role that mark such parts where the element doesn't.
 CHROME_WORDS = frozenset((
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice popup modal newsletter "
-    "subscribe menu nav navbar navigation breadcrumb breadcrumbs sidebar header footer masthead comment comments "
+    "subscribe alert menu nav navbar navigation breadcrumb breadcrumbs sidebar header footer masthead comment comments "
     "disqus related share sharing social login signup search pagination complementary contentinfo").split())
 #: Words that say no more than where such a part is, or what kind of box.
 BOX_WORDS = frozenset((
     "area bar block bottom box button buttons col column container content form inner item items left link links list main outer "
     "page panel post posts right section site slot top unit widget wrap wrapper").split())
 CONTENT = frozenset(("article", "main"))
+#: First words of classes that name the subject of an article, or what stands beside an element.
+SUBJECT_WORDS = frozenset("category cat tag topic subject series has with no".split())
+#: What shows that a part called comments has those of readers: who wrote them, when, and how to answer.
+READER_ELEMENTS = frozenset("time form textarea cite address".split())
+READER_WORDS = frozenset("author avatar byline comment commenter date reply respond user username vcard".split())
 #: Elements whose ids are usually made from the titles of the text.
 TITLED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 #: Elements that end a line of text before and after them.
@@ -53,25 +58,29 @@ IMPLIED = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
 WORD = re.compile(r"[a-z]+")
 
 
-def names_chrome(name: str) -> bool:
+def names_chrome(name: str, in_content: bool) -> bool:
     """Whether a class, id or role such as ``site-footer`` or ``ad_3`` names a part around the content.
 
-    Names like ``with-sidebar`` describe an element by what is beside it.
+    Names like ``with-sidebar`` describe an element by what is beside it, and those like
+    ``category-cookies`` by its subject.  A header inside an article has its title, unless it is the site's.
     """
     words = WORD.findall(name)
-    return bool(words) and words[0] not in ("has", "with", "no") and bool({words[0], words[-1]} & CHROME_WORDS)
+    if not words or words[0] in SUBJECT_WORDS or (in_content and "header" in words and "site" not in words):
+        return False
+    return bool({words[0], words[-1]} & CHROME_WORDS)
 
 
 def names_only_chrome(name: str, in_content: bool) -> bool:
-    """Whether the whole name says so, as ``related-posts`` does and ``related-work`` doesn't.
-
-    Ids and the names inside an article can come from its titles and subjects.  A header
-    inside an article has its title.
-    """
+    """Whether the whole of an id says so, as ``related-posts`` does and ``related-work`` doesn't: ids can come from titles."""
     words = set(WORD.findall(name))
     return bool(words & CHROME_WORDS) and words <= CHROME_WORDS | BOX_WORDS and not (in_content and "header" in words)
 
 
+def may_name_comments(name: str) -> bool:
+    words = set(WORD.findall(name))
+    return bool(words & {"comment", "comments"}) and words <= BOX_WORDS | {"comment", "comments"}
+
+
 class Blocks(HTMLParser):
     """The text blocks of a page in order: ``found`` has pairs of a place and a text.
 
@@ -84,9 +93,12 @@ class Blocks(HTMLParser):
         self.found: list[tuple[str, str]] = []
         self._open: list[tuple[str, str]] = [("", "open")]
         self._text: list[str] = []
+        # Parts whose id may be that of the readers' comments: depth, blocks before them, signs of readers so far.
+        self._unsure: list[list[int]] = []
         self.feed(html)
         self.close()
         self._end_block()
+        self._leave(1)
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
@@ -94,19 +106,31 @@ class Blocks(HTMLParser):
         if text and self._open[-1][1] in ("content", "open"):
             self.found.append((self._open[-1][1], text))
 
+    def _leave(self, depth: int) -> None:
+        """Close all elements from a depth on; comments of readers are taken back."""
+        del self._open[depth:]
+        while self._unsure and self._unsure[-1][0] >= depth:
+            _, n_before, signs = self._unsure.pop()
+            if signs > 1:
+                del self.found[n_before:]
+
     def _place(self, tag: str, attributes: list[tuple[str, str | None]]) -> str:
         place = self._open[-1][1]
-        if place == "none" or tag in HIDDEN:
+        names = [(key, name) for key, value in attributes if key in ("class", "id", "role") for name in (value or "").lower().split()]
+        if self._unsure:
+            self._unsure[-1][2] += tag in READER_ELEMENTS or any(not READER_WORDS.isdisjoint(WORD.findall(name)) for _, name in names)
+        if place == "none" or tag in HIDDEN or any(key == "hidden" for key, _ in attributes):
             return "none"
         if tag in CHROME and not (tag == "header" and place == "content"):
             return "none"
         if tag not in ("html", "body"):
             in_content = place == "content" or tag in CONTENT
-            names = [(key, name) for key, value in attributes if key in ("class", "id", "role") for name in (value or "").lower().split()]
             is_titled = tag in TITLED or ("class", "section") in names
-            if any(names_only_chrome(name, in_content) if in_content or key == "id" else names_chrome(name)
+            if any((names_only_chrome if key == "id" else names_chrome)(name, in_content)
                    for key, name in names if not (key == "id" and is_titled)):
                 return "none"
+            if is_titled and any(key == "id" and may_name_comments(name) for key, name in names):
+                self._unsure.append([len(self._open), len(self.found), 0])
         return "content" if tag in CONTENT else place
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -119,7 +143,7 @@ class Blocks(HTMLParser):
         for i in range(len(self._open) - 1, 0, -1):
             name = self._open[i][0]
             if tag in IMPLIED.get(name, ()):
-                del self._open[i:]
+                self._leave(i)
                 break
             if name in BLOCKS:
                 break
@@ -133,7 +157,7 @@ class Blocks(HTMLParser):
             self._end_block()
         for i in range(len(self._open) - 1, 0, -1):
             if self._open[i][0] == tag:
-                del self._open[i:]
+                self._leave(i)
                 break
 
     def handle_data(self, data: str) -> None:

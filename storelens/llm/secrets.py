@@ -11,9 +11,9 @@ strings that are random by nature but public, such as link paths and checksums.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -41,8 +41,8 @@ CLASSES = (
     ("alphanumeric", re.compile(r"[A-Za-z0-9]+"), 3.7),
     ("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
 )
-#: Public strings: links and file paths, unique ids, names of checksums before their value.
-ALLOWED_BEFORE = re.compile(r"(?:https?://\S*|www\.\S*|sha(?:1|256|512)[:=-]|md5[:=-])$", re.IGNORECASE)
+#: Public strings: links to their end, checksums behind the name of their method, unique ids, words and numbers in a row.
+PUBLIC = re.compile(r"(?:https?://|www\.)\S*|(?:sha(?:1|256|512)|md5)[:=-][A-Za-z0-9+/_=-]*", re.IGNORECASE)
 ALLOWED = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(?:[A-Za-z]+[/_-])*[A-Za-z]+|[0-9=_/+-]+")
 _BITS = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
 
@@ -66,30 +66,39 @@ def random_window(text: str, least_bits: float, window: int = WINDOW) -> bool:
     return False
 
 
+def _covered(spans: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether one of the sorted spans, which don't overlap, has all of a stretch."""
+    before = bisect_right(spans, (start, math.inf)) - 1
+    return before >= 0 and spans[before][1] >= end
+
+
 def secret_spans(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of every secret, by start, then kind in the order of the patterns, ``random`` last.
 
     Positions count code points, and the end is exclusive.  Spans of different kinds
-    can overlap; a random string that touches a span of a pattern isn't reported again.
+    can overlap; a random string isn't reported again if spans of patterns cover all of it.
     """
     found = []
     for order, (kind, pattern, group, least) in enumerate(PATTERNS):
         if HINTS[kind].search(text):
             found += [(m.start(), order, m.end(), kind) for m in pattern.finditer(text)
                       if m.end(group) - m.start(group) >= least]
-    known = sorted((start, end) for start, _, end, _ in found)
-    next_known = 0
+    known: list[tuple[int, int]] = []
+    for start, _, end, _ in sorted(found):
+        if known and start <= known[-1][1]:
+            known[-1] = (known[-1][0], max(end, known[-1][1]))
+        else:
+            known.append((start, end))
+    public = None
     for m in CANDIDATE.finditer(text):
-        while next_known < len(known) and known[next_known][1] <= m.start():
-            next_known += 1
-        if any(start < m.end() and end > m.start() for start, end in known[next_known:next_known + len(PATTERNS)]):
-            continue
-        word = m.group()
-        if ALLOWED.fullmatch(word) or ALLOWED_BEFORE.search(text, max(0, m.start() - 300), m.start()):
+        if _covered(known, m.start(), m.end()) or ALLOWED.fullmatch(m.group()):
             continue
-        least_bits = next(bits for _, members, bits in CLASSES if members.fullmatch(word))
-        if random_window(word, least_bits):
-            found.append((m.start(), len(PATTERNS), m.end(), "random"))
+        least_bits = next(bits for _, members, bits in CLASSES if members.fullmatch(m.group()))
+        if random_window(m.group(), least_bits):
+            if public is None:  # few texts come this far
+                public = [p.span() for p in PUBLIC.finditer(text)]
+            if not _covered(public, m.start(), m.start() + 1):
+                found.append((m.start(), len(PATTERNS), m.end(), "random"))
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 

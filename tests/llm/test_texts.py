@@ -5,7 +5,10 @@ from __future__ import annotations
 import base64
 import hashlib
 import io
+import math
 import random
+import string
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +33,46 @@ def test_public_and_plain_strings_are_no_secrets():
         assert not [s for s in secrets.secret_spans(text) if s[2] == "random"]
 
 
+def test_the_whole_of_a_key_is_masked():
+    key = "iK2ZxQ9vLmT4RbW7sYgJ" + "0123456789abcdef" + "yBMWq8PfXr5CtN3dHkVz"  # made up, with a hexadecimal number inside
+    spans = secrets.secret_spans(f"use {key} now")
+    assert {kind for *_, kind in spans} == {"hex", "random"} and secrets.mask(f"use {key} now", spans) == "use [secret] now"
+
+
+def test_a_link_is_public_however_long():
+    key = "Zx9Qk2Lm8Rt4Vw7Yp3Ns6Bd"
+    for length in (0, 100, 310, 5000):
+        link = "https://example.org/" + "a.b/" * (length // 4) + "?" + key
+        assert secrets.secret_spans(link) == [] and len(secrets.secret_spans(f"{link} {key}")) == 1
+    assert secrets.secret_spans(f"sha256-{key} md5:{key}") == []
+
+
+def test_spans_match_a_plain_version():
+    rng = random.Random(6)
+    parts = ["AKIA", "0123456789abcdef", "password=", "token: ", "https://x.y/", " ", "\n", "é", "sha1:", "-", "word"]
+
+    def entropy(window):
+        return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
+
+    for _ in range(400):
+        text = "".join(rng.choice(parts) if rng.random() < 0.4 else "".join(rng.choices(
+            rng.choice(["abcdef0123456789", string.ascii_letters + string.digits, string.ascii_lowercase]), k=rng.randint(1, 40))) for _ in range(8))
+        expected, covered = set(), set()
+        for kind, pattern, group, least in secrets.PATTERNS:
+            for m in pattern.finditer(text):
+                if len(m.group(group)) >= least:
+                    expected.add((m.start(), m.end(), kind))
+                    covered.update(range(*m.span()))
+        public = {i for m in secrets.PUBLIC.finditer(text) for i in range(*m.span())}
+        for m in secrets.CANDIDATE.finditer(text):
+            word = m.group()
+            bits = next(bits for _, members, bits in secrets.CLASSES if members.fullmatch(word))
+            if not set(range(*m.span())) <= covered and not secrets.ALLOWED.fullmatch(word) and m.start() not in public and any(
+                    entropy(word[i:i + 20]) >= bits - 1e-9 for i in range(len(word) - 19)):
+                expected.add((*m.span(), "random"))
+        assert set(secrets.secret_spans(text)) == expected
+
+
 def test_a_failed_match_uses_up_its_text():
     assert secrets.secret_spans("token: password: abcdefghijklmnop") == []
 
@@ -89,6 +132,16 @@ def test_main_text_of_an_article():
     assert [text for _, text in html_text.page_blocks(html)] == ["A & B", "One two", "three"]
 
 
+@pytest.mark.parametrize("part", [
+    'section id="comments"', 'div class="comment-body"', 'div class="reader-comments"', 'ol class="user-comments"', 'div class="comment-thread"',
+    'div class="google-ads"', 'p class="alert"', 'div class="site-header"', 'div class="related-articles"', "p hidden"])
+def test_comments_and_adverts_inside_an_article_go(part):
+    tag = part.split()[0]
+    html = (f'<article><header class="entry-header"><h1>Title</h1></header><p>Story<{part}><b>2 replies</b> <span class="author">Ann</span>'
+            f'<time>1 May</time> Nice!<time>2 May</time> So so.</{tag}><p>End</article>')
+    assert [text for _, text in html_text.page_blocks(html)] == ["Title", "Story", "End"]
+
+
 @pytest.mark.parametrize("around", ['<article class="post category-cookies">{}</article>', '<div role="main">{}</div>'])
 def test_parts_named_after_their_titles_stay(around):
     html = ('<section id="related-work"><h2>Related work</h2><p>Others</section><h2 id="notice-periods">Notice periods</h2>'
