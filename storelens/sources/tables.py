@@ -42,6 +42,11 @@ def _jvm_fs(spark: SparkSession, path: str):
     return jvm, fs, jpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    _, fs, found = _jvm_fs(spark, path)
+    return fs.exists(found)
+
+
 class Overtaken(RuntimeError):
     """Another writer has published since this one read the tables."""
 

@@ -4,16 +4,16 @@ The log's ``ts`` is a wall-clock TIMESTAMP_NTZ.  Spark's time windows take a
 TIMESTAMP, so one is rebuilt from the wall clock's microseconds since 1970-01-01
 (independent of the session time zone), and window bounds are turned back the same way.
 
-Every request counts, however late it lands.  Each micro-batch of the log stream appends
-its rows to a table and recomputes the days whose windows they touch, counting repeated
-request ids once.  The result takes each day as it was last computed.  No stream state
-is kept, and a batch that is repeated after a failure replaces its own earlier output.
+Every request counts, however late it lands, and repeated request ids count once.  Each
+micro-batch of the log stream appends counts and sums for the windows that its new requests
+fall into, and the result adds these parts up.  So its cost depends on its own rows and
+days, not on the length of the log.  A batch that is repeated after a failure
+replaces its own earlier part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -44,33 +44,44 @@ def to_wall(instant: str) -> Column:
 LOG_COLUMNS = ("request_id", "client_id", "ts", "success", "response_time")
 
 
-# ------------------------------------------------------------------ days of a log stream
+# ------------------------------------------------------------------ parts of a log stream
 
 def read_log_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
     reader, folder = stream_reader(spark, path, schema, files_per_batch)
     return reader.parquet(folder)
 
 
-def recompute_days(spark: SparkSession, stream: DataFrame, out_root: str, name: str, checkpoint: str, size_s: int,
-                   summarize: Callable[[DataFrame], DataFrame], max_batches: int | None = None) -> DataFrame:
-    """Drive ``stream`` to the end of the available input; return the table ``name`` of finished windows.
+def unseen(rows: DataFrame, noted: str, batch_id: int) -> DataFrame:
+    """The requests of a micro-batch that no earlier one had.
 
-    ``summarize`` makes windows of at most ``size_s`` seconds, with a wall-clock ``window_start``, from
-    requests that each occur once.  ``max_batches`` stops after that many micro-batches; the checkpoint
-    makes the next run continue there.
+    Copies of a request have its time.  So the ids noted below a folder lie in one folder per day, and
+    only those of the days in this batch are read.
+    """
+    spark = rows.sparkSession
+    days = [f"{noted}/day={row.day}" for row in rows.select("day").distinct().collect()]
+    known = [day for day in days if tables.exists(spark, day)]
+    if not known:
+        return rows
+    # A repeated micro-batch doesn't count what its first attempt noted.
+    ids = spark.read.schema("request_id long, day date, batch long").option("basePath", noted).parquet(*known)
+    return rows.join(ids.where(c("batch") < batch_id), ["request_id", "day"], "left_anti")
+
+
+def add_up(spark: SparkSession, stream: DataFrame, out_root: str, name: str, checkpoint: str,
+           summarize: Callable[[DataFrame], DataFrame], max_batches: int | None = None) -> DataFrame:
+    """Drive ``stream`` to the end of the available input; return what ``summarize`` made of each micro-batch's new requests.
+
+    The same window can be in several of these parts, which the caller merges.  ``max_batches`` stops after that
+    many micro-batches; the checkpoint makes the next run continue there.
     """
     seen = {"n": 0}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where("ts is not null").select(*LOG_COLUMNS, F.to_date("ts").alias("day"))
-        landed = spark.read.schema(rows.schema).parquet(tables.append_batch(out_root, "requests", rows, batch_id))
-        first = F.to_date(c("ts") - F.make_dt_interval(secs=F.lit(size_s)))
-        days = [row.day for row in landed.select(F.explode(F.sequence(first, "day")).alias("day")).distinct().collect()]
-        later = {day + timedelta(days=n) for day in days for n in range(size_s // 86400 + 2)}
-        log = tables.read_appended(spark, out_root, "requests").where(c("day").isin(list(later)))
-        windows = summarize(log.dropDuplicates(["request_id"])).withColumn("day", F.to_date("window_start"))
-        tables.append_batch(out_root, name, windows.where(c("day").isin(days)).withColumn(
-            "computed_in", F.lit(batch_id).cast("bigint")), batch_id)
+        noted = f"{out_root}/request_ids"
+        rows = batch.where("ts is not null").select(*LOG_COLUMNS, F.to_date("ts").alias("day")).dropDuplicates(["request_id"]).persist()
+        tables.append_batch(out_root, name, summarize(unseen(rows, noted, batch_id)), batch_id)
+        rows.select("request_id", "day", F.lit(batch_id).alias("batch")).write.partitionBy("day", "batch").mode("append").parquet(noted)
+        rows.unpersist()
         seen["n"] += 1
 
     query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -79,23 +90,43 @@ def recompute_days(spark: SparkSession, stream: DataFrame, out_root: str, name:
     if max_batches is None:
         query.awaitTermination()
     query.stop()
-    written = tables.read_appended(spark, out_root, name)
-    last = written.groupBy("day").agg(F.max("computed_in").alias("computed_in"))
-    return written.join(last, ["day", "computed_in"], "left_semi").drop("day", "computed_in")
+    return tables.read_appended(spark, out_root, name)
 
 
 # ------------------------------------------------------------------ window statistics
 
+#: Counts and sums of requests; those of two sets add up to those of both.
+ADDITIVE = ("total", "successes", "timed", "seconds")
+
+
+def _added_up(log: DataFrame, *keys: str | Column) -> DataFrame:
+    seconds = c("response_time").cast("decimal(28,12)")  # decimals add up to the same in any order
+    sums = (F.count(F.lit(1)), F.count_if(c("success")), F.count("response_time"), F.sum(seconds))
+    return log.groupBy(*keys).agg(*(part.alias(name) for name, part in zip(ADDITIVE, sums)))
+
+
+def merged(parts: DataFrame) -> DataFrame:
+    """One row per window from the parts of all micro-batches, with the mean ``latency``."""
+    return parts.groupBy(*(column for column in parts.columns if column not in ADDITIVE)).agg(
+        *(F.sum(name).alias(name) for name in ADDITIVE)).withColumn(
+        "latency", c("seconds").cast("double") / F.nullif(c("timed"), F.lit(0)))
+
+
+def window_parts(log: DataFrame, size_s: int, slide_s: int) -> DataFrame:
+    windows = F.window(event_time("ts"), f"{size_s} seconds", f"{slide_s} seconds")
+    return _added_up(log, "client_id", windows.alias("w"))
+
+
 def window_stats(log: DataFrame, size_s: int = 300, slide_s: int = 60, limit: int = 200) -> DataFrame:
     """Per client and sliding window: requests, their outcomes, mean latency and what is left of the quota.
 
     Windows start at multiples of the slide.
     """
-    windows = F.window(event_time("ts"), f"{size_s} seconds", f"{slide_s} seconds")
-    agg = log.groupBy("client_id", windows.alias("w")).agg(
-        F.count(F.lit(1)).alias("total"), F.count_if(c("success")).alias("successes"),
-        F.avg("response_time").alias("latency"))
-    return agg.select(
+    return stats_of_parts(window_parts(log, size_s, slide_s), limit)
+
+
+def stats_of_parts(parts: DataFrame, limit: int) -> DataFrame:
+    return merged(parts).select(
         "client_id", to_wall("w.start").alias("window_start"), to_wall("w.end").alias("window_end"),
         "total", "successes", (c("total") - c("successes")).alias("failures"),
         (c("successes") / c("total")).alias("success_rate"),
@@ -108,21 +139,24 @@ def request_stats(spark: SparkSession, log_path: str, out_root: str, checkpoint:
                   max_batches: int | None = None) -> DataFrame:
     """Streaming per-client sliding-window request statistics; returns the table of finished windows."""
     stream = read_log_stream(spark, log_path, spark.read.parquet(log_path).schema, files_per_batch)
-    return recompute_days(spark, stream, out_root, "request_stats", checkpoint, size_s,
-                          lambda log: window_stats(log, size_s, slide_s, limit), max_batches)
+    return stats_of_parts(add_up(spark, stream, out_root, "request_stats", checkpoint,
+                                 lambda log: window_parts(log, size_s, slide_s), max_batches), limit)
 
 
 # ------------------------------------------------------------------ health
 
-def interval_health(log: DataFrame, interval_s: int = 60) -> DataFrame:
+def interval_parts(log: DataFrame, interval_s: int) -> DataFrame:
+    return _added_up(log, F.window(event_time("ts"), f"{interval_s} seconds").alias("w"))
+
+
+def health_of_parts(parts: DataFrame) -> DataFrame:
     """Per fixed interval: error rate, mean latency, a status and the pace factor that follows from it."""
-    agg = log.groupBy(F.window(event_time("ts"), f"{interval_s} seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("total"), F.count_if(~c("success")).alias("failures"), F.avg("response_time").alias("lat"))
-    err, lat = c("failures") / c("total"), c("lat")
+    agg = merged(parts)
+    err, lat = (c("total") - c("successes")) / c("total"), c("latency")
     status = (F.when((err > 0.1) | F.coalesce(lat > 5, F.lit(False)), F.lit("degraded"))
               .when((err < 0.05) & F.coalesce(lat < 2.5, F.lit(False)), F.lit("healthy"))
               .otherwise(F.lit("steady")))
-    out = agg.select(to_wall("w.start").alias("window_start"), "total",
+    out = agg.select(to_wall("w.start").alias("interval_start"), "total",
                      err.alias("error_rate"), lat.alias("avg_latency"), status.alias("status"))
     return out.withColumn("factor", F.when(c("status") == "degraded", 0.8)
                           .when(c("status") == "healthy", 1.1).otherwise(1.0))
@@ -132,9 +166,8 @@ def request_health(spark: SparkSession, log_path: str, out_root: str, checkpoint
                    files_per_batch: int | None = None, max_batches: int | None = None) -> DataFrame:
     """Streaming health per fixed interval; returns the table of finished intervals."""
     stream = read_log_stream(spark, log_path, spark.read.parquet(log_path).schema, files_per_batch)
-    return recompute_days(spark, stream, out_root, "request_health", checkpoint, interval_s,
-                          lambda log: interval_health(log, interval_s), max_batches).withColumnRenamed(
-        "window_start", "interval_start")
+    return health_of_parts(add_up(spark, stream, out_root, "request_health", checkpoint,
+                                  lambda log: interval_parts(log, interval_s), max_batches))
 
 
 # ------------------------------------------------------------------ quota audit
