@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.components import connected_components
-from storelens.llm.shared import columns_of, sent_if_small, slices, stored
+from storelens.llm.shared import columns_of, fresh, sent_if_small, slices, stored
 from storelens.sources.catalog import read_table
 
 SKETCH_BITS = 512
@@ -390,10 +390,11 @@ def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     """
     groups = stored(_with_first(docs, size, percent), "jaccard-result")
     is_first = F.col("first").isNull() | (F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash")))
-    copies = stored(groups.where(~is_first).select(F.col("doc_id").alias("copy_id"), F.col("text_hash").alias("copy_hash")).distinct(),
+    copy_id, copy_hash = fresh("copy_id", docs.columns), fresh("copy_hash", docs.columns)
+    copies = stored(groups.where(~is_first).select(F.col("doc_id").alias(copy_id), F.col("text_hash").alias(copy_hash)).distinct(),
                     "jaccard-copies")
-    kept = docs.join(sent_if_small(copies), F.col("doc_id").eqNullSafe(F.col("copy_id"))
-                     & F.xxhash64("text").eqNullSafe(F.col("copy_hash")), "left_anti")
+    kept = docs.join(sent_if_small(copies), F.col("doc_id").eqNullSafe(F.col(copy_id))
+                     & F.xxhash64("text").eqNullSafe(F.col(copy_hash)), "left_anti")
     repeats = groups.groupBy("doc_id", "text_hash").count().where("count > 1")
     return kept if repeats.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 

@@ -223,11 +223,11 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, carry_text: bool
 
     ``docs`` needs ``doc_id`` and ``text``; other columns pass through, and ``text`` does unless
     ``carry_text`` is false.  ``labels`` (``doc_id``, ``quality`` 0 or 1, ``toxic`` 0 or 1) may cover
-    some documents.  The scorer is fitted on at most ``sample_rows`` documents, and so is its
+    some documents.  If the name of an added column is taken, it ends in an underscore.  The scorer is fitted on at most ``sample_rows`` documents, and so is its
     vocabulary, on labelled ones if there are any.  A null or empty text has no fault.
     """
     spark = docs.sparkSession
-    docs = docs.drop("bad_score", "rejected")
+    score, rejected = fresh("bad_score", docs.columns), fresh("rejected", docs.columns)
     known = known_labels(labels) if labels is not None else spark.createDataFrame([], "doc_id long, bad boolean, toxic boolean")
     known = stored(known, "quality-labels")
     insults, vocabulary = _vocabulary(_sampled_features(docs.select("doc_id", "text"), known, sample_rows))
@@ -253,7 +253,7 @@ def classify(docs: DataFrame, labels: DataFrame | None = None, carry_text: bool
     sample = labelled.orderBy(F.xxhash64("doc_id", F.lit(1)), "f").limit(sample_rows).select("v", "bad", "f").collect()
     weights, bias = train([row.f for row in sample], np.array([chance[row.v, row.bad] for row in sample]), len(vocabulary))
     weighed = F.aggregate(found, F.lit(bias), lambda total, i: total + F.get(F.lit(weights), i))
-    return read_docs.withColumn("bad_score", weighed).withColumn("rejected", F.col("bad_score") > 0).drop(votes, found)
+    return read_docs.withColumn(score, weighed).withColumn(rejected, F.col(score) > 0).drop(votes, found)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
@@ -261,14 +261,16 @@ def keep_good(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
 
     Only ids and hashes of texts are stored with the verdicts, so no text is written twice.
     """
+    bad_id, bad_hash = fresh("bad_id", docs.columns), fresh("bad_hash", docs.columns)
     keys = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     rejected = stored(classify(keys, labels, carry_text=False).where("rejected").select(
-        F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_hash")).distinct(), "quality-rejected")
-    return docs.join(sent_if_small(rejected), F.col("doc_id").eqNullSafe(F.col("bad_id"))
-                     & F.xxhash64("text").eqNullSafe(F.col("bad_hash")), "left_anti")
+        F.col("doc_id").alias(bad_id), F.col("text_hash").alias(bad_hash)).distinct(), "quality-rejected")
+    return docs.join(sent_if_small(rejected), F.col("doc_id").eqNullSafe(F.col(bad_id))
+                     & F.xxhash64("text").eqNullSafe(F.col(bad_hash)), "left_anti")
 
 
 def classify_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """The documents that the classifier keeps, with their scores."""
-    scored = classify(read_table(spark, root, "documents"), read_table(spark, root, "labels"), carry_text=False)
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang", "source")
+    scored = classify(docs, read_table(spark, root, "labels"), carry_text=False)
     return scored.where("not rejected").select("doc_id", "lang", "source", "bad_score")
