@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import ingest, star
+from storelens.operators import audit, ingest, star
 from storelens.plans import collection
-from storelens.plans.normalization import long_form, migrated, read_star, star_tables
+from storelens.plans.normalization import long_form, migrate_star_schema, migrated, read_star, star_tables
 from storelens.session import work_dir
 from storelens.sources import landed, tables
 from storelens.sources.catalog import read_table
@@ -76,6 +76,17 @@ def nightly_catalog_refresh_job(spark: SparkSession, root: str, now: datetime =
     return refresh_catalog(start, *rest, now, work_dir(spark, "nightly"))
 
 
+def audit_star_schema_job(spark: SparkSession, root: str, now: datetime = collection.DEFAULT_NOW) -> DataFrame:
+    """What a star schema of the stored catalog lacks once the landed records are merged into the catalog."""
+    stored = read_table(spark, root, "store_games")
+    out = work_dir(spark, "audit")
+    migrate_star_schema(stored, read_table(spark, root, "prior_dimensions"), out)
+    batch = ingest.flatten_records(landed.parse_app_details(read_table(spark, root, "detail_responses"), dedupe=False),
+                                   landed.parse_reviews(read_table(spark, root, "review_responses"), dedupe=False))
+    parts = read_star(spark, out)
+    return audit.differing_titles(ingest.upsert_games(stored, batch, now), parts["facts"], parts["bridges"], parts["dims"])
+
+
 NIGHTLY_CATALOG_REFRESH_SQL = f"""WITH screened AS (SELECT DISTINCT appid AS app_id FROM ({collection.SCREEN_CANDIDATES_SQL})),
 pending AS (SELECT app_id FROM screened WHERE app_id NOT IN (SELECT app_id FROM store_games) AND app_id NOT IN (SELECT app_id FROM tried_ids)),
 landed AS (SELECT DISTINCT app_id FROM detail_responses WHERE app_id IN (SELECT app_id FROM pending)),
@@ -90,3 +101,21 @@ UNION ALL SELECT 'failed', (SELECT count(*) FROM landed) - (SELECT count(*) FROM
 UNION ALL SELECT 'rejected', (SELECT count(*) FROM parsed) - (SELECT count(*) FROM catalog) + (SELECT count(*) FROM store_games)
 UNION ALL SELECT 'collected', (SELECT count(*) FROM catalog) - (SELECT count(*) FROM store_games))
 SELECT table_name AS stage, row_count FROM counts"""
+
+
+def _differs(column: str) -> str:
+    if column not in star.DIMENSIONS:
+        return f"o.{column} IS DISTINCT FROM n.{column}"
+    names = "list_sort(list_distinct(list_filter(coalesce({0}, []), lambda x: x <> '')))"
+    first = "" if column == "categories" else f" OR nullif(o.{column}[1], '') IS DISTINCT FROM nullif(n.{column}[1], '')"
+    return f"{names.format('o.' + column)} <> {names.format('n.' + column)}{first}"
+
+
+#: A schema migrated from the stored catalog, against the catalog after the landed records were merged.
+AUDIT_STAR_SCHEMA_SQL = f"""WITH n AS ({collection.UPSERT_GAMES_SQL}),
+d AS (SELECT coalesce(o.app_id, n.app_id) AS app_id,
+  CASE WHEN o.app_id IS NULL THEN 'missing' WHEN n.app_id IS NULL THEN 'extra' ELSE 'changed' END AS difference,
+  CASE WHEN o.app_id IS NULL OR n.app_id IS NULL THEN []::VARCHAR[] ELSE list_filter([
+    {", ".join(f"CASE WHEN {_differs(column)} THEN '{column}' END" for column in audit.COMPARED)}], lambda x: x IS NOT NULL) END AS changed_columns
+  FROM store_games o FULL JOIN n ON o.app_id = n.app_id)
+SELECT * FROM d WHERE difference <> 'changed' OR len(changed_columns) > 0"""
