@@ -31,7 +31,7 @@ def _of_sum() -> Column:
     return R.rating_of_sum(c("positive_reviews"), c("negative_reviews"))
 
 
-def _successful() -> Column:
+def is_successful() -> Column:
     return (c("positive_reviews") >= 50) & (_of_sum() >= 0.8)
 
 
@@ -43,7 +43,7 @@ def reviewed_indie(games: DataFrame) -> DataFrame:
 
 def _success_aggs() -> list[Column]:
     total = F.count(F.lit(1))
-    succ = count_true(_successful())
+    succ = count_true(is_successful())
     return [
         total.alias("total_games"),
         succ.alias("successful_games"),
@@ -86,7 +86,7 @@ SELECT (CASE tier WHEN 'Highly Successful' THEN 0 WHEN 'Successful' THEN 1
   round_even((avg({OF_SUM_SQL}))::VARCHAR::DECIMAL(38, 12), 3)::DOUBLE AS avg_rating
 FROM t WHERE tier IS NOT NULL GROUP BY tier"""
 
-_R_CTE = (GAMES_CTE + f""",
+REVIEWED_INDIE_CTE = (GAMES_CTE + f""",
 r AS (SELECT *, {OF_SUM_SQL} AS rr,
   positive_reviews >= 50 AND {OF_SUM_SQL} >= 0.8 AS ok FROM g
   WHERE {INDIE_SUBSTRING_SQL} AND coalesce(positive_reviews + negative_reviews >= 10, false))""")
@@ -108,7 +108,7 @@ def success_by_price(games: DataFrame) -> DataFrame:
              "successful_games", "success_rate", "avg_rating", "avg_price", "avg_total_reviews")
 
 
-SUCCESS_BY_PRICE_SQL = f"""WITH {_R_CTE},
+SUCCESS_BY_PRICE_SQL = f"""WITH {REVIEWED_INDIE_CTE},
 x AS (SELECT *, {TIER_SIX_BAND_SQL} AS price_tier FROM r)
 SELECT {SIX_BAND_ORDER_SQL.format('price_tier')}::INT AS tier_order, price_tier, {_SUCCESS_SQL_AGGS},
   round_even((avg(positive_reviews + negative_reviews))::VARCHAR::DECIMAL(38, 12), 0)::DOUBLE AS avg_total_reviews
@@ -124,14 +124,14 @@ def success_by_genre(games: DataFrame, min_games: int = 5, top: int = 15) -> Dat
     grouped = r.groupBy("genre").agg(
         *_success_aggs(),
         F.bround(F.avg("positive_reviews"), 0).alias("avg_positive"),
-        F.try_divide(count_true(_successful()).cast("double"), total).alias("_rate"),
+        F.try_divide(count_true(is_successful()).cast("double"), total).alias("_rate"),
     ).where(c("total_games") >= min_games)
     ranked = top_ranked(grouped, [c("_rate").desc(), c("total_games").desc(), c("genre").asc()], top)
     return ranked.select("rank", "genre", "total_games", "successful_games", "success_rate",
                          "avg_rating", "avg_price", "avg_positive")
 
 
-SUCCESS_BY_GENRE_SQL = f"""WITH {_R_CTE},
+SUCCESS_BY_GENRE_SQL = f"""WITH {REVIEWED_INDIE_CTE},
 x AS (SELECT unnest(genres) AS genre, price_final, positive_reviews, negative_reviews, rr, ok FROM r),
 grp AS (SELECT genre, {_SUCCESS_SQL_AGGS},
   round_even((avg(positive_reviews))::VARCHAR::DECIMAL(38, 12), 0)::DOUBLE AS avg_positive,
@@ -153,7 +153,7 @@ def success_by_platform(games: DataFrame) -> DataFrame:
     )
 
 
-SUCCESS_BY_PLATFORM_SQL = f"""WITH {_R_CTE},
+SUCCESS_BY_PLATFORM_SQL = f"""WITH {REVIEWED_INDIE_CTE},
 f AS (SELECT *, coalesce(platforms_windows, false) AS w, coalesce(platforms_mac, false) AS m,
   coalesce(platforms_linux, false) AS l FROM r),
 x AS (SELECT *, CASE WHEN w AND NOT m AND NOT l THEN 'Windows Only' WHEN w AND m AND NOT l THEN 'Windows + Mac'

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import dashboard, labels, market, prediction, prices, quality, reviews, similar, success, validation
+from storelens.operators import dashboard, labels, market, patterns, prediction, prices, quality, reviews, similar, success, timeline, validation
 from storelens.sources import landed
 from storelens.sources.catalog import games_only, read_games, read_table
 
@@ -344,6 +344,15 @@ def price_history_job(spark: SparkSession, root: str) -> DataFrame:
     return prices.price_history(landed.parse_app_details(read_table(spark, root, "detail_responses")))
 
 
+def discount_effect_job(spark: SparkSession, root: str) -> DataFrame:
+    return prices.discount_effect(price_history_job(spark, root), read_table(spark, root, "review_history"))
+
+
+def market_timeline_job(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.market_timeline(landed.parse_app_details(read_table(spark, root, "detail_responses"), dedupe=False),
+                                    landed.parse_reviews(read_table(spark, root, "review_responses"), dedupe=False))
+
+
 # ---------------------------------------------------------------- single games
 
 def similar_games_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -352,3 +361,7 @@ def similar_games_job(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def success_probability_job(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     return prediction.success_probability(_games(spark, root), seed)
+
+
+def success_patterns_job(spark: SparkSession, root: str, min_games: int = 5) -> DataFrame:
+    return patterns.success_patterns(_games(spark, root), min_games)

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import batches, ingest, validation
+from storelens.operators import batches, ingest, planning, validation
 from storelens.operators.sql_common import indie_api_sql, indie_collector_sql
 from storelens.functions import rules as R
 from storelens.session import work_dir
@@ -83,6 +83,11 @@ def pending_ids_job(spark: SparkSession, root: str) -> DataFrame:
     return ingest.pending_ids(screened, _read(spark, root, "store_games"), _read(spark, root, "tried_ids"))
 
 
+def plan_collection_job(spark: SparkSession, root: str, quota: int = 200) -> DataFrame:
+    return planning.plan_collection(pending_ids_job(spark, root), *(
+        _read(spark, root, name) for name in ("store_games", "tried_ids", "detail_responses")), quota)
+
+
 def ingest_progress_job(spark: SparkSession, root: str, target: int = 1000) -> DataFrame:
     return ingest.ingest_progress(_read(spark, root, "tried_ids"), target)
 
@@ -329,6 +334,15 @@ PENDING_IDS_SQL = f"""WITH s AS ({SCREEN_CANDIDATES_SQL})
 SELECT DISTINCT appid FROM s WHERE appid NOT IN (SELECT app_id FROM store_games)
   AND appid NOT IN (SELECT app_id FROM tried_ids)"""
 
+PLAN_COLLECTION_SQL = f"""WITH last_try AS (SELECT app_id, bool_and(outcome = 'failed') AS failed FROM (
+    SELECT * FROM tried_ids QUALIFY rank() OVER (PARTITION BY app_id ORDER BY tried_at DESC) = 1) GROUP BY app_id),
+ids AS (SELECT appid AS app_id, 0 AS urgency FROM ({PENDING_IDS_SQL})
+  UNION ALL SELECT app_id, 1 FROM last_try WHERE failed AND app_id NOT IN (SELECT app_id FROM store_games)
+  UNION ALL SELECT app_id, 2 FROM store_games),
+o AS (SELECT app_id, ['new', 'retry', 'refresh'][urgency + 1] AS reason, row_number() OVER (
+    ORDER BY urgency, (SELECT max(fetched_at) FROM detail_responses d WHERE d.app_id = ids.app_id) NULLS FIRST, app_id) AS position FROM ids)
+SELECT app_id, reason, position, (position - 1) // 100 + 1 AS window_no FROM o"""
+
 INGEST_PROGRESS_SQL = """WITH b AS (SELECT batch_id, count(*)::BIGINT AS processed,
   count(*) FILTER (WHERE outcome = 'skipped')::BIGINT AS skipped,
   count(*) FILTER (WHERE outcome = 'collected')::BIGINT AS collected,
