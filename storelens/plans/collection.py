@@ -205,6 +205,13 @@ def collect_indie_catalog_job(spark: SparkSession, root: str, now: datetime = DE
 
 # ---------------------------------------------------------------- raw record validation
 
+def records_to_validate(details: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Parsed detail records with all columns that the checks look at; review counts come from the title's latest summary."""
+    counts = summaries.select("app_id", c("total_positive").alias("positive_reviews"),
+                              c("total_negative").alias("negative_reviews"), "total_reviews")
+    return details.join(counts, "app_id", "left").withColumn("recommendation_score", F.lit(None).cast("double"))
+
+
 def validate_raw_records(detail_raw: DataFrame, review_raw: DataFrame, now: datetime,
                          out_root: str) -> DataFrame:
     """Validate landed detail records before they reach the catalog.
@@ -214,11 +221,7 @@ def validate_raw_records(detail_raw: DataFrame, review_raw: DataFrame, now: date
     """
     spark = detail_raw.sparkSession
     records = landed.parse_app_details(detail_raw, dedupe=True)
-    counts = ingest.latest_reviews(landed.parse_reviews(review_raw, dedupe=False)).select(
-        "app_id", c("total_positive").alias("positive_reviews"),
-        c("total_negative").alias("negative_reviews"), "total_reviews")
-    records = records.join(counts, "app_id", "left").withColumn(
-        "recommendation_score", F.lit(None).cast("double"))
+    records = records_to_validate(records, ingest.latest_reviews(landed.parse_reviews(review_raw, dedupe=False)))
     scores, findings = validation.record_scores_and_findings(records, now, key="response_id")
     tables.write_tables(spark, out_root, {
         "record_findings": findings,

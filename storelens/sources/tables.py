@@ -143,7 +143,12 @@ def read_current(spark: SparkSession, root: str, name: str, group: str | None =
     markers = _published(spark, base)
     if not markers:
         raise FileNotFoundError(f"no published version of {name} under {root}")
-    return spark.read.parquet(f"{base}/_versions/{markers[-1][1]}/{name}")
+    return read_version(spark, root, name, group or name, markers[-1][1])
+
+
+def read_version(spark: SparkSession, root: str, name: str, group: str, version: str) -> DataFrame:
+    """Read a certain version of a table, such as one that a newer has replaced."""
+    return spark.read.parquet(f"{root}/{group}/_versions/{version}/{name}")
 
 
 def read_log(spark: SparkSession, root: str, name: str, group: str) -> DataFrame:
