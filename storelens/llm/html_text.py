@@ -2,14 +2,15 @@
 
 A page is cut into blocks of text.  Where its markup says what a block is (an
 article, a menu, a footer, an advert), that decides.  Blocks that the markup leaves
-open are compared over all pages of their host, by every stretch of ``run`` words in
-them.  What a good share of the host's different pages repeats is boilerplate and is
+open are compared over all pages of their host, by a suffix array of their words.
+What a good share of the host's different pages repeats is boilerplate and is
 removed; what occurs on a few pages alone is kept, as are the texts of pages that
 were fetched twice.
 
 Stretches of ``run`` words settle the matter for longer ones too, which are covered
-by their parts.  So they are counted by hash, which Spark combines before it
-shuffles.  No task needs all pages of a host.
+by their parts.  A task has the suffix array of some pages at a time and counts each
+stretch once with its number of pages; these counts are then added up per host.
+So no task needs all pages of a host.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm.shared import columns_of, sent_if_small, slices, stored
+from storelens.llm.suffixes import pages_per_stretch
 from storelens.sources.catalog import read_table
 
 #: Elements whose text is no part of the page's content.
@@ -177,27 +179,36 @@ def _hashed_runs(run: int):
         F.sequence(F.lit(1), F.greatest(F.size(words) - run + 1, F.lit(1))), lambda i: F.xxhash64("host", F.slice(words, i, run))))
 
 
-def common_runs(pages: DataFrame, share: float) -> DataFrame:
+def common_runs(pages: DataFrame, run: int, share: float) -> DataFrame:
     """Hashes of the stretches on at least ``share`` of their host's different pages, and on three: ``start``.
 
-    ``pages`` has ``page_key``, ``host``, ``url``, ``stream`` (a hash of all words) and ``starts``.  Pages are
+    ``pages`` has ``page_key``, ``host``, ``url``, ``blocks``, ``stream`` (a hash of all words) and ``starts``.  Pages are
     different if neither their url nor their stream is the same: a page fetched again, or under a second path,
     doesn't show what the host repeats.
     """
     of_url = pages.groupBy("host", "url").agg(F.min(F.struct("stream", "page_key")).alias("page"))
     different = stored(of_url.groupBy("host", "page.stream").agg(F.min("page.page_key").alias("page_key")), "different-pages")
     hosts = stored(different.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages")).where("n_pages >= 3"), "hosts")
-    counts = (pages.join(different.select("page_key"), "page_key", "left_semi")
-              .select("host", F.explode(F.array_distinct(F.flatten("starts"))).alias("start"))
-              .groupBy("host", "start").agg(F.count(F.lit(1)).alias("n")).where("n >= 3"))
-    return stored(counts.join(sent_if_small(hosts), "host").where(F.col("n") >= F.col("n_pages") * share).select("start"), "common-runs")
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            starts, n, page = pages_per_stretch(*batch.columns[1:], run)
+            yield pa.RecordBatch.from_arrays([pa.array(starts, pa.int64()), pa.array(n, pa.int64()), batch.column(0).take(pa.array(page))],
+                                             names=["start", "n", "n_pages"])
+
+    # Words of different hosts have different numbers, so one array can hold several small hosts, and a large host takes many.
+    words = F.transform("blocks", lambda block: F.transform(F.split(block, " "), lambda word: F.xxhash64("host", word)))
+    counts = (pages.join(different.select("page_key"), "page_key", "left_semi").join(sent_if_small(hosts), "host")
+              .repartitionByRange("host", "page_key").sortWithinPartitions("host").select("n_pages", words.alias("words"), "starts")
+              .mapInArrow(counted, "start long, n long, n_pages long").groupBy("start", "n_pages").agg(F.sum("n").alias("n")))
+    return stored(counts.where((F.col("n") >= 3) & (F.col("n") >= F.col("n_pages") * share)).select("start"), "common-runs")
 
 
 def repeated_blocks(pages: DataFrame, run: int, share: float) -> DataFrame:
     """The blocks of which more than half lies in stretches that their host repeats: ``page_key``, ``repeated`` (numbers from 0)."""
     starts = (pages.select("page_key", F.posexplode("starts").alias("block", "starts"))
               .select("page_key", "block", F.size("starts").alias("n_starts"), F.posexplode("starts").alias("at", "start")))
-    found = starts.join(sent_if_small(common_runs(pages, share)), "start", "left_semi").groupBy("page_key", "block", "n_starts").agg(
+    found = starts.join(sent_if_small(common_runs(pages, run, share)), "start", "left_semi").groupBy("page_key", "block", "n_starts").agg(
         F.array_sort(F.collect_set("at")).alias("found"))
     # Stretches can overlap.  A block of fewer words counts as one stretch, found or not.
     covered = F.aggregate(F.transform("found", lambda at, i: F.when(i == 0, run).otherwise(
