@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import pytest
 
+from storelens.operators import similar
 from storelens.operators.similar import similar_games
 
 GAMES = "app_id long, total_reviews long, genres array<string>, categories array<string>"
@@ -39,3 +41,19 @@ def test_matches_a_comparison_of_all_pairs(spark, vocabulary, most):
 
 def test_no_games(spark):
     assert similar_games(spark.createDataFrame([], GAMES)).collect() == []
+
+
+def test_a_dense_catalog_needs_no_search_by_common_tags(spark, monkeypatch):
+    tag_sets = [list(tags) for n in range(1, 9) for tags in combinations("abcdefgh", n)]
+    rows = [(i, i % 7, tags, None) for i, tags in enumerate(tag_sets * 2)]
+    search, compared = similar._search, []
+
+    def counted(*args):
+        found = search(*args)
+        compared.append(found.count())
+        return found
+
+    monkeypatch.setattr(similar, "_search", counted)
+    got = similar_games(spark.createDataFrame(rows, GAMES)).collect()
+    assert compared == [0]
+    assert sorted(map(tuple, got)) == compared_with_all(rows, 10)
