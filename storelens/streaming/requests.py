@@ -14,6 +14,7 @@ replaces its own earlier part.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -80,7 +81,9 @@ def add_up(spark: SparkSession, stream: DataFrame, out_root: str, name: str, che
         noted = f"{out_root}/request_ids"
         rows = batch.where("ts is not null").select(*LOG_COLUMNS, F.to_date("ts").alias("day")).dropDuplicates(["request_id"]).persist()
         tables.append_batch(out_root, name, summarize(unseen(rows, noted, batch_id)), batch_id)
-        rows.select("request_id", "day", F.lit(batch_id).alias("batch")).write.partitionBy("day", "batch").mode("append").parquet(noted)
+        # Each day's ids are brought together first; else every task writes a file for every day.
+        ids = rows.select("request_id", "day", F.lit(batch_id).alias("batch")).hint("rebalance", "day")
+        ids.write.partitionBy("day", "batch").mode("append").parquet(noted)
         rows.unpersist()
         seen["n"] += 1
 
@@ -105,16 +108,21 @@ def _added_up(log: DataFrame, *keys: str | Column) -> DataFrame:
     return log.groupBy(*keys).agg(*(part.alias(name) for name, part in zip(ADDITIVE, sums)))
 
 
+def _joined_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*(column for column in parts.columns if column not in ADDITIVE)).agg(
+        *(F.sum(name).alias(name) for name in ADDITIVE))
+
+
 def merged(parts: DataFrame) -> DataFrame:
     """One row per window from the parts of all micro-batches, with the mean ``latency``."""
-    return parts.groupBy(*(column for column in parts.columns if column not in ADDITIVE)).agg(
-        *(F.sum(name).alias(name) for name in ADDITIVE)).withColumn(
-        "latency", c("seconds").cast("double") / F.nullif(c("timed"), F.lit(0)))
+    return _joined_up(parts).withColumn("latency", c("seconds").cast("double") / F.nullif(c("timed"), F.lit(0)))
 
 
 def window_parts(log: DataFrame, size_s: int, slide_s: int) -> DataFrame:
-    windows = F.window(event_time("ts"), f"{size_s} seconds", f"{slide_s} seconds")
-    return _added_up(log, "client_id", windows.alias("w"))
+    # No window starts or ends within a pane.  So requests are added up once, and not for each window that they are in.
+    panes = _added_up(log, "client_id", F.window(event_time("ts"), f"{gcd(size_s, slide_s)} seconds").alias("pane"))
+    windows = F.window("pane.start", f"{size_s} seconds", f"{slide_s} seconds")
+    return _joined_up(panes.select("client_id", windows.alias("w"), *ADDITIVE))
 
 
 def window_stats(log: DataFrame, size_s: int = 300, slide_s: int = 60, limit: int = 200) -> DataFrame:

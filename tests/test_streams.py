@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from storelens.plans.collection import COLLECTION, collect_indie_catalog
@@ -15,6 +16,7 @@ from storelens.streaming import collection, requests
 
 from tests.duck import assert_same, duckdb_result
 
+c = F.col
 NOW = dt.datetime(2026, 7, 1)
 
 
@@ -79,6 +81,24 @@ def test_request_stats_resume_matches_batch(spark, data_root, scratch_dir):
     assert_same(resumed.toPandas(), duckdb_result(root, requests.REQUEST_STATS_SQL))
 
 
+def _made_up_log(spark, folder: str, days: int) -> str:
+    """Requests of many days, with rows of every day in every file."""
+    rows = spark.range(4000).select(
+        c("id").alias("request_id"), F.expr(f"timestamp_ntz'2026-01-01 08:00:00' + make_dt_interval(id % {days}, 0, id % 50)").alias("ts"),
+        F.concat(F.lit("made-up-"), c("id") % 3).alias("client_id"), (c("id") % 4 > 0).alias("success"), F.lit(0.5).alias("response_time"))
+    rows.repartition(4).write.parquet(folder)
+    return folder
+
+
+@pytest.mark.parametrize("query", [requests.request_stats])
+def test_ids_of_a_day_are_noted_in_one_file(spark, scratch_dir, query):
+    log = _made_up_log(spark, os.path.join(scratch_dir, "log"), days=12)
+    out = os.path.join(scratch_dir, "out")
+    query(spark, log, out, os.path.join(out, "_ck"))
+    noted = spark.read.parquet(f"{out}/request_ids")
+    assert noted.count() == 4000 and len(noted.inputFiles()) == 12
+
+
 def test_request_health_matches_batch(spark, data_root, scratch_dir):
     root = f"{data_root}/odd"
     out = os.path.join(scratch_dir, "health")
