@@ -90,7 +90,7 @@ def _made_up_log(spark, folder: str, days: int) -> str:
     return folder
 
 
-@pytest.mark.parametrize("query", [requests.request_stats])
+@pytest.mark.parametrize("query", [requests.request_stats, requests.request_health])
 def test_ids_of_a_day_are_noted_in_one_file(spark, scratch_dir, query):
     log = _made_up_log(spark, os.path.join(scratch_dir, "log"), days=12)
     out = os.path.join(scratch_dir, "out")
