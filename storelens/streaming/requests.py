@@ -42,7 +42,7 @@ def to_wall(instant: str) -> Column:
     return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})")
 
 
-LOG_COLUMNS = ("request_id", "client_id", "ts", "success", "response_time")
+LOG_COLUMNS = ("request_id", "ts", "success", "response_time")
 
 
 # ------------------------------------------------------------------ parts of a log stream
@@ -59,6 +59,8 @@ def unseen(rows: DataFrame, noted: str, batch_id: int) -> DataFrame:
     only those of the days in this batch are read.
     """
     spark = rows.sparkSession
+    if not tables.exists(spark, noted):
+        return rows
     days = [f"{noted}/day={row.day}" for row in rows.select("day").distinct().collect()]
     known = [day for day in days if tables.exists(spark, day)]
     if not known:
@@ -69,25 +71,29 @@ def unseen(rows: DataFrame, noted: str, batch_id: int) -> DataFrame:
 
 
 def add_up(spark: SparkSession, stream: DataFrame, out_root: str, name: str, checkpoint: str,
-           summarize: Callable[[DataFrame], DataFrame], max_batches: int | None = None) -> DataFrame:
+           summarize: Callable[[DataFrame], DataFrame], max_batches: int | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
     """Drive ``stream`` to the end of the available input; return what ``summarize`` made of each micro-batch's new requests.
 
     The same window can be in several of these parts, which the caller merges.  ``max_batches`` stops after that
-    many micro-batches; the checkpoint makes the next run continue there.
+    many micro-batches; the checkpoint makes the next run continue there.  ``keys`` are the columns that
+    ``summarize`` needs besides ``LOG_COLUMNS``.
     """
+    # A micro-batch is read with all columns of its stream, so the others are left out here.
+    requests = stream.where("ts is not null").select(*LOG_COLUMNS, *keys, F.to_date("ts").alias("day"))
     seen = {"n": 0}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         noted = f"{out_root}/request_ids"
-        rows = batch.where("ts is not null").select(*LOG_COLUMNS, F.to_date("ts").alias("day")).dropDuplicates(["request_id"]).persist()
-        tables.append_batch(out_root, name, summarize(unseen(rows, noted, batch_id)), batch_id)
+        once = unseen(batch, noted, batch_id).repartition("request_id").dropDuplicates(["request_id"])
+        # Each minute's requests are brought together first; else every task has sums for nearly every window.
+        by_minute = once.withColumn("minute", F.window("ts", "1 minute")).repartition("minute").drop("minute")
+        tables.append_batch(out_root, name, summarize(by_minute), batch_id)
         # Each day's ids are brought together first; else every task writes a file for every day.
-        ids = rows.select("request_id", "day", F.lit(batch_id).alias("batch")).hint("rebalance", "day")
+        ids = batch.select("request_id", "day", F.lit(batch_id).alias("batch")).hint("rebalance", "day")
         ids.write.partitionBy("day", "batch").mode("append").parquet(noted)
-        rows.unpersist()
         seen["n"] += 1
 
-    query = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = (requests.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     while query.isActive and (max_batches is None or seen["n"] < max_batches):
         query.awaitTermination(0.2)
     if max_batches is None:
@@ -148,7 +154,7 @@ def request_stats(spark: SparkSession, log_path: str, out_root: str, checkpoint:
     """Streaming per-client sliding-window request statistics; returns the table of finished windows."""
     stream = read_log_stream(spark, log_path, spark.read.parquet(log_path).schema, files_per_batch)
     return stats_of_parts(add_up(spark, stream, out_root, "request_stats", checkpoint,
-                                 lambda log: window_parts(log, size_s, slide_s), max_batches), limit)
+                                 lambda log: window_parts(log, size_s, slide_s), max_batches, keys=("client_id",)), limit)
 
 
 # ------------------------------------------------------------------ health

@@ -99,6 +99,15 @@ def test_ids_of_a_day_are_noted_in_one_file(spark, scratch_dir, query):
     assert noted.count() == 4000 and len(noted.inputFiles()) == 12
 
 
+def test_requests_of_a_minute_are_added_up_in_one_task(spark, scratch_dir):
+    log = _made_up_log(spark, os.path.join(scratch_dir, "log"), days=12)
+    out = os.path.join(scratch_dir, "out")
+    stream = requests.read_log_stream(spark, log, spark.read.parquet(log).schema)
+    tasks = requests.add_up(spark, stream, out, "tasks", os.path.join(out, "_ck"),
+                            lambda rows: rows.select("ts", F.spark_partition_id().alias("task")).distinct())
+    assert tasks.count() == tasks.select("ts").distinct().count() == 300
+
+
 def test_request_health_matches_batch(spark, data_root, scratch_dir):
     root = f"{data_root}/odd"
     out = os.path.join(scratch_dir, "health")
